@@ -10,6 +10,7 @@ from rollbook.operators.layers import ods_attendance
 from rollbook.operators.report import with_default_periods
 from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sinks.warehouse import Warehouse
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_batch
 
 FACT_COLUMNS = (
@@ -31,7 +32,8 @@ def roster(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
 def enrolled_marks(attendance: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Every distinct mark with every row of ``enrolled`` that has its enrollment id."""
     marks = ods_attendance(attendance).select(*ATTENDANCE.columns)
-    return salted_join(marks, enrolled, ["enrollment_id"], HotKeys.find(attendance, "enrollment_id"))
+    # Spark guesses the size of a join far too high, and would take the marks for the smaller side.
+    return salted_join(marks, materialize(enrolled), ["enrollment_id"], HotKeys.find(attendance, "enrollment_id"))
 
 
 def facts(batch: Batch) -> DataFrame:

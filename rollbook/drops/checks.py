@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.manifest import entity_files
-from rollbook.operators.records import file_headers, has_bad_period, has_null_key, missing_columns, parse_records
+from rollbook.operators.records import file_headers, has_bad_period, has_null_key, parse_records
 from rollbook.operators.validation import check_files
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.sources.scratch import materialize, scratch_scope
@@ -36,9 +36,8 @@ def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required column that a header lacks, and whether it is there in another case or with spaces."""
-    lacking = file_headers(read_table(spark, data_dir, "drop_records")).withColumn(
-        "missing_column", F.explode(missing_columns())
-    )
+    headers = file_headers(read_table(spark, data_dir, "drop_records"))
+    lacking = headers.withColumn("missing_column", F.explode("missing"))
     misspelled = F.exists("header", lambda name: F.lower(F.trim(name)) == F.col("missing_column"))
     return lacking.select("path", "entity", "missing_column", misspelled.alias("misspelled"))
 

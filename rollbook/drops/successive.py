@@ -18,7 +18,7 @@ _SERIES = ["folder", "entity"]
 
 def header_changes(listing: DataFrame, records: DataFrame) -> DataFrame:
     """The files whose header differs from that of the file delivered just before them."""
-    files = entity_files(listing).join(file_headers(records).drop("entity"), "path").drop("size_bytes")
+    files = entity_files(listing).join(file_headers(records).select("path", "header"), "path").drop("size_bytes")
     numbered = number_rows(files, _SERIES, ["modified_at", "path"])
     previous = numbered.select(
         *_SERIES,

@@ -59,6 +59,6 @@ def week_bit(week: str = "week_id") -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(week, F.lit(64)).cast("int"))
 
 
-def has_week(weeks: str, week: int) -> Column:
+def has_week(weeks: str, week: Column | int) -> Column:
     """Whether a set built from `week_bit` holds the week."""
     return F.bit_get(weeks, F.lit(week)) == 1

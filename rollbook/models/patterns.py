@@ -8,22 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import TEACHING_WEEKS, has_week, in_teaching_weeks, present, week_bit
-from rollbook.sources.scratch import materialize_counted
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 
 _TERM = ["enrollment_id", "semester_id"]
-_PATTERN = ["marked_weeks", "present_weeks"]
+_WEEK_SETS = ["marked_weeks", "present_weeks"]
 # The patterns are always laid out alike, so that the clusters depend on neither input order nor cluster size.
-_PATTERN_PARTITIONS = 8
+_PATTERN_PARTITIONS = 4
 
 
 def pattern_clusters(attendance: DataFrame, clusters: int = 4) -> DataFrame:
     """Each enrollment's semester with its ``mean_presence`` and ``cluster_no``; 1 is the best attended cluster.
 
     A week is present, absent or unmarked, so there are at most 3^13 patterns however many enrollments
-    there are. K-means runs on those, weighted by their frequency; the rows then look up their nearest centre.
+    there are. K-means runs on those, weighted by their frequency, and their labels are safe to broadcast.
     """
-    terms, count = materialize_counted(
+    terms = materialize(
         attendance.dropna(subset=_TERM)
         .where(in_teaching_weeks())
         .groupBy(*_TERM)
@@ -32,14 +32,17 @@ def pattern_clusters(attendance: DataFrame, clusters: int = 4) -> DataFrame:
             F.bit_or(F.when(present(), week_bit()).otherwise(0)).alias("present_weeks"),
         )
     )
-    centres = _centres(terms, clusters) if count else [[0.0] * len(TEACHING_WEEKS)]
-    values = [F.col(f"week_{week}") for week in TEACHING_WEEKS]
-    distances = [sum((value - at) * (value - at) for value, at in zip(values, centre)) for centre in centres]
-    return (
-        terms.select(*_TERM, _mean_presence().alias("mean_presence"), *_week_values())
-        .withColumn("distances", F.array(*distances))
-        .select(*_TERM, "mean_presence", F.array_position("distances", F.array_min("distances")).alias("cluster_no"))
+    patterns = (
+        terms.groupBy(*_WEEK_SETS)
+        .count()
+        .withColumn("mean_presence", F.bit_count("present_weeks") / F.bit_count("marked_weeks"))
+        .withColumn("pattern", F.transform(F.lit(list(TEACHING_WEEKS)), _presence_in_week))
+    )
+    centres = F.lit(sorted(_centres(patterns, clusters), key=sum, reverse=True)).cast("array<array<double>>")
+    labels = patterns.withColumn("distances", F.transform(centres, _squared_distance)).select(
+        *_WEEK_SETS, "mean_presence", F.array_position("distances", F.array_min("distances")).alias("cluster_no")
     )
+    return terms.join(F.broadcast(labels), _WEEK_SETS).drop(*_WEEK_SETS)
 
 
 def attendance_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,27 +50,23 @@ def attendance_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return pattern_clusters(read_table(spark, data_dir, "attendance"))
 
 
-def _mean_presence() -> Column:
-    return F.bit_count("present_weeks") / F.bit_count("marked_weeks")
+def _presence_in_week(week: Column) -> Column:
+    """1 if present, 0 if absent, and the mean of the marked weeks if unmarked."""
+    marked = F.when(has_week("marked_weeks", week), has_week("present_weeks", week).cast("double"))
+    return marked.otherwise(F.col("mean_presence"))
 
 
-def _week_values() -> list[Column]:
-    """For each teaching week: 1 if present, 0 if absent, and the mean of the marked weeks if unmarked."""
-    return [
-        F.when(has_week("marked_weeks", week), has_week("present_weeks", week).cast("double"))
-        .otherwise(_mean_presence())
-        .alias(f"week_{week}")
-        for week in TEACHING_WEEKS
-    ]
+def _squared_distance(centre: Column) -> Column:
+    gaps = F.zip_with("pattern", centre, lambda value, mean: value - mean)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def _centres(terms: DataFrame, clusters: int) -> list[list[float]]:
-    patterns = (
-        terms.groupBy(*_PATTERN)
-        .count()
-        .repartition(_PATTERN_PARTITIONS, *_PATTERN)
-        .sortWithinPartitions(*_PATTERN)
-        .select(array_to_vector(F.array(*_week_values())).alias("features"), "count")
-    )
-    model = KMeans(k=clusters, weightCol="count", seed=0, tol=1e-2).fit(patterns)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum, reverse=True)
+def _centres(patterns: DataFrame, clusters: int) -> list[list[float]]:
+    points = patterns.groupBy("pattern").agg(F.sum("count").alias("weight"))
+    few = points.take(clusters + 1)
+    if len(few) <= clusters:
+        return sorted(point.pattern for point in few)
+    laid_out = points.repartition(_PATTERN_PARTITIONS, "pattern").sortWithinPartitions("pattern")
+    features = laid_out.select(array_to_vector("pattern").alias("features"), "weight")
+    model = KMeans(k=clusters, weightCol="weight", seed=0, tol=0.02).fit(features)
+    return [centre.tolist() for centre in model.clusterCenters()]

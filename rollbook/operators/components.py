@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import HOT_ROWS, HotKeys, salted_join
 from rollbook.sources.scratch import materialize, materialize_counted
 
+# Once contraction has left no more links than this, one task finishes sooner than further passes could start.
+LAST_LINKS = 10_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     """For undirected links ``a``, ``b``: every ``node`` that is linked to another, and its ``component``.
 
     A component is named after one of its nodes. In each pass every node moves to whichever of itself
@@ -17,19 +23,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     even a long chain needs only a logarithmic number of passes, each cheaper than the one before.
     """
     links, link_count = materialize_counted(_simplified(links))
-    components = links.select(F.col("a").alias("node"), F.col("a").alias("component"))
     passes = []
-    while link_count:
+    while link_count > last_links or not passes:
         moves = materialize(_lowest_neighbours(links, seed=len(passes)))
-        passes.append((moves, link_count))
+        passes.append((moves, _hubs(moves, "component", link_count)))
         moved = links
         for end in ("a", "b"):
-            moved = _follow(moved, end, moves, _hubs(links, end, link_count))
+            moved = _follow(moved, moves, _hubs(links, end, link_count))
         links, link_count = materialize_counted(_simplified(moved))
 
-    for depth, (moves, link_count) in enumerate(reversed(passes)):
-        components = _follow(moves, "component", components, _hubs(moves, "component", link_count)) if depth else moves
-    return components
+    components = _union_find(links)
+    for moves, hubs in reversed(passes):
+        components = _follow(moves, components, hubs)
+    return materialize(components)
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -47,8 +53,28 @@ def _hubs(rows: DataFrame, column: str, link_count: int) -> HotKeys:
     return HotKeys.find(rows, column) if link_count > HOT_ROWS else HotKeys(column)
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Replace the nodes in a column by the ones that they moved to."""
-    lookup = moves.select(F.col("node").alias(column), F.col("component").alias("moved_to"))
-    joined = salted_join(rows, lookup, [column], hubs, "left")
-    return joined.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
+def _follow(rows: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace the nodes in the column of ``hubs`` by the ones that they moved to."""
+    lookup = moves.select(F.col("node").alias(hubs.column), F.col("component").alias("moved_to"))
+    joined = salted_join(rows, lookup, [hubs.column], hubs, "left")
+    return joined.withColumn(hubs.column, F.coalesce("moved_to", hubs.column)).select(*rows.columns)
+
+
+def _union_find(few_links: DataFrame) -> DataFrame:
+    # A nested function travels to the executors by value, so they need not have this package installed.
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[Hashable, Hashable] = {}
+
+        def root(node: Hashable) -> Hashable:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            for link in batch.to_pylist():
+                parents[root(link["a"])] = root(link["b"])
+        if parents:
+            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)
+
+    return few_links.coalesce(1).mapInArrow(label, few_links.schema).toDF("node", "component")

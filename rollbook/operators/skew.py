@@ -5,8 +5,8 @@ Everything here only decides where rows are processed. Results never depend on i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,15 +19,19 @@ HOT_ROWS = 20_000
 _TRACKED_KEYS = 1_000
 # How many of its rows a key of the smallest hot size is expected to show in the estimate.
 _SIGHTINGS = 20
+# Salts land on partitions at random, so it takes many for each partition to fill them evenly.
+_SALTS_PER_PARTITION = 64
+# A lookup row is copied once for this many rows of its key.
+_ROWS_PER_SALT = 64
 _SALT = "skew_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a column. Null always counts as one."""
+    """The most frequent values of a column, with their approximate numbers of ``rows``. Null always counts as one."""
 
     column: str
-    values: tuple = ()
+    rows: Mapping[Hashable, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, frame: DataFrame, column: str, hot_rows: int = HOT_ROWS) -> HotKeys:
@@ -35,40 +39,48 @@ class HotKeys:
         fraction = min(1.0, _SIGHTINGS / hot_rows)
         counts = frame.select(column).dropna().sample(fraction, seed=0).groupBy(column).count()
         hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_TRACKED_KEYS)
-        return cls(column, tuple(row[column] for row in hottest))
+        return cls(column, {value: int(sightings / fraction) for value, sightings in hottest})
 
     def matches(self) -> Column:
         key = F.col(self.column)
-        return key.isNull() | key.isin(*self.values)
+        return key.isNull() | key.isin(*self.rows)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
-    """An equi-join that spreads the ``rows`` of hot keys over all tasks and copies their ``lookup`` rows.
+    """An equi-join that spreads the distinct ``rows`` of hot keys over all tasks and copies their ``lookup`` rows.
 
     Spark's adaptive skew handling does not apply when one side arrives already partitioned by an
     aggregation, which is the usual case here. ``how`` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
-    if not hot.values and how in ("inner", "left_semi"):
+    if not hot.rows and how in ("inner", "left_semi"):
         return rows.join(lookup, list(on), how)
-    salts = shuffle_partitions(rows.sparkSession)
-    salt = F.when(hot.matches(), F.pmod(F.hash("*"), F.lit(salts))).otherwise(0)
-    last_salt = F.when(hot.matches(), salts - 1).otherwise(0)
-    copies = lookup.dropna(subset=hot.column).withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    key, salts = F.col(hot.column), F.lit(1)
+    if hot.rows:
+        most = _most_salts(rows)
+        sizes = [min(most, 1 + count // _ROWS_PER_SALT) for count in hot.rows.values()]
+        salts = F.when(hot.matches(), F.map_from_arrays(F.lit(list(hot.rows)), F.lit(sizes))[key]).otherwise(1)
+    # A null key matches nothing, so its rows can go anywhere and need no copies.
+    salt = F.when(key.isNull(), F.hash("*")).otherwise(F.pmod(F.hash("*"), salts))
+    copies = lookup.where(key.isNotNull()).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
 
 
 def with_group_totals(
     rows: DataFrame, group: Sequence[str], **totals: tuple[Callable[[Column | str], Column], Column | str]
 ) -> DataFrame:
-    """Add aggregates over each row's group, as a window would, without putting a group in one task.
+    """Add aggregates over each distinct row's group, as a window would, without putting a group in one task.
 
     Each total is a function and its argument, as in ``size=(F.sum, F.lit(1))``. The function must
     also merge its own partial results, as sum, min and max do. Group columns must not be null.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.hash("*"), F.lit(shuffle_partitions(rows.sparkSession))))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash("*"), F.lit(_most_salts(rows))))
     partial = salted.groupBy(*group, _SALT).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     whole_group = Window.partitionBy(*group)
     merged = partial.withColumns({name: merge(name).over(whole_group) for name, (merge, _) in totals.items()})
     return salted.join(merged, [*group, _SALT]).drop(_SALT)
+
+
+def _most_salts(rows: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

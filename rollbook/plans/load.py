@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.entities import ENTITIES, ENTITY_NAMES, Batch
+from rollbook.functions.file_names import file_name
 from rollbook.operators.manifest import gate
 from rollbook.operators.validation import InvalidSnapshot, validate_snapshot
 from rollbook.plans.layers import create_raw_tables, store_ods, store_raw, store_report
@@ -92,6 +93,17 @@ def run_load(
     return LoadResult("loaded", files, export)
 
 
+def import_ledger(spark: SparkSession, csv_path: str, drop_folder: str, ledger: str) -> None:
+    """Take over what an earlier system has processed, from a CSV file with a ``filename`` column.
+
+    The files are taken to be in ``drop_folder`` now, wherever they were then.
+    """
+    processed = read_csv(spark, csv_path, text_columns=["filename"]).dropna(subset="filename")
+    folder = Storage(spark, drop_folder).qualified(drop_folder)
+    paths = processed.select(F.concat_ws("/", F.lit(folder), file_name("filename")).alias("path"))
+    Ledger(spark, ledger).create_if_absent().record(paths)
+
+
 def choose_batch(spark: SparkSession, drop_folder: str, ledger: Ledger) -> dict[str, str]:
     """The path of each entity's newest file; empty if the batch is not wholly new."""
     folder_exists = Storage(spark, drop_folder).exists(drop_folder)

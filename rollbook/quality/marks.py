@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.entities import PERIOD_COLUMNS, REPORT_KEYS
+from rollbook.functions.marks import present
 from rollbook.operators.report import raw_weekly_counts, tally_marks
 from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sources.scratch import materialize
@@ -76,18 +77,14 @@ def null_flag_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_weeks(attendance: DataFrame) -> DataFrame:
     """The weeks in which an enrollment has several distinct marks, and whether those disagree."""
-    per_id = (
-        attendance.dropna(subset=_ENROLLMENT_WEEK)
-        .groupBy(*_ENROLLMENT_WEEK, "attendance_id")
-        .agg(F.collect_set(F.struct("is_present")).alias("flags"))
-    )
-    is_absent = F.array_contains("flags.is_present", 0).eqNullSafe(True)
     return (
-        per_id.groupBy(*_ENROLLMENT_WEEK)
+        attendance.dropna(subset=_ENROLLMENT_WEEK)
+        .distinct()
+        .groupBy(*_ENROLLMENT_WEEK)
         .agg(
-            F.sum(F.size("flags")).alias("marks"),
-            F.count("*").alias("attendance_ids"),
-            F.count_if(is_absent).alias("absent_marks"),
+            F.count("*").alias("marks"),
+            F.count_distinct("attendance_id").alias("attendance_ids"),
+            F.count_if(~present()).alias("absent_marks"),
         )
         .where(F.col("marks") > 1)
         .withColumn("contradictory", F.col("absent_marks").between(1, F.col("marks") - 1))

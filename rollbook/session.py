@@ -17,6 +17,10 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every column expression makes building a plan half as slow again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads, micro-batches and solver steps repeat their plans; this lets them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where a following aggregation then needs a shuffle of its own.

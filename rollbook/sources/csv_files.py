@@ -8,8 +8,9 @@ on whether it began inside them, so each split is summarized for both cases and
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.entities import COLUMN_TYPES, TEXT_COLUMNS
@@ -26,20 +27,44 @@ def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = TEX
     """One headed CSV file as a table, with the type of each column inferred from all its values.
 
     The parsed values are kept in shared storage, so that checks and writes see the same rows even
-    if the file is rewritten meanwhile. A file with one record per line is read once, without a shuffle.
+    if the file is rewritten meanwhile. A file with one record per line needs no shuffle.
     """
-    lines = _read_lines(spark, path)
-    try:
-        one_per_line = lines.select(F.col("line_no").alias("record_no"), _record_text(F.col("line")))
-        return _parse(one_per_line, one_per_line, text_columns, path)
-    except UnreadableCsv:
-        records = materialize(_join_lines(lines).drop("path"))
-        return _parse(records, records.orderBy("record_no"), text_columns, path)
+    lines = _located(_read_text(spark, path))
+    records = lines.select("line_no", _record_text(F.col("line")))
+    header = _first_record(records)
+    if not lines.where(csv_text.ends_inside_quotes(F.col("line"))).isEmpty():
+        records = _join_lines(lines)
+        if header.fields is None:
+            header = _first_record(records.orderBy("record_no"))
+    if header is None or header.fields is None:
+        raise UnreadableCsv(f"{path} has no header")
+
+    slots = [f"field_{index}" for index in range(len(header.fields))]
+    values = _split(records.where(F.col("line_no") != header.line_no)).select(
+        csv_text.is_malformed(F.col("fields"), len(slots)).alias("malformed"),
+        *(csv_text.field_value(F.col("fields"), index).alias(slot) for index, slot in enumerate(slots)),
+    )
+    types = {
+        slot: csv_text.narrowest_type(F.bit_and(csv_text.fitting_types(F.col(slot))))
+        for slot, name in zip(slots, header.fields)
+        if name not in text_columns
+    }
+    stored, found = materialize_measured(values, malformed=F.count_if("malformed"), **types)
+    if found["malformed"]:
+        raise UnreadableCsv(f"{path} has {found['malformed']} malformed records")
+    typed = stored.select(*(F.col(slot).cast(found.get(slot, "string")) for slot in slots))
+    return typed.toDF(*column_names(header.fields))
+
 
+def read_records(spark: SparkSession, path: str, modified_since: datetime | None = None) -> DataFrame:
+    """``path``, ``record_no`` (from 1) and ``record_text`` of a CSV file, or of all beneath a folder.
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``record_no`` (from 1) and ``record_text`` of a CSV file, or of all beneath a folder."""
-    return _join_lines(_read_lines(spark, path, pathGlobFilter="*.csv", recursiveFileLookup=True))
+    Files older than ``modified_since`` are not opened.
+    """
+    text = _read_text(spark, path, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    if modified_since:
+        text = text.where(F.col("_metadata.file_modification_time") >= modified_since)
+    return _join_lines(_located(text)).drop("line_no")
 
 
 def column_names(header: Sequence[str]) -> list[str]:
@@ -58,9 +83,13 @@ def column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def _read_lines(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    """Lines with their file and split. ``line_no`` orders the lines of one split."""
-    return spark.read.text(escape_glob(path), lineSep="\n", **options).select(
+def _read_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    return spark.read.text(escape_glob(path), lineSep="\n", **options)
+
+
+def _located(text: DataFrame) -> DataFrame:
+    """Lines with their file and split. ``line_no`` is unique and rises within a split."""
+    return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -119,6 +148,7 @@ def _split_starts(chained_lines: DataFrame) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
+    """The numbered records of each file, with the ``line_no`` on which they start."""
     line = F.col("line")
     in_split = Window.partitionBy("uri", "split").orderBy("line_no")
     effects = {
@@ -134,41 +164,21 @@ def _join_lines(lines: DataFrame) -> DataFrame:
             "continues": F.coalesce(F.lag(ends_inside).over(in_split), "begins_inside"),
         }
     )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
     return (
         # A quote that never closes would pull the rest of the file into one row. That record is
         # malformed and has no values either way, so its first line stands for it.
         numbered.where((F.col("record_no") <= F.col("whole_records")) | ~F.col("continues"))
         .groupBy("path", "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("text"))
-        .select("path", "record_no", _record_text(F.col("text")))
+        .agg(F.sort_array(F.collect_list(F.struct("split", "line_no", "line"))).alias("lines"))
+        .withColumn("line_no", F.col("lines")[0]["line_no"])
+        .select("path", "record_no", "line_no", _record_text(F.array_join("lines.line", "\n")))
     )
 
 
-def _parse(records: DataFrame, in_order: DataFrame, text_columns: Collection[str], path: str) -> DataFrame:
-    """Type the data records of one file. ``in_order`` is the same records, first record first."""
-    not_blank = F.col("record_text") != ""
-    fields = csv_text.split_fields(F.col("record_text")).alias("fields")
-    header = in_order.where(not_blank).select("record_no", fields).first()
-    if header is None or header.fields is None:
-        raise UnreadableCsv(f"{path} has no header")
+def _split(records: DataFrame) -> DataFrame:
+    text = F.col("record_text")
+    return records.where(text != "").select("line_no", csv_text.split_fields(text).alias("fields"))
 
-    slots = [f"field_{index}" for index in range(len(header.fields))]
-    values = (
-        records.where(not_blank & (F.col("record_no") != header.record_no))
-        .select(fields)
-        .select(
-            csv_text.is_malformed(F.col("fields"), len(slots)).alias("malformed"),
-            *(csv_text.field_value(F.col("fields"), index).alias(slot) for index, slot in enumerate(slots)),
-        )
-    )
-    types = {
-        slot: csv_text.narrowest_type(F.bit_and(csv_text.fitting_types(F.col(slot))))
-        for slot, name in zip(slots, header.fields)
-        if name not in text_columns
-    }
-    stored, found = materialize_measured(values, malformed=F.count_if("malformed"), **types)
-    if found["malformed"]:
-        raise UnreadableCsv(f"{path} has {found['malformed']} malformed records")
-    typed = stored.select(*(F.col(slot).cast(found.get(slot, "string")) for slot in slots))
-    return typed.toDF(*column_names(header.fields))
+
+def _first_record(records: DataFrame) -> Row | None:
+    return _split(records).first()

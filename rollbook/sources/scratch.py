@@ -47,7 +47,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage. The copy lasts until the scope or the application ends.
 
     Unlike `DataFrame.checkpoint`, a Parquet copy lets later steps prune columns and tells the
@@ -56,7 +56,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = _scope_folder.get() or new_workspace(spark, "steps", until_exit=True)
     location = f"{folder}/{uuid.uuid4().hex}"
-    frame.write.parquet(location)
+    frame.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(location)
 
 
