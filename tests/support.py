@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +41,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    """Store rows as input tables and return their folder."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
