@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import TEACHING_WEEKS, has_week, in_teaching_weeks, period, present, week_bit
-from rollbook.operators.layers import union_all
+from rollbook.operators.layers import distinct_mark_counts, union_all
 from rollbook.sources.tables import read_table
 
 PERCENTILES = (5, 10, 25, 50, 75, 90)
@@ -75,12 +75,8 @@ def rate_quantiles(attendance: DataFrame, percentiles: Sequence[int] = PERCENTIL
 
     They come from mergeable summaries, so a semester's rates are never sorted or brought together.
     """
-    rates = (
-        attendance.dropna(subset="enrollment_id")
-        .distinct()
-        .groupBy("enrollment_id", period("semester_id"))
-        .agg((F.count_if(present()) / F.count("*")).alias("rate"))
-    )
+    counts = distinct_mark_counts(attendance, period("semester_id"))
+    rates = counts.withColumn("rate", F.col("present_marks") / F.col("marks"))
     summary = F.percentile_approx("rate", [no / 100 for no in percentiles], accuracy=10_000)
     numbers = F.lit(list(percentiles)).cast("array<bigint>").alias("percentile_no")
     return (

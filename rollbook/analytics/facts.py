@@ -31,9 +31,11 @@ def roster(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
 
 def enrolled_marks(attendance: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Every distinct mark with every row of ``enrolled`` that has its enrollment id."""
-    marks = ods_attendance(attendance).select(*ATTENDANCE.columns)
-    # Spark guesses the size of a join far too high, and would take the marks for the smaller side.
-    return salted_join(marks, materialize(enrolled), ["enrollment_id"], HotKeys.find(attendance, "enrollment_id"))
+    # Unless it is stored, Spark guesses the size of a join far too high and takes the marks for the smaller side.
+    enrolled = materialize(enrolled)
+    hot = HotKeys.find(attendance, "enrollment_id")
+    ordinary_marks, hot_marks = (ods_attendance(raw).select(*ATTENDANCE.columns) for raw in hot.split(attendance))
+    return ordinary_marks.join(enrolled, "enrollment_id").union(salted_join(hot_marks, enrolled, ["enrollment_id"], hot))
 
 
 def facts(batch: Batch) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import attendance_pct, period, present
+from rollbook.operators.layers import distinct_mark_counts
 from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_tables
@@ -20,11 +21,7 @@ def standings(attendance: DataFrame, enrollments: DataFrame, students: DataFrame
     Ranking a semester directly would sort all its students in one task. There are at most 10,001
     percentages, so the rank is worked out on their counts and joined back.
     """
-    per_enrollment = (
-        attendance.distinct()
-        .groupBy("enrollment_id", period("semester_id"))
-        .agg(F.count("*").alias("marks"), F.count_if(present()).alias("present_marks"))
-    )
+    per_enrollment = distinct_mark_counts(attendance, period("semester_id"))
     listed = enrollments.distinct().select("enrollment_id", "student_id", "course_id").dropna(subset="student_id")
     per_student = materialize(
         per_enrollment.join(listed, "enrollment_id")

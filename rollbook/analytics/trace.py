@@ -9,7 +9,7 @@ from rollbook.analytics.facts import enrolled_marks, roster
 from rollbook.entities import ATTENDANCE, ENROLLMENTS, ENTITIES, PERIOD_COLUMNS, REPORT_KEYS
 from rollbook.functions.marks import attendance_pct
 from rollbook.operators.layers import stack, to_ods
-from rollbook.operators.report import as_report, named_courses, raw_weekly_counts, with_default_periods
+from rollbook.operators.report import as_report, named_courses, weekly_counts, with_default_periods
 from rollbook.operators.sequences import number_rows
 from rollbook.sources.tables import read_batch, read_report_inputs, read_table, read_tables
 
@@ -49,7 +49,7 @@ def drop_null_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denominator and numerator of every published percentage."""
-    return raw_weekly_counts(*read_report_inputs(spark, data_dir))
+    return weekly_counts(*read_report_inputs(spark, data_dir))
 
 
 def rounded_percentage(spark: SparkSession, data_dir: str) -> DataFrame:

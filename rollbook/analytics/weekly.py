@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.entities import PERIOD_COLUMNS, REPORT_KEYS
 from rollbook.functions.marks import attendance_pct, basis_points
-from rollbook.operators.report import raw_weekly_counts
+from rollbook.operators.report import weekly_counts
 from rollbook.sources.tables import read_report_inputs
 
 # A percentage that rests on fewer marks is too noisy to rank or flag.
@@ -25,7 +25,7 @@ def subtotals(counts: DataFrame) -> DataFrame:
 
 def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with all its subtotals and the grand total, summed from marks and not from percentages."""
-    return subtotals(raw_weekly_counts(*read_report_inputs(spark, data_dir)))
+    return subtotals(weekly_counts(*read_report_inputs(spark, data_dir)))
 
 
 def trends(counts: DataFrame, moving_weeks: int = 3) -> DataFrame:
@@ -46,7 +46,7 @@ def trends(counts: DataFrame, moving_weeks: int = 3) -> DataFrame:
 
 def course_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course followed through the semester."""
-    return trends(raw_weekly_counts(*read_report_inputs(spark, data_dir)))
+    return trends(weekly_counts(*read_report_inputs(spark, data_dir)))
 
 
 def worst_attended(counts: DataFrame, places: int = 10, min_marks: int = MIN_MARKS) -> DataFrame:
@@ -64,7 +64,7 @@ def worst_attended(counts: DataFrame, places: int = 10, min_marks: int = MIN_MAR
 
 def lowest_attended_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten worst attended courses of every week."""
-    return worst_attended(raw_weekly_counts(*read_report_inputs(spark, data_dir)))
+    return worst_attended(weekly_counts(*read_report_inputs(spark, data_dir)))
 
 
 def sudden_drops(counts: DataFrame, points: int = 25, min_marks: int = MIN_MARKS) -> DataFrame:
@@ -82,4 +82,4 @@ def sudden_drops(counts: DataFrame, points: int = 25, min_marks: int = MIN_MARKS
 
 def weekly_attendance_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which a course's attendance fell far below its usual level."""
-    return sudden_drops(raw_weekly_counts(*read_report_inputs(spark, data_dir)))
+    return sudden_drops(weekly_counts(*read_report_inputs(spark, data_dir)))

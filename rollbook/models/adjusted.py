@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.marks import present
+from rollbook.operators.layers import distinct_mark_counts
 from rollbook.operators.linear import conjugate_gradients
 from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sources.scratch import materialize_measured
@@ -20,14 +20,9 @@ from rollbook.sources.tables import read_tables
 
 def student_course_rates(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The share of present marks of each student in each course, over all periods."""
-    per_enrollment = (
-        attendance.distinct()
-        .groupBy("enrollment_id")
-        .agg(F.count("*").alias("marks"), F.count_if(present()).alias("present_marks"))
-    )
     listed = enrollments.distinct().select("enrollment_id", "student_id", "course_id").dropna()
     return (
-        listed.join(per_enrollment, "enrollment_id")
+        listed.join(distinct_mark_counts(attendance), "enrollment_id")
         .groupBy("student_id", "course_id")
         .agg((F.sum("present_marks") / F.sum("marks")).alias("rate"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.report import raw_weekly_counts
+from rollbook.operators.report import weekly_counts
 from rollbook.sources.tables import read_report_inputs
 
 _COURSE = ["semester_id", "course_name"]
@@ -42,4 +42,4 @@ def forecast(counts: DataFrame, min_weeks: int = 3) -> DataFrame:
 
 def course_attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's trend in a semester, and the attendance rate to expect in the coming week."""
-    return forecast(raw_weekly_counts(*read_report_inputs(spark, data_dir)))
+    return forecast(weekly_counts(*read_report_inputs(spark, data_dir)))

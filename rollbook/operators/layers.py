@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.entities import ATTENDANCE, Entity
+from rollbook.entities import ATTENDANCE, ENTITIES, ENTITY_NAMES, Batch, Entity
 from rollbook.functions.marks import present_by_type
+from rollbook.operators.skew import per_key
+from rollbook.session import concurrently
 
 
 def ods_attendance(raw: DataFrame) -> DataFrame:
@@ -25,6 +27,21 @@ def to_ods(raw: DataFrame, entity: Entity) -> DataFrame:
     return ods_attendance(raw) if entity is ATTENDANCE else raw.distinct()
 
 
+def distinct_mark_counts(attendance: DataFrame, *by: Column) -> DataFrame:
+    """``marks`` and ``present_marks`` of each enrollment, split further ``by`` any columns; copies count once."""
+
+    def count(raw: DataFrame) -> DataFrame:
+        groups = ods_attendance(raw).groupBy("enrollment_id", *by)
+        return groups.agg(F.count("*").alias("marks"), F.count_if("is_present").alias("present_marks"))
+
+    return per_key(attendance.where(F.col("enrollment_id").isNotNull()), "enrollment_id", count)
+
+
+def for_each_entity(spark: SparkSession, work: Callable[[Entity], DataFrame]) -> Batch:
+    """Do work that starts Spark jobs for all four entities at the same time."""
+    return dict(zip(ENTITY_NAMES, concurrently(spark, work, ENTITIES)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames; a column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -1,4 +1,4 @@
-"""The weekly attendance report, from ODS tables.
+"""The weekly attendance report.
 
 Repeated keys multiply marks in the report. The multiplied rows are never made: marks and enrollments
 carry counts through the joins instead, so the work stays linear however often a key repeats.
@@ -6,7 +6,7 @@ carry counts through the joins instead, so the work stays linear however often a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from rollbook.entities import PERIOD_COLUMNS, REPORT_KEYS
 from rollbook.functions.marks import attendance_pct, period
 from rollbook.operators.layers import ods_attendance
-from rollbook.operators.skew import HotKeys
+from rollbook.operators.skew import per_key
+
+_TALLY_KEYS = ("enrollment_id", *PERIOD_COLUMNS)
 
 
 def with_default_periods(marks: DataFrame) -> DataFrame:
@@ -27,41 +29,31 @@ def named_courses(courses: DataFrame) -> DataFrame:
     return courses.where(F.col("course_name").isNotNull())
 
 
-def tally_marks(
-    marks: DataFrame, counts: Mapping[str, Column], hot: HotKeys | None = None, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Narrow marks to enrollment, semester, week and ``counts``, safe to be joined by enrollment.
+def mark_tallies(marks: DataFrame, scope: Sequence[str] = (), **also_count: Column) -> DataFrame:
+    """Narrow ODS marks to enrollment, semester, week and counts: ``marks``, ``present_marks`` and any others."""
+    counts = {"marks": F.lit(1), "present_marks": F.col("is_present"), **also_count}
+    return with_default_periods(marks).select(
+        *scope, *_TALLY_KEYS, *(count.cast("long").alias(name) for name, count in counts.items())
+    )
 
-    A ``hot`` enrollment is summed to one row per week. All others have about one mark a week anyway
-    and skip that shuffle. Without ``hot``, every enrollment is summed.
-    """
-    keys = [*scope, "enrollment_id", *PERIOD_COLUMNS]
-    rows = with_default_periods(marks).select(*keys, *(count.cast("long").alias(name) for name, count in counts.items()))
-    sums = [F.sum(name).alias(name) for name in counts]
-    if hot is None:
-        return rows.groupBy(*keys).agg(*sums)
-    return rows.where(~hot.matches()).unionByName(rows.where(hot.matches()).groupBy(*keys).agg(*sums))
-
-
-def weekly_counts(
-    marks: DataFrame,
-    enrollments: DataFrame,
-    courses: DataFrame,
-    *,
-    hot: HotKeys | None = None,
-    scope: Sequence[str] = (),
-    also_count: Mapping[str, Column] | None = None,
+
+def sum_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One tally per enrollment and week, which makes even a hot enrollment safe to join."""
+    return tallies.groupBy(*scope, *_TALLY_KEYS).agg(*(F.sum(name).alias(name) for name in _counts(tallies, scope)))
+
+
+def course_counts(
+    tallies: DataFrame, enrollments: DataFrame, courses: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """``marks`` and ``present_marks`` per semester, week and course name.
+    """The tallies summed per semester, week and course name, given ODS enrollments and courses.
 
     Marks of unknown enrollments or courses drop out, and courses of one name merge. ``scope`` names
-    columns within which ids are valid, such as the site. ``also_count`` adds counts of other conditions.
+    columns within which ids are valid, such as the site.
     """
-    counts = {"marks": F.lit(1), "present_marks": F.col("is_present"), **(also_count or {})}
+    counts = _counts(tallies, scope)
     versions = enrollments.groupBy(*scope, "enrollment_id", "course_id").agg(F.count("*").alias("versions"))
     per_course = (
-        tally_marks(marks, counts, hot, scope)
-        .join(versions, [*scope, "enrollment_id"])
+        tallies.join(versions, [*scope, "enrollment_id"])
         .groupBy(*scope, "course_id", *PERIOD_COLUMNS)
         .agg(*(F.sum(F.col(name) * F.col("versions")).alias(name) for name in counts))
     )
@@ -72,15 +64,22 @@ def weekly_counts(
     )
 
 
-def raw_weekly_counts(
-    attendance: DataFrame, enrollments: DataFrame, courses: DataFrame, also_count: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """`weekly_counts` straight from raw tables, which may hold copies and numeric flags."""
-    hot = HotKeys.find(attendance, "enrollment_id")
-    marks = ods_attendance(attendance)
-    return weekly_counts(marks, enrollments.distinct(), courses.distinct(), hot=hot, also_count=also_count)
+def weekly_counts(attendance: DataFrame, enrollments: DataFrame, courses: DataFrame, **also_count: Column) -> DataFrame:
+    """``marks`` and ``present_marks`` per semester, week and course name, straight from raw tables.
+
+    One shuffle of the marks serves both their deduplication and the join. Only hot enrollments are
+    summed before it: all others have about one mark a week anyway.
+    """
+    tallies = per_key(
+        attendance, "enrollment_id", lambda raw: mark_tallies(ods_attendance(raw), **also_count), sum_tallies
+    )
+    return course_counts(tallies, enrollments.distinct(), courses.distinct())
 
 
 def as_report(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The published columns of `weekly_counts`."""
     return counts.select(*scope, *REPORT_KEYS, attendance_pct())
+
+
+def _counts(tallies: DataFrame, scope: Sequence[str]) -> list[str]:
+    return [name for name in tallies.columns if name not in (*scope, *_TALLY_KEYS)]

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a shared guest card, holds much of a table.
+"""Joins and groupings that stay balanced when one key, such as a shared guest card, holds much of a table.
 
 Everything here only decides where rows are processed. Results never depend on it.
 """
@@ -15,7 +15,7 @@ from rollbook.session import shuffle_partitions
 
 # A key with fewer rows than this cannot hold up a task.
 HOT_ROWS = 20_000
-# Every key beyond this many holds under 0.1% of the rows and takes the ordinary, adaptive join.
+# Every key beyond this many holds under 0.1% of the rows and is left to Spark's adaptive skew handling.
 _TRACKED_KEYS = 1_000
 # How many of its rows a key of the smallest hot size is expected to show in the estimate.
 _SIGHTINGS = 20
@@ -25,6 +25,8 @@ _SALTS_PER_PARTITION = 64
 _ROWS_PER_SALT = 64
 _SALT = "skew_salt"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -45,6 +47,23 @@ class HotKeys:
         key = F.col(self.column)
         return key.isNull() | key.isin(*self.rows)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that are safe to partition by the column, so partitioned, and the rest as they are."""
+        # A full list may have left hot keys out, and then no row is known to be safe.
+        unsafe = self.matches() if len(self.rows) < _TRACKED_KEYS else F.lit(True)
+        return rows.where(~unsafe).repartition(self.column), rows.where(unsafe)
+
+
+def per_key(rows: DataFrame, column: str, work: Step, condense: Step = lambda rows: rows) -> DataFrame:
+    """Do ``work`` that looks at one key at a time, such as deduplicating and then grouping, in one shuffle.
+
+    Ordinary rows are partitioned by the key once, which serves every step and a later join on it too.
+    Hot keys go through the steps' own shuffles, with map-side aggregation. They must come out as
+    few rows; where ``work`` does not see to that, ``condense``, which only they pass, has to.
+    """
+    ordinary, hot = HotKeys.find(rows, column).split(rows)
+    return work(ordinary).unionByName(condense(work(hot)).repartition(column))
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
     """An equi-join that spreads the distinct ``rows`` of hot keys over all tasks and copies their ``lookup`` rows.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.entities import ATTENDANCE, ENROLLMENTS, REPORT_KEYS
-from rollbook.operators.report import as_report, raw_weekly_counts
+from rollbook.operators.report import as_report, weekly_counts
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.sources.scratch import materialize
@@ -99,8 +99,8 @@ def attendance_merge(spark: SparkSession, data_dir: str, warehouse: str | None =
 def report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the prior batch's report, bring it up to the current batch, and return the figures that changed."""
     table = Warehouse(spark, warehouse).keyed("refreshed_report", REPORT_KEYS)
-    refresh_report(table, as_report(raw_weekly_counts(*read_report_inputs(spark, data_dir, "prior_"))), 0)
-    return refresh_report(table, as_report(raw_weekly_counts(*read_report_inputs(spark, data_dir))), 1)
+    refresh_report(table, as_report(weekly_counts(*read_report_inputs(spark, data_dir, "prior_"))), 0)
+    return refresh_report(table, as_report(weekly_counts(*read_report_inputs(spark, data_dir))), 1)
 
 
 def enrollment_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

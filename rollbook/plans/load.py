@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.entities import ENTITIES, ENTITY_NAMES, Batch
+from rollbook.entities import ENTITIES, ENTITY_NAMES, Batch, Entity
 from rollbook.functions.file_names import file_name
+from rollbook.operators.layers import for_each_entity
 from rollbook.operators.manifest import gate
 from rollbook.operators.validation import InvalidSnapshot, validate_snapshot
 from rollbook.plans.layers import create_raw_tables, store_ods, store_raw, store_report
@@ -119,12 +120,12 @@ def choose_batch(spark: SparkSession, drop_folder: str, ledger: Ledger) -> dict[
 def read_valid_batch(spark: SparkSession, files: Mapping[str, str]) -> Batch:
     """Read all four files, then validate them; the error raised is that of the first entity to fail."""
 
-    def read(name: str) -> DataFrame:
+    def read(entity: Entity) -> DataFrame:
         try:
-            return read_csv(spark, files[name])
+            return read_csv(spark, files[entity.name])
         except UnreadableCsv as error:
-            raise InvalidSnapshot(name, "unreadable", str(error)) from error
+            raise InvalidSnapshot(entity.name, "unreadable", str(error)) from error
 
-    batch = dict(zip(ENTITY_NAMES, concurrently(spark, read, ENTITY_NAMES)))
+    batch = for_each_entity(spark, read)
     concurrently(spark, lambda entity: validate_snapshot(batch[entity.name], entity), ENTITIES)
     return batch

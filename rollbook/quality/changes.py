@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.entities import ENTITIES, PERIOD_COLUMNS
+from rollbook.entities import PERIOD_COLUMNS
 from rollbook.functions.marks import period, present
 from rollbook.functions.text import quoted
-from rollbook.operators.layers import stack, union_all
+from rollbook.operators.layers import for_each_entity, stack, union_all
+from rollbook.operators.skew import per_key
 from rollbook.sources.tables import read_batch, read_tables
 
 
@@ -17,26 +18,32 @@ def changed_keys(prior: DataFrame, current: DataFrame, key: str) -> DataFrame:
 
     The snapshots are stacked and grouped rather than joined, so repeated keys multiply nothing.
     """
-    both = _both_snapshots(prior, current)
     was, now = F.col("in_prior"), F.col("in_current")
     change = F.when(~F.bool_or(was), "inserted").when(~F.bool_or(now), "deleted").otherwise("changed")
-    return (
-        both.groupBy(*(quoted(name) for name in both.columns if name != "in_current"))
-        .agg(F.bool_or(~now).alias("in_prior"), F.bool_or(now).alias("in_current"))
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(
-            change.alias("change_type"),
-            F.count_if(~was).alias("versions_added"),
-            F.count_if(~now).alias("versions_removed"),
+
+    def compare_versions(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*(quoted(name) for name in rows.columns if name != "in_current"))
+            .agg(F.bool_or(~now).alias("in_prior"), F.bool_or(now).alias("in_current"))
+            .groupBy(key)
+            .agg(
+                change.alias("change_type"),
+                F.count_if(~was).alias("versions_added"),
+                F.count_if(~now).alias("versions_removed"),
+            )
         )
+
+    return (
+        per_key(_both_snapshots(prior, current), key, compare_versions)
         .where(F.col("versions_added") + F.col("versions_removed") > 0)
+        .withColumnRenamed(key, "key_value")
     )
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of each entity that were inserted, deleted or changed since the prior batch."""
     prior, current = read_batch(spark, data_dir, "prior_"), read_batch(spark, data_dir)
-    changes = {entity.name: changed_keys(prior[entity.name], current[entity.name], entity.key) for entity in ENTITIES}
+    changes = for_each_entity(spark, lambda entity: changed_keys(prior[entity.name], current[entity.name], entity.key))
     return stack(changes, "entity")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.entities import ATTENDANCE, COURSES, ENROLLMENTS, ENTITIES, STUDENTS
+from rollbook.entities import ATTENDANCE, COURSES, ENROLLMENTS, STUDENTS
 from rollbook.functions.text import folded_id, quoted
-from rollbook.operators.layers import stack
+from rollbook.operators.layers import for_each_entity, stack
+from rollbook.operators.skew import per_key
 from rollbook.sources.tables import read_batch
 
 # Each entity that refers to another, by a column named like that entity's key.
@@ -23,23 +24,21 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
         value = F.struct(quoted(name))
         return F.when(F.min(value) != F.max(value), name)
 
-    return (
-        table.groupBy(*map(quoted, table.columns))
-        .agg(F.count("*").alias("row_copies"))
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(
+    def compare_rows(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("row_copies"))
+        return versions.groupBy(key).agg(
             F.sum("row_copies").alias("raw_rows"),
             F.count("*").alias("versions"),
             F.concat_ws(",", *map(differs, others)).alias("differing_columns"),
         )
-        .where(F.col("raw_rows") > 1)
-    )
+
+    return per_key(table, key, compare_rows).where(F.col("raw_rows") > 1).withColumnRenamed(key, "key_value")
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of a batch: harmless copies, and conflicting versions that multiply report rows."""
     batch = read_batch(spark, data_dir)
-    return stack({entity.name: repeated_keys(batch[entity.name], entity.key) for entity in ENTITIES}, "entity")
+    return stack(for_each_entity(spark, lambda entity: repeated_keys(batch[entity.name], entity.key)), "entity")
 
 
 def orphans(referring: DataFrame, referred: DataFrame, key: str) -> DataFrame:
@@ -47,9 +46,7 @@ def orphans(referring: DataFrame, referred: DataFrame, key: str) -> DataFrame:
     known = referred.select(key).distinct()
     lookalikes = known.groupBy(folded_id(F.col(key)).alias("folded")).agg(F.min(key).alias("suggested_key"))
     return (
-        referring.distinct()
-        .groupBy(key)
-        .agg(F.count("*").alias("orphan_rows"))
+        per_key(referring, key, lambda rows: rows.distinct().groupBy(key).agg(F.count("*").alias("orphan_rows")))
         .join(known, key, "left_anti")
         .join(lookalikes, folded_id(F.col(key)) == F.col("folded"), "left")
         .select(F.col(key).alias("missing_value"), "orphan_rows", "suggested_key")

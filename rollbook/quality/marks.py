@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.entities import PERIOD_COLUMNS, REPORT_KEYS
 from rollbook.functions.marks import present
-from rollbook.operators.report import raw_weekly_counts, tally_marks
-from rollbook.operators.skew import HotKeys, salted_join
+from rollbook.operators.report import mark_tallies, sum_tallies, weekly_counts
+from rollbook.operators.skew import HotKeys, per_key, salted_join
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_report_inputs, read_table, read_tables
 
@@ -26,17 +26,16 @@ def account_for_marks(attendance: DataFrame, enrollments: DataFrame, courses: Da
         .groupBy("enrollment_id")
         .agg(F.sum("names").alias("fan_out"), F.lit(True).alias("is_enrolled"))
     )
-    tallies = tally_marks(
-        attendance.groupBy(*attendance.columns).count(),
-        {"raw_rows": F.col("count"), "marks": F.lit(1)},
-        HotKeys.find(attendance, "enrollment_id"),
-    )
+
+    def tally(raw: DataFrame) -> DataFrame:
+        return mark_tallies(raw.groupBy(*raw.columns).count(), raw_rows=F.col("count")).drop("present_marks")
 
     def marks_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("marks")).otherwise(0))
 
     return (
-        tallies.join(fan_out, "enrollment_id", "left")
+        per_key(attendance, "enrollment_id", tally, sum_tallies)
+        .join(fan_out, "enrollment_id", "left")
         .groupBy(*PERIOD_COLUMNS)
         .agg(
             F.sum("raw_rows").alias("raw_rows"),
@@ -58,7 +57,7 @@ def report_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def blank_flag_rates(attendance: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
     """The report groups with blank flags, and their rates with these taken as present, left out, or absent."""
     flagged = attendance.withColumn("flag_is_blank", F.col("is_present").isNull())
-    counts = raw_weekly_counts(flagged, enrollments, courses, also_count={"null_flags": F.col("flag_is_blank")})
+    counts = weekly_counts(flagged, enrollments, courses, null_flags=F.col("flag_is_blank"))
     marks, blank, reported = F.col("marks"), F.col("null_flags"), F.col("present_marks")
     return counts.where(blank > 0).select(
         *REPORT_KEYS,
@@ -77,15 +76,17 @@ def null_flag_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_weeks(attendance: DataFrame) -> DataFrame:
     """The weeks in which an enrollment has several distinct marks, and whether those disagree."""
-    return (
-        attendance.dropna(subset=_ENROLLMENT_WEEK)
-        .distinct()
-        .groupBy(*_ENROLLMENT_WEEK)
-        .agg(
+
+    def count_marks(raw: DataFrame) -> DataFrame:
+        weeks = raw.distinct().groupBy(*_ENROLLMENT_WEEK)
+        return weeks.agg(
             F.count("*").alias("marks"),
             F.count_distinct("attendance_id").alias("attendance_ids"),
             F.count_if(~present()).alias("absent_marks"),
         )
+
+    return (
+        per_key(attendance.dropna(subset=_ENROLLMENT_WEEK), "enrollment_id", count_marks)
         .where(F.col("marks") > 1)
         .withColumn("contradictory", F.col("absent_marks").between(1, F.col("marks") - 1))
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.entities import ATTENDANCE, REPORT_KEYS
 from rollbook.functions.marks import attendance_pct, present
 from rollbook.operators.layers import ods_attendance
-from rollbook.operators.report import weekly_counts
+from rollbook.operators.report import course_counts, mark_tallies, sum_tallies
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.streaming.runner import append_to, for_each_batch, merge_batch
@@ -43,7 +43,7 @@ def maintain_report(
     table = live_report(warehouse)
 
     def add_marks(new_marks: DataFrame, batch_id: int) -> None:
-        counts = weekly_counts(new_marks, enrollments.distinct(), courses.distinct())
+        counts = course_counts(sum_tallies(mark_tallies(new_marks)), enrollments.distinct(), courses.distinct())
         if table.exists():
             stored = table.read().select(*REPORT_KEYS, F.struct("marks", "present_marks").alias("before"))
             totals = [(F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in ("marks", "present_marks")]

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from rollbook.analytics import sql as analytics_sql
 from rollbook.analytics.contacts import trace_contacts
 from rollbook.analytics.courses import overlaps
+from rollbook.analytics.facts import attendance_facts
+from rollbook.analytics.trace import grouped_presence
 from rollbook.operators.components import connected_components
-from rollbook.operators.layers import ods_attendance
-from rollbook.operators.report import tally_marks, weekly_counts
+from rollbook.operators.report import weekly_counts
 from rollbook.operators.sequences import number_rows
 from rollbook.operators.similarity import one_edit_apart
-from rollbook.operators.skew import HotKeys, salted_join, with_group_totals
+from rollbook.operators.skew import HotKeys, per_key, salted_join, with_group_totals
 from rollbook.quality import sql as quality_sql
 from rollbook.quality.names import matching_students
 from rollbook.session import settings_applied
-from rollbook.sources.tables import read_report_inputs, read_table
+from rollbook.sources.tables import read_table
 from tests.support import assert_same_rows, bag, rows_of, run_sql
 
 
@@ -75,18 +76,26 @@ def test_rows_of_a_large_group_are_numbered_across_tasks(skewed):
     assert len({task for key, *_, task in rows if key == 0}) > 2
 
 
-@pytest.mark.parametrize("hot", [None, HotKeys("enrollment_id", dict.fromkeys(["E0", "EG", "unknown"], 1000))])
-def test_report_does_not_depend_on_which_enrollments_count_as_hot(spark, awkward_dir, hot):
-    attendance, enrollments, courses = read_report_inputs(spark, awkward_dir)
-    marks = ods_attendance(attendance.union(attendance).repartition(5))
-    counts = weekly_counts(marks, enrollments.distinct(), courses.distinct(), hot=hot)
-    assert_same_rows(counts, run_sql(analytics_sql.GROUPED_PRESENCE, awkward_dir))
-    assert tally_marks(marks, {"marks": F.lit(1)}, hot).where("enrollment_id = 'EG'").count() == 15
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("hot", [["E0", "EG", "C0", "S0", "A1"], [f"E{n}" for n in range(1, 1001)]], ids=["few", "full"])
+def test_results_do_not_depend_on_which_keys_count_as_hot(spark, awkward_dir, monkeypatch, hot):
+    monkeypatch.setattr(HotKeys, "find", lambda _, column: HotKeys(column, dict.fromkeys(hot, 500)))
+    assert_same_rows(grouped_presence(spark, awkward_dir), run_sql(analytics_sql.GROUPED_PRESENCE, awkward_dir))
+    assert_same_rows(attendance_facts(spark, awkward_dir), run_sql(analytics_sql.ATTENDANCE_FACTS, awkward_dir))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_work_per_key_never_gathers_a_hot_key(skewed):
+    def rows_per_task(rows):
+        return rows.distinct().withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+
+    counts = per_key(skewed.union(skewed), "key", rows_per_task).toArrow()["count"].to_pylist()
+    assert sum(counts) == 90_000 and max(counts) < 5_000
 
 
 def test_keys_repeated_on_both_sides_multiply_counts_but_not_work(spark, table):
     many = spark.range(200_000).withColumn("enrollment_id", F.lit("guest"))
-    marks = many.selectExpr("enrollment_id", "1 AS semester_id", "1 AS week_id", "id % 2 = 0 AS is_present")
+    marks = many.selectExpr("*", "1 AS semester_id", "1 AS week_id", "id % 2 AS is_present")
     counts = weekly_counts(marks, many.withColumn("course_id", F.lit("c")), table("courses", [("c", "Botany")]))
     assert rows_of(counts) == [(1, 1, "Botany", 200_000**2, 200_000**2 // 2)]
 
