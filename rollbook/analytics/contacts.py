@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import present, week_bit
-from rollbook.operators.layers import union_all
+from rollbook.operators.enrollments import with_enrollments
+from rollbook.operators.frames import filled, union_all
 from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sources.scratch import materialize, materialize_counted
 from rollbook.sources.tables import read_tables
@@ -21,13 +22,13 @@ def class_visits(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     One row stands for a semester of sessions, which makes the search graph about ten times smaller.
     """
     attended = (
-        attendance.where(present())
-        .dropna(subset=["semester_id", "week_id"])
+        filled(attendance, "semester_id", "week_id")
+        .where(present())
         .groupBy("enrollment_id", "semester_id", F.shiftright("week_id", 6).alias("week_block"))
         .agg(F.bit_or(week_bit()).alias("weeks"))
     )
-    listed = enrollments.select("enrollment_id", "student_id", "course_id").dropna().distinct()
-    return attended.join(listed, "enrollment_id").groupBy("student_id", *_CLASS).agg(F.bit_or("weeks").alias("weeks"))
+    enrolled = with_enrollments(attended, filled(enrollments, "student_id", "course_id"))
+    return enrolled.groupBy("student_id", *_CLASS).agg(F.bit_or("weeks").alias("weeks"))
 
 
 def most_present_students(visits: DataFrame) -> DataFrame:

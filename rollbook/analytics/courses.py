@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.marks import present
 from rollbook.operators import pairs
 from rollbook.operators.components import connected_components
-from rollbook.operators.layers import union_all
+from rollbook.operators.frames import filled, union_all
 from rollbook.operators.skew import HotKeys, salted_join, with_group_totals
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table, read_tables
@@ -29,7 +29,7 @@ def roster_summary(courses: DataFrame, enrollments: DataFrame, attendance: DataF
         )
     )
     by_student = (
-        enrollments.dropna(subset="student_id")
+        filled(enrollments, "student_id")
         .groupBy("course_id", "student_id")
         .agg((F.min("enrollment_id") != F.max("enrollment_id")).alias("repeats"))
         .groupBy("course_id")
@@ -56,7 +56,7 @@ def overlaps(enrollments: DataFrame, tile_size: int = pairs.TILE_SIZE) -> DataFr
     Courses are paired only along students' timetables, so the size of a course costs nothing extra
     and courses without a common student never meet. Equal timetables are paired once, with a weight.
     """
-    taken = materialize(enrollments.select("student_id", "course_id").dropna().distinct())
+    taken = materialize(filled(enrollments.select("student_id", "course_id")).distinct())
     timetables = pairs.tiles(taken, "student_id", "course_id", tile_size)
     side_a, side_b = (timetables.toDF("student_id", f"tile_{side}", f"members_{side}") for side in "ab")
     weighted = (
@@ -89,8 +89,8 @@ def independent_groups(enrollments: DataFrame) -> DataFrame:
     A student's courses are each linked to the first of them, not to one another: the same groups
     result from one link per enrollment.
     """
-    taken = materialize(enrollments.select("student_id", "course_id").dropna(subset="course_id").distinct())
-    firsts = taken.dropna().groupBy("student_id").agg(F.min("course_id").alias("first_course"))
+    taken = materialize(filled(enrollments, "course_id").select("student_id", "course_id").distinct())
+    firsts = filled(taken).groupBy("student_id").agg(F.min("course_id").alias("first_course"))
     links = salted_join(taken, firsts, ["student_id"], HotKeys.find(taken, "student_id"))
     components = connected_components(links.select(F.col("course_id").alias("a"), F.col("first_course").alias("b")))
     courses = materialize(
@@ -101,7 +101,11 @@ def independent_groups(enrollments: DataFrame) -> DataFrame:
         .join(components.withColumnRenamed("node", "course_id"), "course_id", "left")
         .withColumn("component", F.coalesce("component", "course_id"))
     )
-    totals = {"group_id": (F.min, "course_id"), "group_courses": (F.sum, F.lit(1)), "group_students": (F.sum, "students")}
+    totals = {
+        "group_id": (F.min, "course_id"),
+        "group_courses": (F.sum, F.lit(1)),
+        "group_students": (F.sum, "students"),
+    }
     return with_group_totals(courses, ["component"], **totals).select("course_id", *totals)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import TEACHING_WEEKS, has_week, in_teaching_weeks, period, present, week_bit
-from rollbook.operators.layers import distinct_mark_counts, union_all
+from rollbook.operators.enrollments import distinct_mark_counts
+from rollbook.operators.frames import filled, union_all
 from rollbook.sources.tables import read_table
 
 PERCENTILES = (5, 10, 25, 50, 75, 90)
@@ -20,7 +21,7 @@ def register(attendance: DataFrame) -> DataFrame:
 
     Copies cannot change a symbol, so only the few marks outside the teaching weeks are deduplicated.
     """
-    marks = attendance.dropna(subset="enrollment_id")
+    marks = filled(attendance, "enrollment_id")
     is_taught = in_teaching_weeks().eqNullSafe(True)
     taught = marks.where(is_taught).select(
         *_TERM, F.when(present(), week_bit()).alias("present"), F.when(~present(), week_bit()).alias("absent")
@@ -34,8 +35,12 @@ def register(attendance: DataFrame) -> DataFrame:
     return (
         union_all([taught, other])
         .groupBy("enrollment_id", period("semester_id"))
-        .agg(F.bit_or("present").alias("present"), F.bit_or("absent").alias("absent"), F.count("is_other").alias("other"))
-        .select(*_TERM, F.concat(*map(symbol, TEACHING_WEEKS)).alias("week_symbols"), F.col("other").alias("other_marks"))
+        .agg(
+            F.bit_or("present").alias("present"),
+            F.bit_or("absent").alias("absent"),
+            F.count("is_other").alias("other_marks"),
+        )
+        .select(*_TERM, F.concat(*map(symbol, TEACHING_WEEKS)).alias("week_symbols"), "other_marks")
     )
 
 
@@ -49,7 +54,7 @@ def streaks(attendance: DataFrame, min_weeks: int = 3) -> DataFrame:
     # Within a run, week numbers and row numbers rise together, so their difference names the run.
     run = F.col("week_id") - F.row_number().over(Window.partitionBy(*_TERM).orderBy("week_id"))
     return (
-        attendance.dropna(subset=[*_TERM, "week_id"])
+        filled(attendance, *_TERM, "week_id")
         .groupBy(*_TERM, "week_id")
         .agg(F.bool_or(present()).alias("attended"))
         .where(~F.col("attended"))

@@ -35,7 +35,8 @@ def enrolled_marks(attendance: DataFrame, enrolled: DataFrame) -> DataFrame:
     enrolled = materialize(enrolled)
     hot = HotKeys.find(attendance, "enrollment_id")
     ordinary_marks, hot_marks = (ods_attendance(raw).select(*ATTENDANCE.columns) for raw in hot.split(attendance))
-    return ordinary_marks.join(enrolled, "enrollment_id").union(salted_join(hot_marks, enrolled, ["enrollment_id"], hot))
+    key = ["enrollment_id"]
+    return ordinary_marks.join(enrolled, key).union(salted_join(hot_marks, enrolled, key, hot))
 
 
 def facts(batch: Batch) -> DataFrame:

@@ -164,7 +164,9 @@ reach(a, b) AS (
     SELECT course_id, course_id FROM taken UNION SELECT reach.a, links.b FROM reach JOIN links ON links.a = reach.b
 ),
 grouped AS (SELECT a AS course_id, min(b) AS group_id, count(*) AS group_courses FROM reach GROUP BY a),
-sizes AS (SELECT group_id, count(DISTINCT student_id) AS group_students FROM grouped JOIN taken USING (course_id) GROUP BY 1)
+sizes AS (
+    SELECT group_id, count(DISTINCT student_id) AS group_students FROM grouped JOIN taken USING (course_id) GROUP BY 1
+)
 SELECT * FROM grouped JOIN sizes USING (group_id)
 """
 

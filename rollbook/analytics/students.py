@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import attendance_pct, period, present
-from rollbook.operators.layers import distinct_mark_counts
+from rollbook.operators.enrollments import distinct_mark_counts, with_enrollments
+from rollbook.operators.frames import filled
 from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_tables
@@ -21,10 +22,8 @@ def standings(attendance: DataFrame, enrollments: DataFrame, students: DataFrame
     Ranking a semester directly would sort all its students in one task. There are at most 10,001
     percentages, so the rank is worked out on their counts and joined back.
     """
-    per_enrollment = distinct_mark_counts(attendance, period("semester_id"))
-    listed = enrollments.distinct().select("enrollment_id", "student_id", "course_id").dropna(subset="student_id")
     per_student = materialize(
-        per_enrollment.join(listed, "enrollment_id")
+        with_enrollments(distinct_mark_counts(attendance, period("semester_id")), filled(enrollments, "student_id"))
         .groupBy("student_id", "semester_id")
         .agg(
             F.count_distinct("course_id").alias("courses_taken"),
@@ -35,12 +34,14 @@ def standings(attendance: DataFrame, enrollments: DataFrame, students: DataFrame
     )
     level = ["semester_id", "attendance_pct"]
     at_or_above = F.sum("count").over(Window.partitionBy("semester_id").orderBy(F.desc("attendance_pct")))
-    ranks = per_student.groupBy(*level).count().select(*level, (at_or_above - F.col("count") + 1).alias("semester_rank"))
+    ranks = per_student.groupBy(*level).count().withColumn("semester_rank", at_or_above - F.col("count") + 1)
     names = students.groupBy("student_id").agg(F.min("student_name").alias("student_name"))
     return (
         salted_join(per_student, ranks, level, HotKeys.find(per_student, "attendance_pct"))
         .join(names, "student_id", "left")
-        .select("student_id", "semester_id", "student_name", "courses_taken", "marks", "attendance_pct", "semester_rank")
+        .select(
+            "student_id", "semester_id", "student_name", "courses_taken", "marks", "attendance_pct", "semester_rank"
+        )
     )
 
 
@@ -51,10 +52,9 @@ def student_semester_attendance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def retention(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Of the students first present in each semester, how many are present in that and every later one."""
-    attended = attendance.where(present()).select("enrollment_id", "semester_id").dropna().distinct()
-    holders = enrollments.select("enrollment_id", "student_id").dropna().distinct()
+    attended = filled(attendance.where(present()).select("enrollment_id", "semester_id")).distinct()
     return (
-        attended.join(holders, "enrollment_id")
+        with_enrollments(attended, filled(enrollments.select("enrollment_id", "student_id")))
         .groupBy("student_id")
         .agg(F.collect_set("semester_id").alias("semesters"))
         .select(F.array_min("semesters").alias("cohort_semester"), F.explode("semesters").alias("semester_id"))
@@ -77,9 +77,8 @@ def distinct_attendees(attendance: DataFrame, enrollments: DataFrame) -> DataFra
     Students are sketched once per course and semester, and the totals are unions of those sketches.
     """
     attended = attendance.where(present()).select("enrollment_id", period("semester_id")).distinct()
-    listed = enrollments.select("enrollment_id", "student_id", "course_id").dropna().distinct()
     return (
-        attended.join(listed, "enrollment_id")
+        with_enrollments(attended, filled(enrollments, "student_id", "course_id"))
         .groupBy("course_id", "semester_id")
         # The sketch would ignore an empty id, but not its hash.
         .agg(F.hll_sketch_agg(F.xxhash64("student_id"), _SKETCH_LOG_SIZE).alias("students"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rollbook.analytics.facts import enrolled_marks, roster
 from rollbook.entities import ATTENDANCE, ENROLLMENTS, ENTITIES, PERIOD_COLUMNS, REPORT_KEYS
 from rollbook.functions.marks import attendance_pct
-from rollbook.operators.layers import stack, to_ods
+from rollbook.operators.frames import stack
+from rollbook.operators.layers import to_ods
 from rollbook.operators.report import as_report, named_courses, weekly_counts, with_default_periods
 from rollbook.operators.sequences import number_rows
 from rollbook.sources.tables import read_batch, read_report_inputs, read_table, read_tables
@@ -25,7 +26,8 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each semester and week as recorded, the one it is reported under, and its number of raw rows."""
     recorded = read_table(spark, data_dir, "attendance").groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("raw_rows"))
-    return with_default_periods(recorded.select(*(F.col(name).alias(f"recorded_{name}") for name in PERIOD_COLUMNS), "*"))
+    originals = [F.col(name).alias(f"recorded_{name}") for name in PERIOD_COLUMNS]
+    return with_default_periods(recorded.select(*originals, "*"))
 
 
 def join_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:

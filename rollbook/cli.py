@@ -111,9 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable[..., None], *paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(
-            name, help=command.__doc__, description=command.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
-        )
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for path in paths:
             sub.add_argument(path, required=True, help=_PATH_HELP[path])
@@ -137,5 +135,6 @@ def _parser() -> argparse.ArgumentParser:
     summaries = {name: inspect.getdoc(function).splitlines()[0] for name, function in catalog.queries().items()}
     query.add_argument("name", choices=summaries, metavar="name", help="one of the queries below")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name}: {summary}" for name, summary in summaries.items())
     return parser

@@ -48,7 +48,11 @@ def flag_readings(records: DataFrame) -> DataFrame:
     )
     flag, column_type = F.col("flag_text"), csv_text.narrowest_type(F.col("fit"))
     return with_group_totals(spellings, ["path"], fit=(F.bit_and, csv_text.fitting_types(flag))).select(
-        "path", flag, column_type.alias("column_type"), present_as_text(flag, column_type).alias("is_present"), "records"
+        "path",
+        flag,
+        column_type.alias("column_type"),
+        present_as_text(flag, column_type).alias("is_present"),
+        "records",
     )
 
 

@@ -66,7 +66,8 @@ CHECK_NON_EMPTY = f"""
 
 CHECK_REQUIRED_COLUMNS = f"""
 WITH {ENTITIES}, {RECORDS}
-SELECT path, entity, missing_column, list_contains([lower(trim(name, ' ')) FOR name IN header], missing_column) AS misspelled
+SELECT path, entity, missing_column,
+       list_contains([lower(trim(name, ' ')) FOR name IN header], missing_column) AS misspelled
 FROM (SELECT *, unnest(required) AS missing_column FROM headers) WHERE NOT list_contains(header, missing_column)
 """
 
@@ -79,7 +80,8 @@ FROM faults JOIN headers USING (path) WHERE null_key GROUP BY path, entity
 CSV_QUARANTINE = f"""
 WITH {ENTITIES}, {RECORDS}
 SELECT path, record_no, entity,
-       CASE WHEN malformed THEN 'malformed' WHEN null_key THEN 'null_key' WHEN bad_period THEN 'bad_period' END AS reason,
+       CASE WHEN malformed THEN 'malformed' WHEN null_key THEN 'null_key'
+            WHEN bad_period THEN 'bad_period' END AS reason,
        record_text
 FROM records LEFT JOIN faults USING (path, record_no) WHERE reason IS NOT NULL
 """

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.layers import distinct_mark_counts
+from rollbook.operators.enrollments import distinct_mark_counts, with_enrollments
+from rollbook.operators.frames import filled
 from rollbook.operators.linear import conjugate_gradients
 from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sources.scratch import materialize_measured
@@ -20,9 +21,8 @@ from rollbook.sources.tables import read_tables
 
 def student_course_rates(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The share of present marks of each student in each course, over all periods."""
-    listed = enrollments.distinct().select("enrollment_id", "student_id", "course_id").dropna()
     return (
-        listed.join(distinct_mark_counts(attendance), "enrollment_id")
+        with_enrollments(distinct_mark_counts(attendance), filled(enrollments, "student_id", "course_id"))
         .groupBy("student_id", "course_id")
         .agg((F.sum("present_marks") / F.sum("marks")).alias("rate"))
     )
@@ -46,7 +46,9 @@ def adjusted_rates(rates: DataFrame, penalty: float = 2.0, tolerance: float = 1e
         return courses.join(lost, "course_id").withColumn("product", product).drop("lost")
 
     deviation = F.col("rate") - overall["mean"]
-    habits = rates.groupBy("student_id").agg(shrunken(F.sum(deviation)).alias("habit"), shrunken(F.lit(1)).alias("pull"))
+    habits = rates.groupBy("student_id").agg(
+        shrunken(F.sum(deviation)).alias("habit"), shrunken(F.lit(1)).alias("pull")
+    )
     system = (
         salted_join(rates, habits, ["student_id"], hot_students)
         .groupBy("course_id")

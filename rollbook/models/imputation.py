@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from rollbook.entities import PERIOD_COLUMNS
 from rollbook.models.logistic import fit_probability, log_odds
-from rollbook.operators.skew import HotKeys, salted_join
+from rollbook.operators.skew import HotKeys, per_key, salted_join
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_tables
 
 # The presence rate assumed of an enrollment without known flags. The fitted intercept corrects it.
 _PRIOR_RATE = 0.8
 _MIDDLE_WEEK = 7
-_FEATURES = ("season", "all_weeks", "near_weeks", "next_weeks")
+_FEATURES = ("season", "all_weeks", "near_weeks", "adjacent_weeks")
 
 
 def presence_chances(attendance: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def presence_chances(attendance: DataFrame) -> DataFrame:
     The model learns to predict each known week of an enrollment from its other weeks, the nearer ones
     separately, which is exactly what it can see of a blank week.
     """
-    # A struct as the key lets marks with a null enrollment, semester or week find their row too.
-    slot = F.struct("enrollment_id", *PERIOD_COLUMNS).alias("slot")
+    # One text as the key lets marks with a null enrollment, semester or week find their row too.
+    slot = F.to_json(F.struct("enrollment_id", *PERIOD_COLUMNS)).alias("slot")
     weeks = materialize(_weeks_with_context(attendance))
     chance = fit_probability(weeks.where(F.col("share").isNotNull()), _FEATURES, F.col("share"))
     chances = weeks.where("has_blanks").select(slot, chance.alias("presence_chance"))
@@ -32,11 +32,9 @@ def presence_chances(attendance: DataFrame) -> DataFrame:
         attendance.groupBy("attendance_id")
         .agg(F.count("is_present").alias("known"), F.max(F.when(F.col("is_present").isNull(), slot)).alias("slot"))
         .where(F.col("known") == 0)
-        .select("attendance_id", "slot", F.xxhash64("slot").alias("slot_hash"))
     )
-    chances = chances.withColumn("slot_hash", F.xxhash64("slot"))
-    joined = salted_join(blanks, chances, ["slot_hash", "slot"], HotKeys.find(blanks, "slot_hash"))
-    return joined.select("attendance_id", "presence_chance")
+    estimated = salted_join(blanks, chances, ["slot"], HotKeys.find(blanks, "slot"))
+    return estimated.select("attendance_id", "presence_chance")
 
 
 def presence_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +54,17 @@ def _weeks_with_context(attendance: DataFrame) -> DataFrame:
         others = F.count(share).over(around) - share.isNotNull().cast("int")
         return log_odds(F.sum(share).over(around) - F.zeroifnull(share), others, _PRIOR_RATE, 3)
 
-    return (
-        attendance.groupBy("enrollment_id", *PERIOD_COLUMNS)
-        .agg(
+    def weekly(marks: DataFrame) -> DataFrame:
+        return marks.groupBy("enrollment_id", *PERIOD_COLUMNS).agg(
             F.avg((F.col("is_present") != 0).cast("int")).alias("share"),
             F.bool_or(F.col("is_present").isNull()).alias("has_blanks"),
         )
-        .withColumns(
-            {
-                "season": (F.col("week_id").cast("double") - _MIDDLE_WEEK) / 4,
-                "all_weeks": presence_around(Window.unboundedPreceding, Window.unboundedFollowing),
-                "near_weeks": presence_around(-3, 3),
-                "next_weeks": presence_around(-1, 1),
-            }
-        )
+
+    return per_key(attendance, "enrollment_id", weekly).withColumns(
+        {
+            "season": (F.col("week_id").cast("double") - _MIDDLE_WEEK) / 4,
+            "all_weeks": presence_around(Window.unboundedPreceding, Window.unboundedFollowing),
+            "near_weeks": presence_around(-3, 3),
+            "adjacent_weeks": presence_around(-1, 1),
+        }
     )

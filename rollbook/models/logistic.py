@@ -28,7 +28,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Colum
     The examples are summed into the cells of a fixed grid, so the optimizer's passes run over weighted
     cells, whose number does not grow with the data. A null feature counts as 0.
     """
-    values = [F.least(F.greatest(F.zeroifnull(name), F.lit(-_FEATURE_LIMIT)), F.lit(_FEATURE_LIMIT)) for name in features]
+    limit = F.lit(_FEATURE_LIMIT)
+    values = [F.least(F.greatest(F.zeroifnull(name), -limit), limit) for name in features]
     snapped = [(F.rint(value / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name, value in zip(features, values)]
     # One undecided example keeps the fit defined where there are no examples, or only of one outcome.
     undecided = examples.sparkSession.range(1, numPartitions=1).select(*(F.lit(0.0) for _ in features), F.lit(0.5))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import TEACHING_WEEKS, has_week, in_teaching_weeks, present, week_bit
+from rollbook.operators.frames import filled
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def pattern_clusters(attendance: DataFrame, clusters: int = 4) -> DataFrame:
     there are. K-means runs on those, weighted by their frequency, and their labels are safe to broadcast.
     """
     terms = materialize(
-        attendance.dropna(subset=_TERM)
+        filled(attendance, *_TERM)
         .where(in_teaching_weeks())
         .groupBy(*_TERM)
         .agg(

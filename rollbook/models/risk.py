@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.entities import PERIOD_COLUMNS
 from rollbook.functions.marks import present
 from rollbook.models.logistic import fit_probability, log_odds
-from rollbook.operators.skew import HotKeys, salted_join
-from rollbook.sources.scratch import materialize_measured
+from rollbook.operators.frames import filled
+from rollbook.operators.skew import HotKeys, per_key, salted_join
+from rollbook.sources.scratch import materialize, materialize_measured
 from rollbook.sources.tables import read_tables
 
 # The absence rate assumed of someone without a history. The fitted intercept corrects it.
@@ -24,14 +25,7 @@ def absence_risks(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     enrollment, its student and its course in strictly earlier weeks, so no week informs its own risk.
     """
     cases, found = materialize_measured(_cases(attendance, enrollments), last_semester=F.max("semester_id"))
-    students = _history(cases, "student_id", prior_trials=8).toDF(
-        "student_id", *PERIOD_COLUMNS, "student_history", "student_recent"
-    )
-    courses = _history(cases, "course_id", prior_trials=40).drop("recent").withColumnRenamed("history", "course_history")
-    hot_students, hot_courses = HotKeys.find(cases, "student_id"), HotKeys.find(cases, "course_id")
-    examples = salted_join(cases, students, ["student_id", *PERIOD_COLUMNS], hot_students, "left")
-    examples = salted_join(examples, courses, ["course_id", *PERIOD_COLUMNS], hot_courses, "left")
-
+    examples = _with_history(_with_history(cases, cases, "student", prior_trials=8), cases, "course", prior_trials=40)
     is_past = F.col("semester_id") < F.lit(found["last_semester"])
     risk = fit_probability(examples.where(is_past), _FEATURES, F.col("was_absent"))
     return examples.where(~is_past).select("enrollment_id", *PERIOD_COLUMNS, "was_absent", risk.alias("risk"))
@@ -52,10 +46,11 @@ def _cases(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
         earlier = in_time.rowsBetween(start, -1)
         return log_odds(F.count_if("was_absent").over(earlier), F.count("*").over(earlier), _PRIOR_RATE, prior_trials)
 
+    def weekly(marks: DataFrame) -> DataFrame:
+        return marks.groupBy("enrollment_id", *PERIOD_COLUMNS).agg((~F.bool_or(present())).alias("was_absent"))
+
     return (
-        attendance.dropna(subset=["enrollment_id", *PERIOD_COLUMNS])
-        .groupBy("enrollment_id", *PERIOD_COLUMNS)
-        .agg((~F.bool_or(present())).alias("was_absent"))
+        per_key(filled(attendance, "enrollment_id", *PERIOD_COLUMNS), "enrollment_id", weekly)
         .join(owners, "enrollment_id", "left")
         .withColumns(
             {
@@ -68,17 +63,22 @@ def _cases(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     )
 
 
-def _history(cases: DataFrame, key: str, prior_trials: float) -> DataFrame:
-    """Per key and week, the log odds of absence in all its earlier weeks and in the last of them.
+def _with_history(examples: DataFrame, cases: DataFrame, owner: str, prior_trials: float) -> DataFrame:
+    """Add the log odds of absence of each example's student or course, in all earlier weeks and in the last.
 
     The window runs over weekly totals, so even the largest course brings it one row per week.
     """
-    weekly = cases.groupBy(key, *PERIOD_COLUMNS).agg(F.count_if("was_absent").alias("absent"), F.count("*").alias("cases"))
+    key = f"{owner}_id"
 
     def absences_since(start: int) -> Column:
         earlier = Window.partitionBy(key).orderBy(*PERIOD_COLUMNS).rowsBetween(start, -1)
         return log_odds(F.sum("absent").over(earlier), F.sum("cases").over(earlier), _PRIOR_RATE, prior_trials)
 
-    return weekly.select(
-        key, *PERIOD_COLUMNS, absences_since(Window.unboundedPreceding).alias("history"), absences_since(-1).alias("recent")
+    features = {f"{owner}_history": absences_since(Window.unboundedPreceding), f"{owner}_recent": absences_since(-1)}
+    history = materialize(
+        cases.groupBy(key, *PERIOD_COLUMNS)
+        .agg(F.count_if("was_absent").alias("absent"), F.count("*").alias("cases"))
+        .withColumns(features)
+        .drop("absent", "cases")
     )
+    return salted_join(examples, history, [key, *PERIOD_COLUMNS], HotKeys.find(cases, key), "left")

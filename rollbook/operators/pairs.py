@@ -18,7 +18,8 @@ def tiles(rows: DataFrame, group: str, member: str, tile_size: int = TILE_SIZE)
     """Pack distinct rows into ``group``, ``tile`` and about ``tile_size`` sorted ``members``."""
     large = rows.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where(F.col("tiles") > 1)
     tile = F.pmod(F.xxhash64(member), F.coalesce("tiles", F.lit(1))).alias("tile")
-    return rows.join(large, group, "left").groupBy(group, tile).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    members = F.sort_array(F.collect_list(member)).alias("members")
+    return rows.join(large, group, "left").groupBy(group, tile).agg(members)
 
 
 def expand(tile_pairs: DataFrame) -> DataFrame:

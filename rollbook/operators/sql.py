@@ -81,7 +81,10 @@ split AS (
                 FOR f IN regexp_extract_all(record_text || ',', '{_FIELD}', 1)] END AS fields
     FROM drop_records WHERE record_text <> '' AND entity <> ''
 ),
-headers AS (SELECT path, entity, required, coalesce(fields, []) AS header FROM split JOIN entities USING (entity) WHERE is_header),
+headers AS (
+    SELECT path, entity, required, coalesce(fields, []) AS header
+    FROM split JOIN entities USING (entity) WHERE is_header
+),
 records AS (
     SELECT path, entity, record_no, record_text, required, header,
            fields IS NULL OR len(fields) > len(header) AS malformed,

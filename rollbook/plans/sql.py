@@ -188,7 +188,8 @@ WITH calendar AS (
     FROM (SELECT DISTINCT snapshot_at FROM enrollment_snapshots)
 ),
 seen AS (
-    SELECT *, snapshot_no - row_number() OVER (PARTITION BY enrollment_id, student_id, course_id ORDER BY snapshot_no) AS run
+    SELECT *, snapshot_no - row_number()
+                  OVER (PARTITION BY enrollment_id, student_id, course_id ORDER BY snapshot_no) AS run
     FROM (SELECT DISTINCT * FROM enrollment_snapshots) JOIN calendar USING (snapshot_at)
 ),
 runs AS (

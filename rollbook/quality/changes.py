@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rollbook.entities import PERIOD_COLUMNS
 from rollbook.functions.marks import period, present
 from rollbook.functions.text import quoted
-from rollbook.operators.layers import for_each_entity, stack, union_all
+from rollbook.operators.frames import stack, union_all
+from rollbook.operators.layers import for_each_entity
 from rollbook.operators.skew import per_key
 from rollbook.sources.tables import read_batch, read_tables
 

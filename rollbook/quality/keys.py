@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.entities import ATTENDANCE, COURSES, ENROLLMENTS, STUDENTS
 from rollbook.functions.text import folded_id, quoted
-from rollbook.operators.layers import for_each_entity, stack
+from rollbook.operators.frames import stack
+from rollbook.operators.layers import for_each_entity
 from rollbook.operators.skew import per_key
 from rollbook.sources.tables import read_batch
 

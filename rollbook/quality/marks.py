@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.entities import PERIOD_COLUMNS, REPORT_KEYS
 from rollbook.functions.marks import present
+from rollbook.operators.enrollments import with_enrollments
+from rollbook.operators.frames import filled
 from rollbook.operators.report import mark_tallies, sum_tallies, weekly_counts
 from rollbook.operators.skew import HotKeys, per_key, salted_join
 from rollbook.sources.scratch import materialize
@@ -86,7 +88,7 @@ def repeated_weeks(attendance: DataFrame) -> DataFrame:
         )
 
     return (
-        per_key(attendance.dropna(subset=_ENROLLMENT_WEEK), "enrollment_id", count_marks)
+        per_key(filled(attendance, *_ENROLLMENT_WEEK), "enrollment_id", count_marks)
         .where(F.col("marks") > 1)
         .withColumn("contradictory", F.col("absent_marks").between(1, F.col("marks") - 1))
     )
@@ -103,9 +105,9 @@ def unmarked_members(attendance: DataFrame, enrollments: DataFrame) -> DataFrame
     A class is a course in a semester; its members are the enrollments with any mark in it. A member
     and a class are one row each, holding a semester's few weeks, so a large class is never gathered.
     """
-    weeks = attendance.dropna(subset=_ENROLLMENT_WEEK).groupBy("enrollment_id", "semester_id")
-    listed = enrollments.select("enrollment_id", "course_id").dropna().distinct()
-    members = materialize(weeks.agg(F.collect_set("week_id").alias("weeks")).join(listed, "enrollment_id"))
+    terms = filled(attendance, *_ENROLLMENT_WEEK).groupBy("enrollment_id", "semester_id")
+    listed = filled(enrollments.select("enrollment_id", "course_id"))
+    members = materialize(with_enrollments(terms.agg(F.collect_set("week_id").alias("weeks")), listed))
     classes = (
         members.select(*_CLASS, F.posexplode("weeks").alias("index", "week_id"))
         .groupBy(*_CLASS, "week_id")

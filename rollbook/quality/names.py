@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import normalized_name
 from rollbook.operators import pairs
 from rollbook.operators.components import connected_components
+from rollbook.operators.frames import filled
 from rollbook.operators.similarity import one_edit_apart
 from rollbook.operators.skew import HotKeys, salted_join, with_group_totals
 from rollbook.sources.scratch import materialize
@@ -16,7 +17,7 @@ from rollbook.sources.tables import read_table
 
 def name_variants(courses: DataFrame) -> DataFrame:
     """The normalized names that several course ids share or that are spelled in several ways."""
-    named = courses.select("course_id", "course_name").dropna().distinct()
+    named = filled(courses.select("course_id", "course_name")).distinct()
     named = named.withColumn("normalized_name", normalized_name(F.col("course_name")))
     ids = named.groupBy("normalized_name").agg(F.count_distinct("course_id").alias("course_ids"))
     most_used = F.min(F.struct(-F.col("count"), "course_name"))["course_name"]
@@ -44,7 +45,8 @@ def matching_students(students: DataFrame, tile_size: int = pairs.TILE_SIZE) ->
     holders = materialize(pairs.tiles(named, "name", "student_id", tile_size))
     side_a, side_b = (holders.toDF(f"name_{side}", f"tile_{side}", f"members_{side}") for side in "ab")
     equal = side_a.join(side_b, (F.col("name_a") == F.col("name_b")) & (F.col("tile_a") <= F.col("tile_b")))
-    close = one_edit_apart(holders.select("name")).toDF("name_a", "name_b").join(side_a, "name_a").join(side_b, "name_b")
+    close_names = one_edit_apart(holders.select("name")).toDF("name_a", "name_b")
+    close = close_names.join(side_a, "name_a").join(side_b, "name_b")
 
     def tile_pairs(matched: DataFrame, distance: int, same_tile: Column) -> DataFrame:
         return matched.select("members_a", "members_b", same_tile.alias("same_tile"), F.lit(distance).alias("distance"))

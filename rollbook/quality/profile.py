@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from rollbook.functions.text import quoted
-from rollbook.operators.layers import stack
+from rollbook.operators.frames import stack
 from rollbook.sources.tables import read_batch
 
 

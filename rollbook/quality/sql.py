@@ -5,10 +5,10 @@ from rollbook.operators.sql import WEEKLY
 
 
 def _conflicts(entity: Entity) -> str:
-    differing = ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in sorted(entity.columns))
+    differing = [f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in sorted(entity.columns)]
     return f"""
 SELECT '{entity.name}' AS entity, {entity.key} AS key_value, count(*) AS raw_rows, count(DISTINCT t) AS versions,
-       concat_ws(',', {differing}) AS differing_columns
+       concat_ws(',', {", ".join(differing)}) AS differing_columns
 FROM {entity.name} t GROUP BY {entity.key} HAVING count(*) > 1
 """
 
@@ -84,7 +84,8 @@ GROUP BY enrollment_id, semester_id, week_id HAVING marks > 1
 
 MISSING_MARKS = """
 WITH marks AS (
-    SELECT DISTINCT course_id, semester_id, week_id, enrollment_id FROM attendance JOIN enrollments USING (enrollment_id)
+    SELECT DISTINCT course_id, semester_id, week_id, enrollment_id
+    FROM attendance JOIN enrollments USING (enrollment_id)
     WHERE course_id IS NOT NULL AND semester_id IS NOT NULL AND week_id IS NOT NULL
 ),
 members AS (

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.entities import ATTENDANCE
 from rollbook.sinks.warehouse import Warehouse
-from rollbook.streaming.runner import append_to, for_each_batch, merge_batch
+from rollbook.sources.storage import Storage
+from rollbook.streaming.runner import append_to, checkpoint_folder, combine_copies, for_each_batch, merge_batch
 
 ENROLLMENT_SCHEMA = "enrollment_id string, student_id string, course_id string"
 SNAPSHOT_SCHEMA = f"{ENROLLMENT_SCHEMA}, snapshot_at timestamp"
@@ -19,16 +23,29 @@ MATCHED_MARKS = "matched_marks"
 LATEST_ENROLLMENTS = "latest_enrollments"
 
 
-def match_marks(
-    marks: DataFrame, enrollments: DataFrame, warehouse: Warehouse, interval: str | None = None, lanes: int = 8
-) -> StreamingQuery:
-    """Append each distinct mark with each distinct row of its enrollment to `MATCHED_MARKS`, whichever came first.
+@dataclass(frozen=True)
+class Lanes:
+    """Over how many state keys an enrollment's marks are spread; its own rows are kept under each of them.
 
-    A stream cannot know its hot enrollments in advance, so the marks of each are spread over ``lanes`` state
-    keys and its rows are kept in all of them. ``lanes`` must stay the same for the life of the checkpoint.
+    A stream cannot see a hot enrollment coming, so all get a few lanes. Those ``known`` to be hot get more.
     """
-    spread = marks.distinct().withColumn("lane", F.pmod(F.hash(*ATTENDANCE.columns), F.lit(lanes)))
-    copied = enrollments.distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+
+    default: int = 4
+    known: Mapping[str, int] = field(default_factory=dict)
+
+    def count(self) -> Column:
+        known = F.create_map(*(F.lit(item) for entry in self.known.items() for item in entry)).cast("map<string,int>")
+        return F.coalesce(F.try_element_at(known, "enrollment_id"), F.lit(self.default))
+
+
+def match_marks(
+    marks: DataFrame, enrollments: DataFrame, warehouse: Warehouse, interval: str | None = None, lanes: Lanes = Lanes()
+) -> StreamingQuery:
+    """Append each distinct mark with each distinct row of its enrollment to `MATCHED_MARKS`, whichever came first."""
+    _insist_on_same_lanes(warehouse, lanes)
+    lane_count = lanes.count()
+    spread = combine_copies(marks).distinct().withColumn("lane", F.pmod(F.hash(*ATTENDANCE.columns), lane_count))
+    copied = combine_copies(enrollments).distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
     matches = spread.join(copied, ["enrollment_id", "lane"]).select(*ATTENDANCE.columns, "student_id", "course_id")
     return append_to(matches, warehouse, MATCHED_MARKS, interval)
 
@@ -53,3 +70,14 @@ def current_enrollments(warehouse: Warehouse) -> DataFrame:
     """
     rows = warehouse.keyed(LATEST_ENROLLMENTS, ["enrollment_id"]).read()
     return rows.withColumn("is_active", F.col("last_seen_at") == rows.agg(F.max("last_seen_at")).scalar())
+
+
+def _insist_on_same_lanes(warehouse: Warehouse, lanes: Lanes) -> None:
+    """With other lanes, new marks would silently miss the enrollments that are already in the state."""
+    storage, folder = Storage(warehouse.spark, warehouse.root), checkpoint_folder(warehouse, f"{MATCHED_MARKS}_lanes")
+    layout = hashlib.sha256(repr((lanes.default, sorted(lanes.known.items()))).encode()).hexdigest()
+    earlier = storage.names_in(folder)
+    if not earlier:
+        storage.create_marker(f"{folder}/{layout}")
+    elif earlier != [layout]:
+        raise ValueError("the lanes must stay as they were when the stream first started")

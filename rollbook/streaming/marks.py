@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.entities import ATTENDANCE, REPORT_KEYS
 from rollbook.functions.marks import attendance_pct, present
+from rollbook.operators.frames import filled
 from rollbook.operators.layers import ods_attendance
 from rollbook.operators.report import course_counts, mark_tallies, sum_tallies
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
-from rollbook.streaming.runner import append_to, for_each_batch, merge_batch
+from rollbook.streaming.runner import append_to, combine_copies, for_each_batch, merge_batch
 
 MARK_SCHEMA = "attendance_id string, enrollment_id string, semester_id bigint, week_id bigint, is_present bigint"
 
@@ -24,7 +25,7 @@ _TERM = ["enrollment_id", "semester_id"]
 
 def feed_ods(marks: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each distinct mark to `LIVE_ODS` once, however much later a copy of it arrives."""
-    return append_to(ods_attendance(marks).select(*ATTENDANCE.columns), warehouse, LIVE_ODS, interval)
+    return append_to(ods_attendance(combine_copies(marks)).select(*ATTENDANCE.columns), warehouse, LIVE_ODS, interval)
 
 
 def live_report(warehouse: Warehouse) -> KeyedTable:
@@ -50,7 +51,7 @@ def maintain_report(
             counts = counts.join(stored, list(REPORT_KEYS), "left").select(*REPORT_KEYS, *totals)
         merge_batch(table, counts.select("*", attendance_pct()), batch_id)
 
-    return for_each_batch(ods_attendance(marks), add_marks, warehouse, LIVE_REPORT, interval)
+    return for_each_batch(ods_attendance(combine_copies(marks)), add_marks, warehouse, LIVE_REPORT, interval)
 
 
 def absence_alerts(warehouse: Warehouse) -> KeyedTable:
@@ -69,7 +70,7 @@ def maintain_alerts(
     last_present = F.col("last_present_week")
     since_then = F.filter("absent_weeks", lambda week: last_present.isNull() | (week > last_present))
     updates = (
-        marks.dropna(subset=[*_TERM, "week_id"])
+        filled(marks, *_TERM, "week_id")
         .groupBy(*_TERM)
         .agg(
             F.max(F.when(present(), F.col("week_id"))).alias("last_present_week"),

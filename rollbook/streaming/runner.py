@@ -7,8 +7,9 @@ all the input that is there and then ends, which suits a scheduler.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -33,11 +34,29 @@ def read_feed(spark: SparkSession, folder: str, schema: str, batch_bytes: int =
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(folder)
 
 
+def combine_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows that one task reads together, ahead of a stream's `distinct`.
+
+    On a stream, `distinct` has no map-side step, so a flood of copies of one row would all go to one task.
+    """
+
+    # A nested function travels to the executors by value, so they need not have this package installed.
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
+def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_checkpoints/{name}"
+
+
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint. State settings that the session has made are kept."""
     spark = warehouse.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").trigger(**trigger)
+    writer = writer.option("checkpointLocation", checkpoint_folder(warehouse, name)).trigger(**trigger)
     with settings_applied(spark, {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}):
         return writer.start()
 

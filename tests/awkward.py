@@ -35,7 +35,7 @@ VARIANT_FILES = [
     ("attendance", [_MARKS, "a1,e1,1,1,0", "a2,e1,1,1,-9223372036854775808"]),
     ("attendance", [_MARKS, "a1,e1,1,1,0", "a2,e1,1,1, 1", "a3,e1,1,1,1e3", "a4,e1,1,1,.5", "a5,e1,1,1,١"]),
     ("attendance", [_MARKS, "a1,e1", "a2,e1,,,"]),
-    ("attendance", [_MARKS + ",note", "a1,e1,1,1,1,x", "a1,e1,1,1,1,y", "a1,e1,1,1,1", "a1,e1,1,1,1,NA", "a2,e1,1,1,0"]),
+    ("attendance", [_MARKS + ",note", "a,e1,1,1,1,x", "a,e1,1,1,1,y", "a,e1,1,1,1", "a,e1,1,1,1,NA", "b,e1,1,1,0"]),
     ("attendance", [_MARKS + ",week_id,", "a1,e1,1,1,1,W9,true", "a1,e1,1,1,1,W9,True", "a2,e1,1,1,0,W9"]),
     ("attendance", [_MARKS, "a1,e1,W4,1,1", "a2,e1,1,1.,1", 'a3,e1,"1\n",1,1']),
     ("attendance", [_MARKS, ",e1,W4,1,1"]),
@@ -65,7 +65,10 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     current, other = _batch(rng), _batch(rng)
     prior = {f"prior_{name}": rows[len(rows) // 4 :] + other[name][: len(rows) // 4] for name, rows in current.items()}
     snapshots = [
-        (*row, START + timedelta(days=day)) for day in (9, 0, 4, 2, 7) for row in current["enrollments"] if rng.random() < 0.6
+        (*row, START + timedelta(days=day))
+        for day in (9, 0, 4, 2, 7)
+        for row in current["enrollments"]
+        if rng.random() < 0.6
     ]
     return {**current, **prior, "enrollment_snapshots": snapshots, **_drop_folders(rng)}
 

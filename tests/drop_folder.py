@@ -38,5 +38,6 @@ class DropFolder:
         return paths
 
     def exported(self) -> list[list[str]]:
-        """The data lines of every export, oldest first."""
-        return [path.read_text().splitlines()[1:] for path in sorted(Path(self.exports).glob("*.csv"))]
+        """The data lines of every export, oldest first, whether it is one file or a folder of parts."""
+        exports = [sorted(path.glob("*.csv")) or [path] for path in sorted(Path(self.exports).glob("report_*"))]
+        return [[line for part in parts for line in part.read_text().splitlines()[1:]] for parts in exports]

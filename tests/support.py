@@ -70,7 +70,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Percentages must be exact, other doubles nearly so."""
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types), actual.schema
     inexact = [f.name for f in actual.schema if pa.types.is_floating(f.type) and f.name != "attendance_pct"]
     got, wanted = bag(actual.drop_columns(inexact)), bag(expected.drop_columns(inexact))
     differences = {"unexpected": list(got - wanted)[:5], "missing": list(wanted - got)[:5]}

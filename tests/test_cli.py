@@ -18,7 +18,7 @@ def test_load_reports_its_outcome(tmp_path, capsys):
     assert main(command) == REJECTED
     site.deliver(**BATCH)
     assert [main(command), main(command)] == [0, 0]
-    assert capsys.readouterr().out.split() == [f"{site.exports}/report_weekly_attendance_20300102_030405.csv", "skipped"]
+    assert capsys.readouterr().out == f"{site.exports}/report_weekly_attendance_20300102_030405.csv\nskipped\n"
 
 
 def test_backfill_exports_the_report_of_every_batch(tmp_path):

@@ -38,7 +38,8 @@ def test_quantiles_are_within_their_rank_error(spark, folder):
 
 def test_attendee_estimates_are_close(spark, folder):
     sql = f"""SELECT course_id, semester, count(DISTINCT student_id) AS students
-              FROM (SELECT *, coalesce(semester_id, 0) AS semester FROM attendance) JOIN enrollments USING (enrollment_id)
+              FROM (SELECT *, coalesce(semester_id, 0) AS semester FROM attendance)
+              JOIN enrollments USING (enrollment_id)
               WHERE {PRESENT} AND course_id IS NOT NULL GROUP BY CUBE (course_id, semester) HAVING students > 0"""
     exact = {row[:2]: row[2] for row in rows_of(run_sql(sql, folder))}
     estimates = {row[:2]: row[2] for row in rows_of(approx_distinct_attendees(spark, folder))}
@@ -115,7 +116,8 @@ def test_risk_is_defined_without_absences_to_learn_from(table, earlier):
 
 
 def test_every_blank_flag_gets_a_chance(spark, folder):
-    sql = """SELECT attendance_id, (SELECT bool_or(is_present <> 0) FROM attendance WHERE attendance_id = p.attendance_id)
+    sql = """SELECT attendance_id,
+             (SELECT bool_or(is_present <> 0) FROM attendance WHERE attendance_id = p.attendance_id)
              AS later_present FROM prior_attendance p GROUP BY attendance_id HAVING count(is_present) = 0"""
     result = presence_imputation(spark, folder)
     assert_same_rows(result.drop("presence_chance"), run_sql(sql, folder))
@@ -145,5 +147,5 @@ def test_clusters_are_tight_and_equal_patterns_share_one(spark, folder):
 
 
 def test_fewer_patterns_than_clusters(table):
-    marks = table("attendance", [("a", "keen", 1, 1, 1), ("b", "keen too", 1, 5, None), ("c", "gone", 1, 1, 0)])
-    assert sorted(rows_of(pattern_clusters(marks))) == [("gone", 1, 0.0, 2), ("keen", 1, 1.0, 1), ("keen too", 1, 1.0, 1)]
+    marks = table("attendance", [("a", "e1", 1, 1, 1), ("b", "e2", 1, 5, None), ("c", "e3", 1, 1, 0)])
+    assert sorted(rows_of(pattern_clusters(marks))) == [("e1", 1, 1.0, 1), ("e2", 1, 1.0, 1), ("e3", 1, 0.0, 2)]

@@ -74,7 +74,7 @@ def test_dirty_batch_gives_the_report_worked_out_by_hand(spark, site):
         "2,1,Botany,100.0\n"
         "2,1,Optics,100.0\n"
     )
-    sizes = [(warehouse.read(entity.raw_table).count(), warehouse.read(entity.ods_table).count()) for entity in ENTITIES]
+    sizes = [(warehouse.read(each.raw_table).count(), warehouse.read(each.ods_table).count()) for each in ENTITIES]
     assert sizes == [(3, 2), (5, 5), (7, 7), (16, 15)]
     assert warehouse.read("ods_attendance").where("week_id IS NULL").count() == 1
     assert recorded(spark, site) == sorted(files)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.streaming import arrivals, enrollments, marks
-from rollbook.streaming.runner import merge_batch, read_feed
+from rollbook.streaming.runner import combine_copies, merge_batch, read_feed
 from rollbook.streaming.trigger import load_on_arrival
 from tests.awkward import START
 from tests.drop_folder import BATCH, RENAMED_BATCH, DropFolder
@@ -95,12 +96,21 @@ def test_alert_is_raised_shortened_and_withdrawn(feeder, warehouse):
 
 
 def test_marks_wait_for_their_enrollment(feeder, warehouse):
-    feed = feeder(enrollments.match_marks, marks.MARK_SCHEMA, enrollments.ENROLLMENT_SCHEMA)
+    schemas = marks.MARK_SCHEMA, enrollments.ENROLLMENT_SCHEMA
+    feed = feeder(partial(enrollments.match_marks, lanes=enrollments.Lanes(known={"e": 9})), *schemas)
     early, late = [(f"a{n}", "e", 1, None, None) for n in range(20)], [("b", "e", 1, 2, 2)]
     feed([*early, ("x", None, 1, 1, 1), ("y", "never", 1, 1, 1)], [("e", None, "c1")])
     feed(early + late, [("e", None, "c1"), ("e", "s", "c2")])
     expected = [mark + version for mark in early + late for version in [(None, "c1"), ("s", "c2")]]
     assert bag(warehouse.read(enrollments.MATCHED_MARKS)) == dict.fromkeys(expected, 1)
+    with pytest.raises(ValueError, match="lanes must stay"):
+        feeder(enrollments.match_marks, *schemas)()
+
+
+def test_flood_of_copies_is_combined_before_the_shuffle(spark):
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("if(id % 1000 = 0, id, NULL) AS key", "'same' AS value")
+    combined = bag(combine_copies(rows))
+    assert set(combined) == set(bag(rows)) and combined.total() < 60
 
 
 def test_older_snapshot_never_replaces_a_newer_row(feeder, warehouse):
@@ -148,8 +158,9 @@ def test_table_that_is_ahead_of_its_checkpoint_is_refused(spark, warehouse):
 def test_watcher_loads_each_batch_once_and_survives_a_bad_one(spark, tmp_path):
     site = DropFolder(tmp_path)
     watcher = load_on_arrival(spark, *site.paths, "100 milliseconds")
+    incomplete, invalid = {"students": BATCH["students"]}, {**BATCH, "courses": "course_id\n"}
     try:
-        for files in ({"students": BATCH["students"]}, {**BATCH, "courses": "course_id\n"}, {"courses": BATCH["courses"]}):
+        for files in (incomplete, invalid, {"courses": BATCH["courses"]}):
             assert site.exported() == []
             site.deliver(**files)
             # The first call may be answered by a look at the folder that began before the delivery.
