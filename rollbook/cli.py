@@ -10,13 +10,13 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import catalog
 from rollbook.operators.validation import InvalidSnapshot
 from rollbook.plans.backfill import run_backfill
 from rollbook.plans.load import MissingSnapshot, import_ledger, run_load
-from rollbook.plans.sites import BulkLoad, read_landing_zone, run_all_sites
+from rollbook.plans.sites import read_landing_zone, run_all_sites
 from rollbook.session import build_session
 from rollbook.sinks.database import Database
 from rollbook.sinks.ledger import Ledger
@@ -69,18 +69,20 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_sites(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the newest batch of every site."""
-    ledger = Ledger(spark, args.ledger)
+    """Load the newest batch of every site; the table site_outcomes says how each load ended."""
+    warehouse, ledger = Warehouse(spark, args.warehouse), Ledger(spark, args.ledger)
     listing, records = read_landing_zone(spark, args.landing_zone, ledger)
-    _summarize(run_all_sites(listing, records, Warehouse(spark, args.warehouse), args.exports, ledger, args.run_time))
+    load = run_all_sites(listing, records, warehouse, args.exports, ledger, args.run_time)
+    _summarize(warehouse.replace("site_outcomes", load.outcomes))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load every batch that any site ever delivered."""
+    """Load every batch that any site ever delivered; the table backfill_outcomes says how each load ended."""
+    warehouse, ledger = Warehouse(spark, args.warehouse), Ledger(spark, args.ledger)
     listing = list_files(spark, args.landing_zone, recursive=True)
     records = materialize(read_records(spark, args.landing_zone))
-    outputs = (Warehouse(spark, args.warehouse), args.exports, Ledger(spark, args.ledger))
-    _summarize(run_backfill(listing, records, *outputs, args.run_time))
+    load = run_backfill(listing, records, warehouse, args.exports, ledger, args.run_time)
+    _summarize(warehouse.replace("backfill_outcomes", load.outcomes))
 
 
 def _import_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,8 +104,8 @@ def _database(args: argparse.Namespace) -> Database | None:
     return Database(args.jdbc_url, properties, args.jdbc_connections) if args.jdbc_url else None
 
 
-def _summarize(load: BulkLoad) -> None:
-    load.outcomes.groupBy("status", "entity").count().orderBy("status", "entity").show(50)
+def _summarize(outcomes: DataFrame) -> None:
+    outcomes.groupBy("status", "entity").count().orderBy("status", "entity").show(50)
 
 
 def _parser() -> argparse.ArgumentParser:

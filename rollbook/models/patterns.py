@@ -33,7 +33,7 @@ def pattern_clusters(attendance: DataFrame, clusters: int = 4) -> DataFrame:
             F.bit_or(F.when(present(), week_bit()).otherwise(0)).alias("present_weeks"),
         )
     )
-    patterns = (
+    patterns = materialize(
         terms.groupBy(*_WEEK_SETS)
         .count()
         .withColumn("mean_presence", F.bit_count("present_weeks") / F.bit_count("marked_weeks"))

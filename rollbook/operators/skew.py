@@ -15,6 +15,8 @@ from rollbook.session import shuffle_partitions
 
 # A key with fewer rows than this cannot hold up a task.
 HOT_ROWS = 20_000
+# A key with more rows than this is too much for a task.
+_ROWS_PER_TASK = 2_000_000
 # Every key beyond this many holds under 0.1% of the rows and is left to Spark's adaptive skew handling.
 _TRACKED_KEYS = 1_000
 # How many of its rows a key of the smallest hot size is expected to show in the estimate.
@@ -36,11 +38,11 @@ class HotKeys:
     rows: Mapping[Hashable, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, frame: DataFrame, column: str, hot_rows: int = HOT_ROWS) -> HotKeys:
-        """Estimate which values have at least ``hot_rows`` rows, in one scan of that column."""
-        fraction = min(1.0, _SIGHTINGS / hot_rows)
+    def find(cls, frame: DataFrame, column: str) -> HotKeys:
+        """Estimate which values have at least `HOT_ROWS` rows, in one scan of that column."""
+        fraction = _SIGHTINGS / HOT_ROWS
         counts = frame.select(column).dropna().sample(fraction, seed=0).groupBy(column).count()
-        hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_TRACKED_KEYS)
+        hottest = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count")).take(_TRACKED_KEYS)
         return cls(column, {value: int(sightings / fraction) for value, sightings in hottest})
 
     def matches(self) -> Column:
@@ -49,8 +51,9 @@ class HotKeys:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that are safe to partition by the column, so partitioned, and the rest as they are."""
-        # A full list may have left hot keys out, and then no row is known to be safe.
-        unsafe = self.matches() if len(self.rows) < _TRACKED_KEYS else F.lit(True)
+        # A list full of huge keys may have left others out, and then no row is known to be safe.
+        overflows = len(self.rows) >= _TRACKED_KEYS and min(self.rows.values()) > _ROWS_PER_TASK
+        unsafe = F.lit(True) if overflows else self.matches()
         return rows.where(~unsafe).repartition(self.column), rows.where(unsafe)
 
 

@@ -10,17 +10,17 @@ from rollbook.operators.report import as_report, weekly_counts
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.sources.scratch import materialize
-from rollbook.sources.tables import read_report_inputs, read_table, read_tables
+from rollbook.sources.tables import read_report_inputs, read_table
 
 # Of several rows with one attendance_id, the greatest by these columns is kept.
 _MARK_PRECEDENCE = ("semester_id", "week_id", "is_present", "enrollment_id")
 
 
-def merge_attendance(table: KeyedTable, snapshot: DataFrame, snapshot_no: int) -> None:
+def merge_attendance(table: KeyedTable, snapshot: DataFrame, batch_no: int) -> None:
     """Merge a full snapshot into a table keyed by ``attendance_id``, writing only the rows that changed.
 
     Ids that the snapshot lacks are marked as deleted and keep their values. Merging a
-    ``snapshot_no`` that the table already has does nothing, so a stopped job can simply be rerun.
+    ``batch_no`` that the table already has does nothing, so a stopped job can simply be rerun.
     """
     mark = F.struct(*_MARK_PRECEDENCE)
     incoming = snapshot.groupBy("attendance_id").agg(F.max(mark).alias("new"))
@@ -34,14 +34,14 @@ def merge_attendance(table: KeyedTable, snapshot: DataFrame, snapshot_no: int) -
         incoming.join(stored, "attendance_id", "full")
         .select("attendance_id", F.coalesce(new, old).alias("mark"), state.alias("merge_state"))
         .where(F.col("merge_state").isNotNull())
-        .select("attendance_id", "mark.*", "merge_state", F.lit(snapshot_no).cast("long").alias("snapshot_no"))
+        .select("attendance_id", "mark.*", "merge_state", F.lit(batch_no).cast("long").alias("batch_no"))
     )
-    table.merge(changes, snapshot_no)
+    table.merge(changes, batch_no)
 
 
 def merged_attendance(table: KeyedTable) -> DataFrame:
     """The stored marks, with what the last merge did to each; a deleted mark stays 'deleted'."""
-    untouched = (F.col("snapshot_no") < table.next_version() - 1) & (F.col("merge_state") != "deleted")
+    untouched = (F.col("batch_no") < table.next_version() - 1) & (F.col("merge_state") != "deleted")
     state = F.when(untouched, "unchanged").otherwise(F.col("merge_state"))
     return table.read().select(*ATTENDANCE.columns, state.alias("merge_state"))
 
@@ -88,19 +88,25 @@ def validity_periods(snapshots: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def attendance_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the prior marks by id, merge the current snapshot into them, and return the stored table."""
+def attendance_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_no: int = 1) -> DataFrame:
+    """Store the prior marks by id, merge the current snapshot into them, and return the stored table.
+
+    ``batch_no`` numbers the current batch; batches that the warehouse already has are not merged again.
+    """
     table = Warehouse(spark, warehouse).keyed("merged_attendance", ["attendance_id"])
-    for snapshot_no, snapshot in enumerate(read_tables(spark, data_dir, "prior_attendance", "attendance")):
-        merge_attendance(table, snapshot, snapshot_no)
+    merge_attendance(table, read_table(spark, data_dir, "prior_attendance"), batch_no - 1)
+    merge_attendance(table, read_table(spark, data_dir, "attendance"), batch_no)
     return merged_attendance(table)
 
 
-def report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the prior batch's report, bring it up to the current batch, and return the figures that changed."""
+def report_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None, batch_no: int = 1) -> DataFrame:
+    """Store the prior batch's report, bring it up to the current batch, and return the figures that changed.
+
+    ``batch_no`` numbers the current batch; batches that the warehouse already has are not applied again.
+    """
     table = Warehouse(spark, warehouse).keyed("refreshed_report", REPORT_KEYS)
-    refresh_report(table, as_report(weekly_counts(*read_report_inputs(spark, data_dir, "prior_"))), 0)
-    return refresh_report(table, as_report(weekly_counts(*read_report_inputs(spark, data_dir))), 1)
+    refresh_report(table, as_report(weekly_counts(*read_report_inputs(spark, data_dir, "prior_"))), batch_no - 1)
+    return refresh_report(table, as_report(weekly_counts(*read_report_inputs(spark, data_dir))), batch_no)
 
 
 def enrollment_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

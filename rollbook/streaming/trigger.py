@@ -35,7 +35,8 @@ def load_on_arrival(
 
     The stream only says when to look. What is loaded is decided by the ledger, so a restart never
     loads a batch twice. An incomplete or invalid batch is logged and the watch goes on; any other
-    error stops it, and its restart tries the load again. Files must appear whole, as by a rename.
+    error stops it, and its restart tries the load again. Files must appear whole, as by a rename,
+    and only a new name counts as an arrival.
     """
 
     def try_load(arrivals: DataFrame, _batch_id: int) -> None:

@@ -79,7 +79,7 @@ def test_rows_of_a_large_group_are_numbered_across_tasks(skewed):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("hot", [["E0", "EG", "C0", "S0", "A1"], [f"E{n}" for n in range(1, 1001)]])
 def test_results_do_not_depend_on_which_keys_count_as_hot(spark, awkward_dir, monkeypatch, hot):
-    monkeypatch.setattr(HotKeys, "find", lambda _, column: HotKeys(column, dict.fromkeys(hot, 500)))
+    monkeypatch.setattr(HotKeys, "find", lambda _, column: HotKeys(column, dict.fromkeys(hot, 10**9)))
     assert_same_rows(grouped_presence(spark, awkward_dir), run_sql(analytics_sql.GROUPED_PRESENCE, awkward_dir))
     assert_same_rows(attendance_facts(spark, awkward_dir), run_sql(analytics_sql.ATTENDANCE_FACTS, awkward_dir))
 

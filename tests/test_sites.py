@@ -9,12 +9,13 @@ import pytest
 
 from rollbook.entities import ENTITY_NAMES, REPORT_TABLE
 from rollbook.plans.backfill import plan_batches
-from rollbook.plans.sites import SITE, read_landing_zone, run_all_sites
+from rollbook.plans.sites import SITE, all_sites_run_status, read_landing_zone, run_all_sites
+from rollbook.plans.sql import ALL_SITES_RUN_STATUS
 from rollbook.sinks.ledger import Ledger
 from rollbook.sinks.warehouse import Warehouse
 from tests.awkward import START
 from tests.drop_folder import BATCH, RENAMED_BATCH, DropFolder
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def test_each_site_is_replaced_or_left_alone_as_a_whole(spark, tmp_path):
@@ -54,6 +55,11 @@ def test_each_site_is_replaced_or_left_alone_as_a_whole(spark, tmp_path):
     assert stored(REPORT_TABLE, "course_name") == [("failing", "Optics"), ("steady", "Botany")]
 
 
+def test_outcomes_are_the_same_with_too_many_paths_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.records._MAX_BROADCAST_PATHS", 1)
+    assert_same_rows(all_sites_run_status(spark, awkward_dir), run_sql(ALL_SITES_RUN_STATUS, awkward_dir))
+
+
 def batches_by_simulation(files: list[tuple], folder: str) -> list[tuple]:
     ledger, batches = set(), []
     mine = [(time, path) for path, time, size in files if size and path.startswith(f"{folder}/")]
