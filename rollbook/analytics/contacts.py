@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.marks import present, week_bit
 from rollbook.operators.enrollments import with_enrollments
 from rollbook.operators.frames import filled, union_all
-from rollbook.operators.skew import HotKeys, salted_join
+from rollbook.operators.skew import HotKeys, repeated_join
 from rollbook.sources.scratch import materialize, materialize_counted
 from rollbook.sources.tables import read_tables
 
@@ -46,23 +46,21 @@ def trace_contacts(attendance: DataFrame, enrollments: DataFrame, index_students
     are never paired. All semesters advance together until none finds anyone new.
     """
     visits = materialize(class_visits(attendance, enrollments))
-    hot_courses, hot_students = HotKeys.find(visits, "course_id"), HotKeys.find(visits, "student_id")
     starts = most_present_students(visits) if index_students is None else index_students.select(*_PERSON)
     frontier, size = materialize_counted(starts.withColumn("index_student_id", F.col("student_id")))
     levels = [frontier]
-    while size:
-        exposed = (
-            salted_join(visits, frontier, _PERSON, hot_students)
-            .groupBy(*_CLASS, "index_student_id")
-            .agg(F.bit_or("weeks").alias("exposed_weeks"))
-        )
-        met = salted_join(visits, exposed, _CLASS, hot_courses).where(
-            F.col("weeks").bitwiseAND(F.col("exposed_weeks")) != 0
-        )
-        # Contact is mutual, so anyone met again is in one of the last two levels.
-        new = met.select(*frontier.columns).distinct().join(union_all(levels[-2:]), _PERSON, "left_anti")
-        frontier, size = materialize_counted(new)
-        levels.append(frontier)
+    with (
+        repeated_join(visits, _PERSON, HotKeys.find(visits, "student_id")) as visits_of_students,
+        repeated_join(visits, _CLASS, HotKeys.find(visits, "course_id")) as visits_to_classes,
+    ):
+        while size:
+            classes = visits_of_students(frontier).groupBy(*_CLASS, "index_student_id")
+            exposed = visits_to_classes(classes.agg(F.bit_or("weeks").alias("exposed_weeks")))
+            met = exposed.where(F.col("weeks").bitwiseAND(F.col("exposed_weeks")) != 0)
+            # Contact is mutual, so anyone met again is in one of the last two levels.
+            new = met.select(*frontier.columns).distinct().join(union_all(levels[-2:]), _PERSON, "left_anti")
+            frontier, size = materialize_counted(new)
+            levels.append(frontier)
     return union_all(level.withColumn("hops", F.lit(hops).cast("long")) for hops, level in enumerate(levels))
 
 

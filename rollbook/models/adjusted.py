@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.enrollments import distinct_mark_counts, with_enrollments
 from rollbook.operators.frames import filled
 from rollbook.operators.linear import conjugate_gradients
-from rollbook.operators.skew import HotKeys, salted_join
+from rollbook.operators.skew import HotKeys, repeated_join, salted_join
 from rollbook.sources.scratch import materialize_measured
 from rollbook.sources.tables import read_tables
 
@@ -32,19 +32,10 @@ def adjusted_rates(rates: DataFrame, penalty: float = 2.0, tolerance: float = 1e
     """Per course: its students, their mean ``rate``, and the overall mean plus the course's own effect."""
     rates, overall = materialize_measured(rates, mean=F.zeroifnull(F.avg("rate")))
     hot_students, hot_courses = HotKeys.find(rates, "student_id"), HotKeys.find(rates, "course_id")
-    taken = rates.select("student_id", "course_id")
 
     def shrunken(total: Column) -> Column:
         return total / (F.count("*") + penalty)
 
-    def multiply(courses: DataFrame) -> DataFrame:
-        offered = salted_join(taken, courses.select("course_id", "vector"), ["course_id"], hot_courses)
-        absorbed = offered.groupBy("student_id").agg(shrunken(F.sum("vector")).alias("absorbed"))
-        returned = salted_join(taken, absorbed, ["student_id"], hot_students)
-        lost = returned.groupBy("course_id").agg(F.sum("absorbed").alias("lost"))
-        product = (F.col("student_count") + penalty) * F.col("vector") - F.col("lost")
-        return courses.join(lost, "course_id").withColumn("product", product).drop("lost")
-
     deviation = F.col("rate") - overall["mean"]
     habits = rates.groupBy("student_id").agg(
         shrunken(F.sum(deviation)).alias("habit"), shrunken(F.lit(1)).alias("pull")
@@ -59,7 +50,21 @@ def adjusted_rates(rates: DataFrame, penalty: float = 2.0, tolerance: float = 1e
             (F.sum(1 - F.col("pull")) + penalty).alias("diagonal"),
         )
     )
-    return conjugate_gradients(system, multiply, tolerance).select(
+    taken = rates.select("student_id", "course_id")
+    with (
+        repeated_join(taken, ["course_id"], hot_courses) as to_students,
+        repeated_join(taken, ["student_id"], hot_students) as to_courses,
+    ):
+
+        def multiply(courses: DataFrame) -> DataFrame:
+            offered = to_students(courses.select("course_id", "vector"))
+            absorbed = offered.groupBy("student_id").agg(shrunken(F.sum("vector")).alias("absorbed"))
+            lost = to_courses(absorbed).groupBy("course_id").agg(F.sum("absorbed").alias("lost"))
+            product = (F.col("student_count") + penalty) * F.col("vector") - F.col("lost")
+            return courses.join(lost, "course_id").withColumn("product", product).drop("lost")
+
+        solved = conjugate_gradients(system, multiply, tolerance)
+    return solved.select(
         "course_id", "student_count", "mean_rate", (F.col("solution") + overall["mean"]).alias("adjusted_rate")
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.entities import ENROLLMENTS
+from rollbook.operators.frames import filled
 from rollbook.operators.layers import ods_attendance
 from rollbook.operators.skew import HotKeys, per_key, salted_join
 
@@ -16,12 +18,14 @@ def distinct_mark_counts(attendance: DataFrame, *by: Column) -> DataFrame:
         groups = ods_attendance(raw).groupBy("enrollment_id", *by)
         return groups.agg(F.count("*").alias("marks"), F.count_if("is_present").alias("present_marks"))
 
-    return per_key(attendance.where(F.col("enrollment_id").isNotNull()), "enrollment_id", count)
+    return per_key(filled(attendance, "enrollment_id"), "enrollment_id", count)
 
 
 def with_enrollments(summaries: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Join a few summary rows per enrollment id to each distinct row that ``enrollments`` has for it.
 
     The summaries cannot be skewed, but one id, such as a guest card's, may be listed for very many students.
+    Extra columns tell rows apart but are left out of the result, where their names could clash.
     """
-    return salted_join(enrollments.distinct(), summaries, ["enrollment_id"], HotKeys.find(enrollments, "enrollment_id"))
+    listed = enrollments.distinct().select(*(name for name in ENROLLMENTS.columns if name in enrollments.columns))
+    return salted_join(listed, summaries, ["enrollment_id"], HotKeys.find(enrollments, "enrollment_id"))

@@ -5,7 +5,8 @@ Everything here only decides where rows are processed. Results never depend on i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,15 +79,23 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotK
         raise ValueError(f"a {how} join would repeat the copied rows")
     if not hot.rows and how in ("inner", "left_semi"):
         return rows.join(lookup, list(on), how)
-    key, salts = F.col(hot.column), F.lit(1)
-    if hot.rows:
-        most = _most_salts(rows)
-        sizes = [min(most, 1 + count // _ROWS_PER_SALT) for count in hot.rows.values()]
-        salts = F.when(hot.matches(), F.map_from_arrays(F.lit(list(hot.rows)), F.lit(sizes))[key]).otherwise(1)
-    # A null key matches nothing, so its rows can go anywhere and need no copies.
-    salt = F.when(key.isNull(), F.hash("*")).otherwise(F.pmod(F.hash("*"), salts))
-    copies = lookup.where(key.isNotNull()).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
+    return _salted(rows, hot).join(_copied(lookup, hot), [*on, _SALT], how).drop(_SALT)
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Iterator[Step]:
+    """An inner `salted_join` for loops, as a function of the lookup table.
+
+    ``rows`` are partitioned and sorted once and cached, so that each join shuffles only its lookup.
+    They should come from a stored table, from which a lost executor's share is then rebuilt.
+    """
+    keys = [*on, _SALT]
+    partitions = min(shuffle_partitions(rows.sparkSession), 1 + rows.count() // HOT_ROWS)
+    prepared = _salted(rows, hot).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda lookup: prepared.join(_copied(lookup, hot), keys).drop(_SALT)
+    finally:
+        prepared.unpersist()
 
 
 def with_group_totals(
@@ -104,5 +113,25 @@ def with_group_totals(
     return salted.join(merged, [*group, _SALT]).drop(_SALT)
 
 
+def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    # A null key matches nothing, so its rows can go anywhere and need no copies.
+    salt = F.when(F.col(hot.column).isNull(), F.hash("*")).otherwise(F.pmod(F.hash("*"), _salts(rows, hot)))
+    return rows.withColumn(_SALT, salt)
+
+
+def _copied(lookup: DataFrame, hot: HotKeys) -> DataFrame:
+    every_salt = F.sequence(F.lit(0), _salts(lookup, hot) - 1)
+    return lookup.where(F.col(hot.column).isNotNull()).withColumn(_SALT, F.explode(every_salt))
+
+
+def _salts(rows: DataFrame, hot: HotKeys) -> Column:
+    """The number of salts of each row's key."""
+    if not hot.rows:
+        return F.lit(1)
+    most = _most_salts(rows)
+    numbers = F.lit([min(most, 1 + count // _ROWS_PER_SALT) for count in hot.rows.values()])
+    return F.when(hot.matches(), F.map_from_arrays(F.lit(list(hot.rows)), numbers)[F.col(hot.column)]).otherwise(1)
+
+
 def _most_salts(rows: DataFrame) -> int:
     return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

@@ -85,7 +85,7 @@ def student_clusters(students: DataFrame) -> DataFrame:
 
 
 def student_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possible double registrations as groups to review, each named after its smallest student id."""
+    """Possible double registrations as groups to look into, each named after its smallest student id."""
     return student_clusters(read_table(spark, data_dir, "students"))
 
 

@@ -13,6 +13,7 @@ from rollbook.operators.layers import ods_attendance
 from rollbook.operators.report import course_counts, mark_tallies, sum_tallies
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.streaming.runner import append_to, combine_copies, for_each_batch, merge_batch
 
 MARK_SCHEMA = "attendance_id string, enrollment_id string, semester_id bigint, week_id bigint, is_present bigint"
@@ -38,18 +39,22 @@ def maintain_report(
 ) -> StreamingQuery:
     """Keep the weekly report current, given fixed enrollments and courses.
 
-    The stream only removes copies. Each batch of new marks is counted like a stored table, which sums
-    a hot enrollment before its join, and is added to the stored counts of the groups that it touches.
+    The stream only removes copies. Each batch of new marks is summed per enrollment and week, counted like
+    a stored table, and added to the stored counts of the groups that it touches. Storing the batch's
+    sums first shows Spark their size, so a small batch is broadcast and the large tables are only scanned.
     """
     table = live_report(warehouse)
 
     def add_marks(new_marks: DataFrame, batch_id: int) -> None:
-        counts = course_counts(sum_tallies(mark_tallies(new_marks)), enrollments.distinct(), courses.distinct())
-        if table.exists():
-            stored = table.read().select(*REPORT_KEYS, F.struct("marks", "present_marks").alias("before"))
-            totals = [(F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in ("marks", "present_marks")]
-            counts = counts.join(stored, list(REPORT_KEYS), "left").select(*REPORT_KEYS, *totals)
-        merge_batch(table, counts.select("*", attendance_pct()), batch_id)
+        with scratch_scope(warehouse.spark):
+            tallies = materialize(sum_tallies(mark_tallies(new_marks)))
+            marked = enrollments.join(tallies, "enrollment_id", "left_semi")
+            counts = course_counts(tallies, marked.distinct(), courses.distinct())
+            if table.exists():
+                counts = materialize(counts)
+                before = table.read().join(counts, list(REPORT_KEYS), "left_semi").select(*counts.columns)
+                counts = before.union(counts).groupBy(*REPORT_KEYS).sum("marks", "present_marks").toDF(*counts.columns)
+            merge_batch(table, counts.select("*", attendance_pct()), batch_id)
 
     return for_each_batch(ods_attendance(combine_copies(marks)), add_marks, warehouse, LIVE_REPORT, interval)
 

@@ -18,7 +18,7 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.report import weekly_counts
 from rollbook.operators.sequences import number_rows
 from rollbook.operators.similarity import one_edit_apart
-from rollbook.operators.skew import HotKeys, per_key, salted_join, with_group_totals
+from rollbook.operators.skew import HotKeys, per_key, repeated_join, salted_join, with_group_totals
 from rollbook.quality import sql as quality_sql
 from rollbook.quality.names import matching_students
 from rollbook.session import settings_applied
@@ -60,6 +60,14 @@ def test_salted_join_equals_the_plain_join_and_is_balanced(spark, skewed, how):
     assert largest_share(joined) < 0.15
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_repeated_join_equals_the_plain_join_every_time(spark, skewed):
+    with repeated_join(skewed, ["key"], HotKeys.find(skewed, "key")) as join:
+        for keys in (0, 1, 100):
+            lookup = spark.range(keys).selectExpr("id AS key", "-id AS found")
+            assert bag(join(lookup)) == bag(skewed.join(lookup, "key"))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_group_totals_are_exact_and_balanced(skewed):
     result = with_group_totals(skewed.dropna(), ["key"], size=(F.sum, F.lit(1)), last=(F.max, "id"))
