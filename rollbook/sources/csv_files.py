@@ -2,7 +2,7 @@
 
 Spark's ``multiLine`` mode gives a whole file to one task. Here a file is read as splittable text, and
 lines are joined into records afterwards. Whether a line ends inside quotes depends only on the line and
-on whether it began inside them, so each split is summarized for both cases and the summaries are chained.
+on whether it began inside them, so pieces of the file are summarized for both cases and then chained.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from rollbook.functions import csv_text
 from rollbook.sources.scratch import materialize_measured
 from rollbook.sources.storage import escape_glob
 
+_LINES_PER_PIECE = 65_536
+
 
 class UnreadableCsv(ValueError):
     """A file has no header, or has records with broken quoting or too many fields."""
@@ -88,13 +90,15 @@ def _read_text(spark: SparkSession, path: str, **options: str | bool) -> DataFra
 
 
 def _located(text: DataFrame) -> DataFrame:
-    """Lines with their file and split. ``line_no`` is unique and rises within a split."""
+    """Lines with their file and ``piece``, which sorts in file order. ``line_no`` is unique and rises in a piece."""
+    # Whole splits would be too few to spread evenly over the partitions of a shuffle.
+    piece = F.struct("split", F.expr(f"line_no div {_LINES_PER_PIECE}").alias("part"))
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
-    )
+    ).select("uri", piece.alias("piece"), "line_no", "line")
 
 
 def _record_text(text: Column) -> Column:
@@ -102,16 +106,16 @@ def _record_text(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record_text")
 
 
-def _chain(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn the effect of each piece of text into the effect of all the text up to its end.
+def _chain(texts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Turn the effect of each line or piece into the effect of all the text up to its end.
 
     ``if_outside`` and ``if_inside`` say whether the text ends inside quotes, given how it began.
-    A piece either keeps the state, flips it, or forces it whatever it was.
+    Each either keeps the state, flips it, or forces it whatever it was.
     """
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
     return (
-        pieces.withColumn("flipped", F.bit_xor((outside & ~inside).cast("int")).over(so_far) == 1)
+        texts.withColumn("flipped", F.bit_xor((outside & ~inside).cast("int")).over(so_far) == 1)
         .withColumn("forced", F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far))
         .withColumns(
             {
@@ -123,22 +127,22 @@ def _chain(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
-def _split_starts(chained_lines: DataFrame) -> DataFrame:
-    """Per split: whether it begins inside quotes, and how many records end before it and in the file."""
-    summaries = chained_lines.groupBy("uri", "split").agg(
+def _piece_starts(chained_lines: DataFrame) -> DataFrame:
+    """Per piece: whether it begins inside quotes, and how many records end before it and in the file."""
+    summaries = chained_lines.groupBy("uri", "piece").agg(
         F.max_by("if_outside", "line_no").alias("if_outside"),
         F.max_by("if_inside", "line_no").alias("if_inside"),
         F.count_if(~F.col("if_outside")).alias("ends_if_outside"),
         F.count_if(~F.col("if_inside")).alias("ends_if_inside"),
     )
-    in_file = Window.partitionBy("uri").orderBy("split")
+    in_file = Window.partitionBy("uri").orderBy("piece")
     ends = F.when(F.col("begins_inside"), F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
     return (
         _chain(summaries, in_file)
         .withColumn("begins_inside", F.lag("if_outside", default=False).over(in_file))
         .select(
             "uri",
-            "split",
+            "piece",
             "begins_inside",
             F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"),
             (F.sum(ends).over(in_file) - ends).alias("records_before"),
@@ -150,18 +154,18 @@ def _split_starts(chained_lines: DataFrame) -> DataFrame:
 def _join_lines(lines: DataFrame) -> DataFrame:
     """The numbered records of each file, with the ``line_no`` on which they start."""
     line = F.col("line")
-    in_split = Window.partitionBy("uri", "split").orderBy("line_no")
+    in_piece = Window.partitionBy("uri", "piece").orderBy("line_no")
     effects = {
         "if_outside": csv_text.ends_inside_quotes(line),
         "if_inside": ~line.contains('"') | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)),
     }
-    chained = _chain(lines.withColumns(effects), in_split)
+    chained = _chain(lines.withColumns(effects), in_piece)
     ends_inside = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    ended_earlier = F.count_if(~ends_inside).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = chained.join(_split_starts(chained).hint("shuffle_hash"), ["uri", "split"]).withColumns(
+    ended_earlier = F.count_if(~ends_inside).over(in_piece.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = chained.join(_piece_starts(chained).hint("shuffle_hash"), ["uri", "piece"]).withColumns(
         {
             "record_no": F.col("records_before") + ended_earlier + 1,
-            "continues": F.coalesce(F.lag(ends_inside).over(in_split), "begins_inside"),
+            "continues": F.coalesce(F.lag(ends_inside).over(in_piece), "begins_inside"),
         }
     )
     return (
@@ -169,7 +173,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         # malformed and has no values either way, so its first line stands for it.
         numbered.where((F.col("record_no") <= F.col("whole_records")) | ~F.col("continues"))
         .groupBy("path", "record_no")
-        .agg(F.sort_array(F.collect_list(F.struct("split", "line_no", "line"))).alias("lines"))
+        .agg(F.sort_array(F.collect_list(F.struct("piece", "line_no", "line"))).alias("lines"))
         .withColumn("line_no", F.col("lines")[0]["line_no"])
         .select("path", "record_no", "line_no", _record_text(F.array_join("lines.line", "\n")))
     )

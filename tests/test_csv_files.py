@@ -54,7 +54,8 @@ def test_records_are_found_wherever_the_splits_fall(spark, tmp_path_factory, fil
     assert {row.path for row in list_files(spark, str(folder)).collect()} == {path for path, _, _ in expected}
 
 
-def test_a_field_and_the_header_may_span_many_splits(spark, read):
+def test_a_field_and_the_header_may_span_many_splits_and_pieces(spark, read, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.csv_files._LINES_PER_PIECE", 2)
     long = 'line, ""of"" text\n' * 12 + "no quotes here\n" * 6
     with settings_applied(spark, TINY_SPLITS):
         result = read("\n" * 30 + f'student_id,"two\nlines"\ns1,"{long}"\ns2,x')

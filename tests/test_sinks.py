@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -85,6 +86,30 @@ def test_scratch_scope_frees_only_what_was_made_inside_it(spark):
     assert all(file.is_relative_to(scratch.shared_root(spark).removeprefix("file:")) for file in inside + outside)
 
 
+def session_on(master: str, checkpoint_dir: str | None = None) -> Mock:
+    session = Mock()
+    session.conf.get.return_value = checkpoint_dir
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_never_falls_back_on_what_only_one_machine_sees(master):
+    assert scratch.shared_root(session_on(master, "hdfs:///checkpoints")) == "hdfs:///checkpoints"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_root(session_on(master))
+    with pytest.raises(RuntimeError, match="in-process database"), in_process_database(session_on(master)):
+        pass
+
+
+def test_local_session_without_a_checkpoint_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_on("local[2]")
+    scratch.shared_root(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(next(tmp_path.iterdir())))
+
+
 def test_database_tables_are_replaced_whole(spark, table):
     rows = [(f"k'{number}" if number % 7 else None, "x") for number in range(400)] + [("long", "\U0001f393é" * 40_000)]
     tables = {"people": table("students", rows)}
