@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import HOT_ROWS, HotKeys, salted_join
-from rollbook.sources.scratch import materialize, materialize_counted
+from rollbook.sources.scratch import materialize, materialize_counted, release
 
 # Once contraction has left no more links than this, one task finishes sooner than further passes could start.
 LAST_LINKS = 10_000
@@ -30,12 +30,16 @@ def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> Data
         moved = links
         for end in ("a", "b"):
             moved = _follow(moved, moves, _hubs(links, end, link_count))
+        earlier = links
         links, link_count = materialize_counted(_simplified(moved))
+        release(earlier)
 
     components = _union_find(links)
     for moves, hubs in reversed(passes):
         components = _follow(moves, components, hubs)
-    return materialize(components)
+    components = materialize(components)
+    release(links, *(moves for moves, _ in passes))
+    return components
 
 
 def _simplified(links: DataFrame) -> DataFrame:

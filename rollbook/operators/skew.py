@@ -82,6 +82,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotK
     return _salted(rows, hot).join(_copied(lookup, hot), [*on, _SALT], how).drop(_SALT)
 
 
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A `salted_join` on one column that finds the hot keys itself. ``rows`` should be cheap to scan."""
+    return salted_join(rows, lookup, [key], HotKeys.find(rows, key), how)
+
+
 @contextmanager
 def repeated_join(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Iterator[Step]:
     """An inner `salted_join` for loops, as a function of the lookup table.

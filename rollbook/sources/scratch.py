@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from rollbook.session import is_local
 from rollbook.sources.storage import Storage
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,7 +59,16 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = _scope_folder.get() or new_workspace(spark, "steps", until_exit=True)
     location = f"{folder}/{uuid.uuid4().hex}"
     frame.write.parquet(location, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(location)
+    stored = spark.read.schema(frame.schema).parquet(location)
+    _locations[stored] = location
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free copies that `materialize` made and that nothing will read again, such as a loop's earlier steps."""
+    for frame in stored:
+        location = _locations.pop(frame)
+        Storage(frame.sparkSession, location).remove_own(location)
 
 
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -89,4 +89,8 @@ class Storage:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own(folder)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller made itself in this run, under a name that it generated."""
+        self._fs.delete(self._path(folder), True)
