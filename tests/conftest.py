@@ -12,9 +12,10 @@ from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
