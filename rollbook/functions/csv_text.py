@@ -23,6 +23,7 @@ _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?>{_OPEN_FIELD}"|(?!")[^,\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _UNFINISHED_RECORD = rf'\A(?:(?>{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+_TEXT_AFTER_QUOTE = rf'\A(?:(?>{_OPEN_FIELD}"|(?!")[^,]*+),)*+{_OPEN_FIELD}"[^,]'
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
 _FITS_BIGINT, _FITS_DOUBLE, _FITS_BOOLEAN = 1, 2, 4
@@ -34,13 +35,14 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields without their quotes; null if its quoting is broken.
+    """A record's fields without their quotes; null if its quoting is broken or it is not valid UTF-8.
 
     Most records hold no quote or line break and skip the regular expressions.
     """
     plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(plain, F.split(record, ",")).when(record.rlike(_RECORD), F.transform(fields, _unquote))
+    split = F.when(plain, F.split(record, ",")).when(record.rlike(_RECORD), F.transform(fields, _unquote))
+    return F.when(F.is_valid_utf8(record), split)
 
 
 def header_names(record: Column) -> Column:
@@ -58,6 +60,11 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & text.rlike(_UNFINISHED_RECORD)
 
 
+def has_text_after_quote(text: Column) -> Column:
+    """Whether, in text that starts a record, something other than a comma follows a quoted field."""
+    return text.contains('"') & text.rlike(_TEXT_AFTER_QUOTE)
+
+
 def field_value(fields: Column, index: Column | int) -> Column:
     """The value at a zero-based index; null for a null token or an index outside the record."""
     field = F.get(fields, index)

@@ -7,12 +7,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.entities import ENTITIES, ENTITY_NAMES, Batch, Entity
 from rollbook.functions.file_names import file_name
-from rollbook.operators.layers import for_each_entity
 from rollbook.operators.manifest import gate
 from rollbook.operators.validation import InvalidSnapshot, validate_snapshot
 from rollbook.plans.layers import create_raw_tables, store_ods, store_raw, store_report
@@ -22,7 +21,7 @@ from rollbook.sinks.csv_export import export_report
 from rollbook.sinks.database import Database
 from rollbook.sinks.ledger import Ledger
 from rollbook.sinks.warehouse import Warehouse
-from rollbook.sources.csv_files import UnreadableCsv, read_csv
+from rollbook.sources.csv_files import ParsedCsv, UnreadableCsv, parse_csv, read_csv
 from rollbook.sources.listing import list_files
 from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.storage import Storage
@@ -107,8 +106,7 @@ def import_ledger(spark: SparkSession, csv_path: str, drop_folder: str, ledger:
 
 def choose_batch(spark: SparkSession, drop_folder: str, ledger: Ledger) -> dict[str, str]:
     """The path of each entity's newest file; empty if the batch is not wholly new."""
-    folder_exists = Storage(spark, drop_folder).exists(drop_folder)
-    verdict = gate(list_files(spark, drop_folder), ledger.read()).first() if folder_exists else None
+    verdict = gate(list_files(spark, drop_folder), ledger.read()).first()
     if verdict is None or verdict.decision == "missing":
         raise MissingSnapshot(verdict.entity if verdict else ENTITY_NAMES[0], drop_folder)
     if verdict.decision == "skip":
@@ -120,12 +118,13 @@ def choose_batch(spark: SparkSession, drop_folder: str, ledger: Ledger) -> dict[
 def read_valid_batch(spark: SparkSession, files: Mapping[str, str]) -> Batch:
     """Read all four files, then validate them; the error raised is that of the first entity to fail."""
 
-    def read(entity: Entity) -> DataFrame:
+    def read(entity: Entity) -> ParsedCsv:
         try:
-            return read_csv(spark, files[entity.name])
+            return parse_csv(spark, files[entity.name])
         except UnreadableCsv as error:
             raise InvalidSnapshot(entity.name, "unreadable", str(error)) from error
 
-    batch = for_each_entity(spark, read)
-    concurrently(spark, lambda entity: validate_snapshot(batch[entity.name], entity), ENTITIES)
-    return batch
+    parsed = dict(zip(ENTITIES, concurrently(spark, read, ENTITIES)))
+    for entity, file in parsed.items():
+        validate_snapshot(file, entity)
+    return {entity.name: file.table for entity, file in parsed.items()}

@@ -1,72 +1,77 @@
-"""Reading CSV files in parallel, even where quoted fields hold line breaks.
-
-Spark's ``multiLine`` mode gives a whole file to one task. Here a file is read as splittable text, and
-lines are joined into records afterwards. Whether a line ends inside quotes depends only on the line and
-on whether it began inside them, so pieces of the file are summarized for both cases and then chained.
-"""
+"""Reading CSV files in parallel: one as a typed table, or many as a table of their records."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import datetime
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.entities import COLUMN_TYPES, TEXT_COLUMNS
 from rollbook.functions import csv_text
-from rollbook.sources.scratch import materialize_measured
-from rollbook.sources.storage import escape_glob
+from rollbook.operators.frames import union_all
+from rollbook.sources.csv_lines import JoinedLines, read_lines, without_return
+from rollbook.sources.listing import with_hidden_folders
+from rollbook.sources.scratch import materialize, materialize_measured, release
 
-_LINES_PER_PIECE = 65_536
+# Spark keeps the files of a scan in the application's memory, so a scan gets no more than this many.
+_FILES_PER_SCAN = 200_000
 
 
 class UnreadableCsv(ValueError):
-    """A file has no header, or has records with broken quoting or too many fields."""
+    """A file has no header, is not UTF-8, or has records with broken quoting or too many fields."""
 
 
-def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = TEXT_COLUMNS) -> DataFrame:
-    """One headed CSV file as a table, with the type of each column inferred from all its values.
+@dataclass(frozen=True)
+class ParsedCsv:
+    """A file's ``table``, with its number of ``rows`` and each column's ``nulls`` as counted while parsing."""
+
+    table: DataFrame
+    rows: int
+    nulls: Mapping[str, int]
+
+
+def parse_csv(spark: SparkSession, path: str, text_columns: Collection[str] = TEXT_COLUMNS) -> ParsedCsv:
+    """One headed CSV file, with the type of each column inferred from all its values.
 
     The parsed values are kept in shared storage, so that checks and writes see the same rows even
-    if the file is rewritten meanwhile. A file with one record per line needs no shuffle.
+    if the file is rewritten meanwhile. A file with one record per line is scanned once and not shuffled.
     """
-    lines = _located(_read_text(spark, path))
-    records = lines.select("line_no", _record_text(F.col("line")))
-    header = _first_record(records)
-    if not lines.where(csv_text.ends_inside_quotes(F.col("line"))).isEmpty():
-        records = _join_lines(lines)
-        if header.fields is None:
-            header = _first_record(records.orderBy("record_no"))
-    if header is None or header.fields is None:
-        raise UnreadableCsv(f"{path} has no header")
+    lines = read_lines(spark, [path])
+    try:
+        return _parsed(lines.select("line_no", without_return(F.col("line")), F.lit(False)), path, text_columns)
+    except UnreadableCsv:
+        records = JoinedLines(lines).records().select("first_line", "record_text", "broken")
+        return _parsed(records, path, text_columns, in_file_order=False)
+
+
+def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = TEXT_COLUMNS) -> DataFrame:
+    """The table of `parse_csv`."""
+    return parse_csv(spark, path, text_columns).table
 
-    slots = [f"field_{index}" for index in range(len(header.fields))]
-    values = _split(records.where(F.col("line_no") != header.line_no)).select(
-        csv_text.is_malformed(F.col("fields"), len(slots)).alias("malformed"),
-        *(csv_text.field_value(F.col("fields"), index).alias(slot) for index, slot in enumerate(slots)),
-    )
-    types = {
-        slot: csv_text.narrowest_type(F.bit_and(csv_text.fitting_types(F.col(slot))))
-        for slot, name in zip(slots, header.fields)
-        if name not in text_columns
-    }
-    stored, found = materialize_measured(values, malformed=F.count_if("malformed"), **types)
-    if found["malformed"]:
-        raise UnreadableCsv(f"{path} has {found['malformed']} malformed records")
-    typed = stored.select(*(F.col(slot).cast(found.get(slot, "string")) for slot in slots))
-    return typed.toDF(*column_names(header.fields))
 
+def lines_beneath(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a CSV file, or of all beneath a folder, whatever its subfolders are called."""
+    return read_lines(spark, with_hidden_folders(spark, path), pathGlobFilter="*.csv", recursiveFileLookup=True)
 
-def read_records(spark: SparkSession, path: str, modified_since: datetime | None = None) -> DataFrame:
-    """``path``, ``record_no`` (from 1) and ``record_text`` of a CSV file, or of all beneath a folder.
 
-    Files older than ``modified_since`` are not opened.
+def read_records(spark: SparkSession, path: str, verbatim: bool = False) -> DataFrame:
+    """``path``, ``record_no``, ``first_line``, ``record_text`` and ``broken`` of a CSV file, or all beneath a folder.
+
+    Each line of a broken record is a row. Byte order marks and Windows line ends stay only if ``verbatim``.
     """
-    text = _read_text(spark, path, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    if modified_since:
-        text = text.where(F.col("_metadata.file_modification_time") >= modified_since)
-    return _join_lines(_located(text)).drop("line_no")
+    return JoinedLines(lines_beneath(spark, path), verbatim).numbered_records()
+
+
+def read_listed_records(files: DataFrame) -> DataFrame:
+    """`read_records`, stored, of just the files whose ``path`` is listed; no other file is opened."""
+    paths = (row.path for row in files.select("path").toLocalIterator())
+    stored = []
+    while (some := list(islice(paths, _FILES_PER_SCAN))) or not stored:
+        stored.append(materialize(JoinedLines(read_lines(files.sparkSession, some)).numbered_records()))
+    return union_all(stored)
 
 
 def column_names(header: Sequence[str]) -> list[str]:
@@ -85,104 +90,29 @@ def column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def _read_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    return spark.read.text(escape_glob(path), lineSep="\n", **options)
-
-
-def _located(text: DataFrame) -> DataFrame:
-    """Lines with their file and ``piece``, which sorts in file order. ``line_no`` is unique and rises in a piece."""
-    # Whole splits would be too few to spread evenly over the partitions of a shuffle.
-    piece = F.struct("split", F.expr(f"line_no div {_LINES_PER_PIECE}").alias("part"))
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    ).select("uri", piece.alias("piece"), "line_no", "line")
-
-
-def _record_text(text: Column) -> Column:
-    """A record without the carriage return of a Windows line end."""
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record_text")
-
-
-def _chain(texts: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn the effect of each line or piece into the effect of all the text up to its end.
-
-    ``if_outside`` and ``if_inside`` say whether the text ends inside quotes, given how it began.
-    Each either keeps the state, flips it, or forces it whatever it was.
-    """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
-    return (
-        texts.withColumn("flipped", F.bit_xor((outside & ~inside).cast("int")).over(so_far) == 1)
-        .withColumn("forced", F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "if_outside": F.coalesce("forced", F.lit(False)) != flipped,
-                "if_inside": F.coalesce("forced", F.lit(True)) != flipped,
-            }
-        )
-        .drop("flipped", "forced")
-    )
-
+def _parsed(records: DataFrame, path: str, text_columns: Collection[str], in_file_order: bool = True) -> ParsedCsv:
+    text = F.col("text")
+    fields = F.when(~F.col("broken"), csv_text.split_fields(text)).alias("fields")
+    split = records.toDF("place", "text", "broken").where(text != "").select("place", fields)
+    header = (split if in_file_order else split.orderBy("place")).first()
+    if header is None or header.fields is None:
+        raise UnreadableCsv(f"{path} has no readable header")
 
-def _piece_starts(chained_lines: DataFrame) -> DataFrame:
-    """Per piece: whether it begins inside quotes, and how many records end before it and in the file."""
-    summaries = chained_lines.groupBy("uri", "piece").agg(
-        F.max_by("if_outside", "line_no").alias("if_outside"),
-        F.max_by("if_inside", "line_no").alias("if_inside"),
-        F.count_if(~F.col("if_outside")).alias("ends_if_outside"),
-        F.count_if(~F.col("if_inside")).alias("ends_if_inside"),
-    )
-    in_file = Window.partitionBy("uri").orderBy("piece")
-    ends = F.when(F.col("begins_inside"), F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
-    return (
-        _chain(summaries, in_file)
-        .withColumn("begins_inside", F.lag("if_outside", default=False).over(in_file))
-        .select(
-            "uri",
-            "piece",
-            "begins_inside",
-            F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"),
-            (F.sum(ends).over(in_file) - ends).alias("records_before"),
-            F.sum(ends).over(Window.partitionBy("uri")).alias("whole_records"),
-        )
+    slots = [f"field_{index}" for index in range(len(header.fields))]
+    values = split.where(F.col("place") != header.place).select(
+        csv_text.is_malformed(F.col("fields"), len(slots)).alias("malformed"),
+        *(csv_text.field_value(F.col("fields"), index).alias(slot) for index, slot in enumerate(slots)),
     )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The numbered records of each file, with the ``line_no`` on which they start."""
-    line = F.col("line")
-    in_piece = Window.partitionBy("uri", "piece").orderBy("line_no")
-    effects = {
-        "if_outside": csv_text.ends_inside_quotes(line),
-        "if_inside": ~line.contains('"') | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)),
+    types = {
+        slot: csv_text.narrowest_type(F.bit_and(csv_text.fitting_types(F.col(slot))))
+        for slot, name in zip(slots, header.fields)
+        if name not in text_columns
     }
-    chained = _chain(lines.withColumns(effects), in_piece)
-    ends_inside = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    ended_earlier = F.count_if(~ends_inside).over(in_piece.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = chained.join(_piece_starts(chained).hint("shuffle_hash"), ["uri", "piece"]).withColumns(
-        {
-            "record_no": F.col("records_before") + ended_earlier + 1,
-            "continues": F.coalesce(F.lag(ends_inside).over(in_piece), "begins_inside"),
-        }
-    )
-    return (
-        # A quote that never closes would pull the rest of the file into one row. That record is
-        # malformed and has no values either way, so its first line stands for it.
-        numbered.where((F.col("record_no") <= F.col("whole_records")) | ~F.col("continues"))
-        .groupBy("path", "record_no")
-        .agg(F.sort_array(F.collect_list(F.struct("piece", "line_no", "line"))).alias("lines"))
-        .withColumn("line_no", F.col("lines")[0]["line_no"])
-        .select("path", "record_no", "line_no", _record_text(F.array_join("lines.line", "\n")))
-    )
-
-
-def _split(records: DataFrame) -> DataFrame:
-    text = F.col("record_text")
-    return records.where(text != "").select("line_no", csv_text.split_fields(text).alias("fields"))
-
-
-def _first_record(records: DataFrame) -> Row | None:
-    return _split(records).first()
+    counts = {f"filled_{slot}": F.count(slot) for slot in slots}
+    stored, found = materialize_measured(values, rows=F.count("*"), faults=F.count_if("malformed"), **types, **counts)
+    if found["faults"]:
+        release(stored)
+        raise UnreadableCsv(f"{path} has {found['faults']} records that are malformed or not UTF-8")
+    names = column_names(header.fields)
+    table = stored.select(*(F.col(slot).cast(found.get(slot, "string")) for slot in slots)).toDF(*names)
+    return ParsedCsv(table, found["rows"], {name: found["rows"] - found[count] for name, count in zip(names, counts)})

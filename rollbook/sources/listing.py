@@ -2,25 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.file_names import folder_of
+from rollbook.session import settings_applied
 from rollbook.sources.storage import Storage, escape_glob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # The lookup is always recursive, or Spark would take a subfolder like "year=2026" for a partition.
 _OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_settings_lock = Lock()
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """The non-empty CSV files in a folder, and with ``recursive`` in all folders beneath it."""
-    files = spark.read.load(escape_glob(folder), "binaryFile", _FILE_SCHEMA, **_OPTIONS)
+    """The non-empty CSV files in a folder. Subfolders, whatever their names, are entered only if ``recursive``."""
+    if recursive:
+        patterns = [escape_glob(root) for root in with_hidden_folders(spark, folder)]
+    else:
+        pattern = f"{escape_glob(folder)}/*.csv"
+        patterns = [pattern] if Storage(spark, folder).any_match(pattern) else []
+    with listing_in_few_tasks(spark):
+        files = spark.read.load(patterns, "binaryFile", _FILE_SCHEMA, **_OPTIONS)
     return _as_listing(files, folder, recursive)
 
 
+def with_hidden_folders(spark: SparkSession, path: str) -> list[str]:
+    """A path and the folders beneath it that Spark reads only if told to, as their names start with _ or a dot."""
+    storage, level, roots = Storage(spark, path), escape_glob(path), [path]
+    while storage.any_match(f"{level}/*/*"):
+        roots += storage.matching_folders(f"{level}/[_.]*")
+        level += "/*"
+    return roots
+
+
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from starting a task for each of many files that a reader is given by name."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with _settings_lock, settings_applied(spark, tasks):
+        yield
+
+
 def watch_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """`list_files` as a stream, which yields every file once, however old its time is."""
+    """`list_files` as a stream, which yields every file once, however old. It does not enter hidden folders."""
     files = spark.readStream.load(escape_glob(folder), "binaryFile", _FILE_SCHEMA, maxFileAge="36500d", **_OPTIONS)
     return _as_listing(files, folder, recursive)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -37,11 +37,16 @@ def new_workspace(spark: SparkSession, purpose: str, *, until_exit: bool = False
     return Storage(spark, root).new_folder(root, f"rollbook-{purpose}", until_exit=until_exit)
 
 
+def temporary_workspace(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new shared folder that lasts for a ``with`` block."""
+    root = shared_root(spark)
+    return Storage(spark, root).temporary_folder(root, f"rollbook-{purpose}")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized inside a ``with`` block at its end, as a long-running job must."""
-    root = shared_root(spark)
-    with Storage(spark, root).temporary_folder(root, "rollbook-steps") as folder:
+    with temporary_workspace(spark, "steps") as folder:
         token = _scope_folder.set(folder)
         try:
             yield

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
@@ -21,6 +23,7 @@ class Storage:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
         self._new_array = spark.sparkContext._gateway.new_array
         self._path = self._hadoop.fs.Path
@@ -33,6 +36,18 @@ class Storage:
         """A path in the form that listings show: absolute and with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it; None unless this is a mounted file system."""
+        uri = self._fs.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
+    def matching_folders(self, pattern: str) -> list[str]:
+        found = self._fs.globStatus(self._path(pattern)) or ()
+        return [status.getPath().toString() for status in found if status.isDirectory()]
+
     def parent(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).getParent().toString()
 
@@ -59,7 +74,8 @@ class Storage:
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Join files of one folder into a new file there.
 
-        Where the file system can do so itself, as HDFS does by relinking blocks, no data moves.
+        Where the file system can do so itself, as HDFS does by relinking blocks, no data moves. On a shared
+        mount, each part is put in its place by an executor. Elsewhere the application has to stream the bytes.
         """
         sources = [path for path in map(self._path, parts) if self._fs.getFileStatus(path).getLen() > 0]
         if self._fs.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
@@ -69,11 +85,27 @@ class Storage:
             self.create_marker(target)
             self._fs.concat(self._path(target), array)
             return
+        if self.mounted_path(target):
+            self._copy_into_place(sources, target)
+            return
         with closing(self._fs.create(self._path(target), False)) as output:
             for source in sources:
                 with closing(self._fs.open(source)) as part:
                     self._hadoop.io.IOUtils.copyBytes(part, output, _COPY_BUFFER_BYTES, False)
 
+    def _copy_into_place(self, sources: Sequence, target: str) -> None:
+        parts, whole = [self.mounted_path(source.toString()) for source in sources], self.mounted_path(target)
+        offsets = list(accumulate((self._fs.getFileStatus(source).getLen() for source in sources), initial=0))
+
+        # A task that runs again writes the same bytes to the same place.
+        def copy(task: Row) -> None:
+            with open(parts[task.id], "rb") as part, open(whole, "r+b") as output:
+                output.seek(offsets[task.id])
+                shutil.copyfileobj(part, output, _COPY_BUFFER_BYTES)
+
+        open(whole, "xb").close()
+        self._spark.range(len(parts), numPartitions=max(len(parts), 1)).foreach(copy)
+
     def new_folder(self, parent: str, prefix: str, *, until_exit: bool = False) -> str:
         """Make a folder with an unused name, optionally one that goes when the application ends."""
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -24,7 +24,7 @@ class DropFolder:
         self.warehouse, self.exports, self.ledger = (str(root / name) for name in ("warehouse", "exports", "ledger"))
         self.paths = (str(self.folder), self.warehouse, self.exports, self.ledger)
 
-    def deliver(self, **contents: str) -> list[str]:
+    def deliver(self, **contents: str | bytes) -> list[str]:
         """Write one file per entity, each newer than all before it, and return their paths as listed."""
         paths = []
         for entity, content in contents.items():
@@ -32,7 +32,7 @@ class DropFolder:
             # Later files get smaller names, so that only the modification time can tell which is newest.
             path = self.folder / f"{entity}_{2_000_000_000 - time}.csv"
             upload = path.with_suffix(".part")
-            upload.write_bytes(content.encode())
+            upload.write_bytes(content if isinstance(content, bytes) else content.encode())
             os.utime(upload, (time, time))
             paths.append(f"file:{upload.rename(path)}")
         return paths

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -58,6 +60,41 @@ def bag(result: DataFrame | pa.Table) -> Counter:
     return Counter(rows_of(result))
 
 
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the ``with`` block, has the rows that each of its stages wrote to a shuffle."""
+    context, tag, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield sizes
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    sizes += [status.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
+def records_in(text: str) -> list[tuple]:
+    """Number, first line, text and brokenness of the CSV records in a text, found one character at a time."""
+    rows, start, state, broken = [], 0, "field start", False
+    for end, character in enumerate(text):
+        if state == "quoted":
+            state = "closed" if character == '"' else state
+        elif character == '"' and state != "bare":
+            state = "quoted"
+        else:
+            broken |= state == "closed" and character not in ",\n"
+            state = "field start" if character in ",\n" else "bare"
+        if character == "\n" and (state != "quoted" or end == len(text) - 1):
+            broken |= state == "quoted"
+            parts = text[start:end].split("\n") if broken else [text[start:end]]
+            rows += [(line, part, broken) for line, part in enumerate(parts, text.count("\n", 0, start) + 1)]
+            start, broken = end + 1, False
+    return [(number, *row) for number, row in enumerate(rows, 1)]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables in a folder."""
     with duckdb.connect() as connection:

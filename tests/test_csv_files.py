@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -11,11 +12,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rollbook.drops.checks import quarantine
+from rollbook.plans.ingest import encoding_faults, ingest_drop_folders
 from rollbook.session import settings_applied
 from rollbook.sinks.csv_export import export_report, list_exports, write_csv_file
+from rollbook.sinks.warehouse import Warehouse
 from rollbook.sources.csv_files import UnreadableCsv, column_names, read_csv, read_records
 from rollbook.sources.listing import list_files
-from tests.support import bag, rows_of
+from tests.support import bag, records_in, rows_of, shuffle_sizes
 
 REPORT = "semester_id long, week_id long, course_name string, attendance_pct double"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "0"}
@@ -50,12 +54,12 @@ def test_records_are_found_wherever_the_splits_fall(spark, tmp_path_factory, fil
         path.write_bytes("".join(record + line_end for record in records).encode())
         expected += [(f"file:{path}", no, record) for no, record in enumerate(records, 1)]
     with settings_applied(spark, TINY_SPLITS):
-        assert sorted(rows_of(read_records(spark, str(folder)))) == expected
+        assert sorted(rows_of(read_records(spark, str(folder)).drop("first_line", "broken"))) == expected
     assert {row.path for row in list_files(spark, str(folder)).collect()} == {path for path, _, _ in expected}
 
 
 def test_a_field_and_the_header_may_span_many_splits_and_pieces(spark, read, monkeypatch):
-    monkeypatch.setattr("rollbook.sources.csv_files._LINES_PER_PIECE", 2)
+    monkeypatch.setattr("rollbook.sources.csv_lines._LINES_PER_PIECE", 2)
     long = 'line, ""of"" text\n' * 12 + "no quotes here\n" * 6
     with settings_applied(spark, TINY_SPLITS):
         result = read("\n" * 30 + f'student_id,"two\nlines"\ns1,"{long}"\ns2,x')
@@ -63,6 +67,56 @@ def test_a_field_and_the_header_may_span_many_splits_and_pieces(spark, read, mon
     assert sorted(rows_of(result)) == [("s1", long.replace('""', '"')), ("s2", "x")]
 
 
+@pytest.mark.parametrize("lines_per_piece", [2, 1000])
+def test_ingest_equals_a_scan_character_by_character(spark, tmp_path, monkeypatch, lines_per_piece):
+    monkeypatch.setattr("rollbook.sources.csv_lines._LINES_PER_PIECE", lines_per_piece)
+    rng, expected = random.Random(0), []
+    for number, folder in enumerate(["site", "_north", ".hidden/_deep", "year=2026/_x"] * 10):
+        text = "\ufeff" * (number == 0) + "a" + "".join(rng.choices('"""",,,\n\n\n\né\r', k=40)) + "\n"
+        path = tmp_path / "landing" / folder / f"courses_{number}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+        expected += [(f"file:{path}", *record) for record in records_in(text)]
+    (tmp_path / "landing/site/notes.csv").write_text("no snapshot\n")
+    stored = ingest_drop_folders(str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse")))
+    assert sorted(rows_of(stored)) == sorted(expected)
+
+
+@pytest.mark.parametrize("last_line", ["s9,Last", 's9,"Last, Quoted"'])
+def test_every_line_after_a_cut_off_quote_is_quarantined_on_its_own(spark, tmp_path, last_line):
+    lost = ['s2,"Cut', *(f"t{number},Name" for number in range(999)), last_line]
+    (tmp_path / "students_1.csv").write_text("\n".join(["student_id,student_name", "s1,Ann", *lost]))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    rejected = quarantine(read_records(spark, str(tmp_path / "students_1.csv")), warehouse)
+    assert sorted(rows_of(rejected.select("record_no", "record_text"))) == list(enumerate(lost, 3))
+    assert rows_of(warehouse.read("accepted_records").select("record_no", "record_text")) == [(2, "s1,Ann")]
+
+
+def test_one_field_with_a_line_break_does_not_shuffle_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.csv_lines._LINES_PER_PIECE", 500)
+    (tmp_path / "file.csv").write_text("1,a\n" * 25_100 + '2,"b\nc"\n' + "3,d\n" * 25_000)
+    with shuffle_sizes(spark) as shuffled:
+        rows = rows_of(read_records(spark, str(tmp_path)).select("record_no", "first_line"))
+    assert max(rows) == (50_101, 50_102) and len({number for number, _ in rows}) == 50_101
+    assert 0 < sum(shuffled) < 2_500
+
+
+def test_a_file_that_is_not_utf8_is_unreadable(spark, read, tmp_path):
+    (tmp_path / "courses_1.csv").write_bytes("course_id,course_name\r\nc1,Café\r\nc2,Art\r\n".encode("latin-1"))
+    with pytest.raises(UnreadableCsv, match="UTF-8"):
+        read_csv(spark, str(tmp_path / "courses_1.csv"))
+    assert rows_of(read("course_name\nCaf\ufffd\n", "courses_2.csv")) == [("Caf\ufffd",)]
+    assert rows_of(encoding_faults(spark, str(tmp_path))) == [(f"file:{tmp_path}/courses_1.csv", 1)]
+
+
+def test_flat_listing_does_not_enter_subfolders(spark, tmp_path):
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive/courses_0.csv").write_text("old")
+    assert rows_of(list_files(spark, str(tmp_path))) == []
+    (tmp_path / "courses_1.csv").write_text("new")
+    assert [Path(file).name for file in list_files(spark, str(tmp_path)).inputFiles()] == ["courses_1.csv"]
+
+
 def test_types_come_from_all_values_and_ids_stay_text(read):
     result = read('﻿student_id,n,x,flag,word,void\r\n007,+1,1,True,1,NA\r\n\r\n7,"null",2.5,false,one\r\n')
     assert [kind for _, kind in result.dtypes] == ["string", "bigint", "double", "boolean", "string", "double"]
