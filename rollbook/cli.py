@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook import catalog
 from rollbook.operators.validation import InvalidSnapshot
 from rollbook.plans.backfill import run_backfill
+from rollbook.plans.ingest import ingest_drop_folders
 from rollbook.plans.load import MissingSnapshot, import_ledger, run_load
 from rollbook.plans.sites import read_landing_zone, run_all_sites
 from rollbook.session import build_session
@@ -72,19 +73,26 @@ def _load_sites(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the newest batch of every site; the table site_outcomes says how each load ended."""
     warehouse, ledger = Warehouse(spark, args.warehouse), Ledger(spark, args.ledger)
     listing, records = read_landing_zone(spark, args.landing_zone, ledger)
-    load = run_all_sites(listing, records, warehouse, args.exports, ledger, args.run_time)
+    load = run_all_sites(listing, records, warehouse, args.exports, ledger, args.run_time, _database(args))
     _summarize(warehouse.replace("site_outcomes", load.outcomes))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every batch that any site ever delivered; the table backfill_outcomes says how each load ended."""
-    warehouse, ledger = Warehouse(spark, args.warehouse), Ledger(spark, args.ledger)
+    # A backfill fills other tables than the load, so it must not mark any file as loaded in the load's ledger.
+    warehouse = Warehouse(spark, args.warehouse)
+    ledger = Ledger(spark, warehouse.location("backfill_ledger"))
     listing = list_files(spark, args.landing_zone, recursive=True)
     records = materialize(read_records(spark, args.landing_zone))
     load = run_backfill(listing, records, warehouse, args.exports, ledger, args.run_time)
     _summarize(warehouse.replace("backfill_outcomes", load.outcomes))
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the records of all sites' snapshot files as the table drop_records, without loading them."""
+    ingest_drop_folders(args.landing_zone, Warehouse(spark, args.warehouse))
+
+
 def _import_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record the files that an earlier system has processed."""
     import_ledger(spark, args.csv, args.drop_folder, args.ledger)
@@ -122,13 +130,15 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "--drop-folder", *_OUTPUTS)
     watch = add("watch", _watch, "--drop-folder", *_OUTPUTS)
     load_sites = add("load-sites", _load_sites, "--landing-zone", *_OUTPUTS)
-    backfill = add("backfill", _backfill, "--landing-zone", *_OUTPUTS)
+    backfill = add("backfill", _backfill, "--landing-zone", "--warehouse", "--exports")
+    add("ingest", _ingest, "--landing-zone", "--warehouse")
     add("import-ledger", _import_ledger, "--csv", "--drop-folder", "--ledger")
     query = add("query", _query, "--data-dir")
 
     for sub in (load, load_sites, backfill):
         sub.add_argument("--run-time", type=datetime.fromisoformat, help="the time in the export's name (default: now)")
-    for sub in (load, watch):
+    backfill.add_argument("--ledger", help="left untouched; a backfill keeps its own ledger in the warehouse")
+    for sub in (load, watch, load_sites):
         sub.add_argument("--jdbc-url", help="also publish the tables to this database")
         sub.add_argument("--jdbc-properties", type=Path, help="a JSON file with JDBC properties, such as the password")
         sub.add_argument("--jdbc-connections", type=int, default=Database.connections, help="the most to open at once")

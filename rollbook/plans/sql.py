@@ -78,6 +78,11 @@ outcomes AS (
     FROM judged GROUP BY folder, batch_no
 )"""
 
+
+def _whole_number(text: str) -> str:
+    return f"coalesce(if(regexp_full_match({text}, '-?[0-9]+'), {text}::BIGINT, trunc({text}::DOUBLE)::BIGINT), 0)"
+
+
 _REPORTS = f"""
 typed_cells AS (
     SELECT *, CASE column_type WHEN 'bigint' THEN try_cast(val AS BIGINT)::VARCHAR
@@ -86,8 +91,10 @@ typed_cells AS (
     FROM cells JOIN column_types USING (path, column_no, column_name) JOIN batch_files USING (path)
     SEMI JOIN (SELECT * FROM outcomes WHERE status = 'loaded') USING (folder, batch_no)
 ),
-ods AS (
-    SELECT DISTINCT folder, batch_no, entity, list(typed ORDER BY column_no) AS whole_row,
+raw AS (
+    SELECT folder, batch_no, entity, list(typed ORDER BY column_no) AS whole_row,
+           sum(length(val)) FILTER (is_required AND column_name NOT IN ('semester_id', 'week_id', 'is_present'))
+               AS chars,
            max(typed) FILTER (is_required AND column_name = 'enrollment_id') AS enrollment_id,
            max(typed) FILTER (is_required AND column_name = 'course_id') AS course_id,
            max(typed) FILTER (is_required AND column_name = 'course_name') AS course_name,
@@ -97,9 +104,10 @@ ods AS (
                             AND typed IN ('0', '0.0', '-0.0', 'false')) = 0 AS is_present
     FROM typed_cells GROUP BY folder, batch_no, entity, record_no
 ),
+ods AS (SELECT DISTINCT * FROM raw),
 reports AS (
-    SELECT folder, batch_no, trunc(coalesce(a.semester::DOUBLE, 0))::BIGINT AS semester_id,
-           trunc(coalesce(a.week::DOUBLE, 0))::BIGINT AS week_id, c.course_name,
+    SELECT folder, batch_no, {_whole_number("a.semester")} AS semester_id,
+           {_whole_number("a.week")} AS week_id, c.course_name,
            count(*) AS marks, count(*) FILTER (a.is_present) AS present_marks, {ATTENDANCE_PCT} AS attendance_pct
     FROM (SELECT * EXCLUDE (course_id) FROM ods WHERE entity = 'attendance') a
     JOIN (SELECT * FROM ods WHERE entity = 'enrollments') e USING (folder, batch_no, enrollment_id)
@@ -114,6 +122,27 @@ batch_files AS (SELECT folder, 1 AS batch_no, path FROM chosen JOIN gate USING (
 
 ALL_SITES_RUN = f"{_GATED_LOAD}, {_REPORTS} SELECT * EXCLUDE (batch_no, marks, present_marks) FROM reports"
 
+_SITE_TOTALS = f"""
+{_GATED_LOAD}, {_REPORTS},
+stored AS (
+    SELECT folder, 'raw_' || entity AS table_name, chars FROM raw
+    UNION ALL SELECT folder, 'ods_' || entity, chars FROM ods
+)
+SELECT folder, table_name, count(*) AS row_count, coalesce(sum(chars), 0)::BIGINT AS text_chars FROM stored GROUP BY ALL
+UNION ALL
+SELECT folder, 'report_weekly_attendance_pct', count(course_name), coalesce(sum(length(course_name)), 0)::BIGINT
+FROM outcomes LEFT JOIN reports USING (folder) WHERE status = 'loaded' GROUP BY folder"""
+
+ALL_SITES_DATABASE_LOAD = f"""
+WITH processed_listing AS (FROM drop_files WHERE path IN (FROM processed_files)),
+first_run AS (
+    WITH drop_files AS (FROM processed_listing), processed_files AS (SELECT '' AS filename WHERE false)
+    FROM ({_SITE_TOTALS})
+),
+second_run AS ({_SITE_TOTALS})
+FROM second_run UNION ALL FROM first_run ANTI JOIN second_run USING (folder)
+"""
+
 ALL_SITES_RUN_STATUS = f"""
 {_GATED_LOAD}
 SELECT * EXCLUDE (batch_no) FROM outcomes

@@ -21,12 +21,14 @@ def test_load_reports_its_outcome(tmp_path, capsys):
     assert capsys.readouterr().out == f"{site.exports}/report_weekly_attendance_20300102_030405.csv\nskipped\n"
 
 
-def test_backfill_exports_the_report_of_every_batch(tmp_path):
+def test_backfill_exports_every_batch_and_leaves_the_newest_to_be_loaded(tmp_path):
     site = DropFolder(tmp_path, "landing/north")
     site.deliver(**BATCH)
     site.deliver(**RENAMED_BATCH)
     assert main(["backfill", "--landing-zone", str(tmp_path / "landing"), *outputs(site)]) == 0
     assert site.exported() == [[f"file:{site.folder},1,1,2,Botany,50.0", f"file:{site.folder},2,1,2,Optics,50.0"]]
+    assert main(["load-sites", "--landing-zone", str(tmp_path / "landing"), *outputs(site)]) == 0
+    assert site.exported()[1:] == [[f"file:{site.folder},1,2,Optics,50.0"]]
 
 
 def test_query_writes_its_result(spark, awkward_dir, tmp_path):

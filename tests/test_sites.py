@@ -9,8 +9,10 @@ import pytest
 
 from rollbook.entities import ENTITY_NAMES, REPORT_TABLE
 from rollbook.plans.backfill import plan_batches
-from rollbook.plans.sites import SITE, all_sites_run_status, read_landing_zone, run_all_sites
+from rollbook.plans.publish import reconcile_batches
+from rollbook.plans.sites import SITE, BulkLoad, all_sites_run_status, read_landing_zone, run_all_sites
 from rollbook.plans.sql import ALL_SITES_RUN_STATUS
+from rollbook.sinks.database import Database, in_process_database
 from rollbook.sinks.ledger import Ledger
 from rollbook.sinks.warehouse import Warehouse
 from tests.awkward import START
@@ -55,11 +57,61 @@ def test_each_site_is_replaced_or_left_alone_as_a_whole(spark, tmp_path):
     assert stored(REPORT_TABLE, "course_name") == [("failing", "Optics"), ("steady", "Botany")]
 
 
-def test_outcomes_are_the_same_with_too_many_paths_to_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("rollbook.operators.records._MAX_BROADCAST_PATHS", 1)
+def test_outcomes_are_the_same_when_the_filter_of_paths_is_overfull(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.records._FILTER_WORDS", 1)
     assert_same_rows(all_sites_run_status(spark, awkward_dir), run_sql(ALL_SITES_RUN_STATUS, awkward_dir))
 
 
+def load_landing_zone(spark, site: DropFolder, **options) -> BulkLoad:
+    """Load ``site`` and all folders beside it."""
+    ledger = Ledger(spark, site.ledger)
+    listing, records = read_landing_zone(spark, str(site.folder.parent), ledger)
+    return run_all_sites(listing, records, Warehouse(spark, site.warehouse), site.exports, ledger, **options)
+
+
+def test_huge_weeks_stay_apart_and_a_garbled_site_is_refused_without_rereading_others(spark, tmp_path):
+    garbled, whole, fractional = (DropFolder(tmp_path, f"landing/{name}") for name in ("latin", "_north", "south"))
+    stuck = garbled.deliver(**{**BATCH, "courses": "course_id,course_name,Café\n".encode("latin-1")})
+    header = BATCH["attendance"].splitlines()[0]
+    whole.deliver(**{**BATCH, "attendance": f"{header}\na1,e1,{2**53},1,1\na2,e1,{2**53 + 1},1,0\n"})
+    fractional.deliver(**{**BATCH, "attendance": f"{header}\na1,e1,2.99999999999999,-1.5,1\n"})
+    load = load_landing_zone(spark, whole)
+    assert sorted(rows_of(load.outcomes.select("folder", "status"))) == [
+        (f"file:{whole.folder}", "loaded"),
+        (f"file:{garbled.folder}", "unreadable"),
+        (f"file:{fractional.folder}", "loaded"),
+    ]
+    assert sorted(rows_of(load.report.drop("folder"))) == [
+        (-1, 2, "Botany", 100.0),
+        (1, 2**53, "Botany", 100.0),
+        (1, 2**53 + 1, "Botany", 0.0),
+    ]
+    _, records = read_landing_zone(spark, str(tmp_path / "landing"), Ledger(spark, whole.ledger))
+    assert set(rows_of(records.select("path"))) == set(zip(stuck))
+
+
+def test_a_site_is_recorded_only_once_the_database_has_it_and_a_retry_doubles_nothing(spark, tmp_path, monkeypatch):
+    transact = Database.transact
+
+    def commit_and_die(*args) -> None:
+        transact(*args)
+        raise OSError("the connection is lost")
+
+    site = DropFolder(tmp_path, "landing/north")
+    site.deliver(**{**BATCH, "courses": "course_id,course_name,credits\nc1,Botany,5\n"})
+    with in_process_database(spark) as database:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="connection is lost"):
+            patch.setattr(Database, "transact", commit_and_die)
+            load_landing_zone(spark, site, database=database)
+        assert Ledger(spark, site.ledger).read().count() == 0
+        load_landing_zone(spark, site, database=database)
+        totals = {name: rest for _, name, *rest in rows_of(reconcile_batches(spark, database, SITE))}
+        assert (len(totals), totals["raw_attendance"], totals[REPORT_TABLE]) == (9, [2, 8], [1, 6])
+        extras = database.read(spark, "ods_courses").select("extra_columns")
+        assert rows_of(extras) == [('[{"name":"credits","value":"5"}]',)]
+    assert Ledger(spark, site.ledger).read().count() == 4
+
+
 def batches_by_simulation(files: list[tuple], folder: str) -> list[tuple]:
     ledger, batches = set(), []
     mine = [(time, path) for path, time, size in files if size and path.startswith(f"{folder}/")]
