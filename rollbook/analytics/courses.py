@@ -58,13 +58,8 @@ def overlaps(enrollments: DataFrame, tile_size: int = pairs.TILE_SIZE) -> DataFr
     """
     taken = materialize(filled(enrollments.select("student_id", "course_id")).distinct())
     timetables = pairs.tiles(taken, "student_id", "course_id", tile_size)
-    side_a, side_b = (timetables.toDF("student_id", f"tile_{side}", f"members_{side}") for side in "ab")
-    weighted = (
-        side_a.join(side_b.hint("merge"), "student_id")
-        .where(F.col("tile_a") <= F.col("tile_b"))
-        .groupBy("members_a", "members_b", (F.col("tile_a") == F.col("tile_b")).alias("same_tile"))
-        .agg(F.count("*").alias("students"))
-    )
+    tile_pairs = pairs.within_groups(timetables, "student_id")
+    weighted = tile_pairs.groupBy(*tile_pairs.columns).agg(F.count("*").alias("students"))
     sizes = taken.groupBy("course_id").count()
     in_either = F.col("size_a") + F.col("size_b") - F.col("shared_students")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.entities import ATTENDANCE, COURSES, ENROLLMENTS, Batch
 from rollbook.operators.layers import ods_attendance
 from rollbook.operators.report import with_default_periods
-from rollbook.operators.skew import HotKeys, salted_join
+from rollbook.operators.skew import SALT, HotKeys, salted_join
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_batch
@@ -34,9 +34,8 @@ def enrolled_marks(attendance: DataFrame, enrolled: DataFrame) -> DataFrame:
     # Unless it is stored, Spark guesses the size of a join far too high and takes the marks for the smaller side.
     enrolled = materialize(enrolled)
     hot = HotKeys.find(attendance, "enrollment_id")
-    ordinary_marks, hot_marks = (ods_attendance(raw).select(*ATTENDANCE.columns) for raw in hot.split(attendance))
-    key = ["enrollment_id"]
-    return ordinary_marks.join(enrolled, key).union(salted_join(hot_marks, enrolled, key, hot))
+    marks = ods_attendance(hot.spread(attendance)).select(*ATTENDANCE.columns, SALT)
+    return salted_join(marks, enrolled, ["enrollment_id"], hot)
 
 
 def facts(batch: Batch) -> DataFrame:

@@ -1,25 +1,50 @@
 """Listing matched pairs, for results that are defined as pairs, without leaving a large group to one task.
 
-Members are packed into tiles of bounded size. Callers join the tiles of groups that are known to match,
-and `expand` deals the joined tiles out to all tasks. Every pair that is made belongs to the result.
+Members are packed into tiles of bounded size. Two tiles meet under a join key that holds both their numbers,
+so even the tiles of one group are paired by all tasks. Every pair that is made belongs to the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.skew import balanced_join
 from rollbook.session import shuffle_partitions
 
 TILE_SIZE = 256
 
 
 def tiles(rows: DataFrame, group: str, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pack distinct rows into ``group``, ``tile`` and about ``tile_size`` sorted ``members``."""
-    large = rows.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where(F.col("tiles") > 1)
-    tile = F.pmod(F.xxhash64(member), F.coalesce("tiles", F.lit(1))).alias("tile")
-    members = F.sort_array(F.collect_list(member)).alias("members")
-    return rows.join(large, group, "left").groupBy(group, tile).agg(members)
+    """Pack distinct rows into ``group``, ``last_tile``, ``tile`` and about ``tile_size`` sorted ``members``."""
+    last = F.ceil(F.count("*") / tile_size) - 1
+    large = rows.groupBy(group).agg(last.alias("last_tile")).where(F.col("last_tile") > 0)
+    sized = balanced_join(rows, large, group, "left").fillna(0, "last_tile")
+    tile = F.pmod(F.xxhash64(member), F.col("last_tile") + 1).alias("tile")
+    return sized.groupBy(group, "last_tile", tile).agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+
+def within_groups(packed: DataFrame, group: str) -> DataFrame:
+    """``members_a``, ``members_b`` and ``same_tile`` for each tile with itself and its group's later tiles."""
+    tile = F.col("tile")
+    side_a = packed.select(group, tile, _numbers(tile, F.col("last_tile")), "members")
+    side_b = packed.select(group, _numbers(F.lit(0), tile), tile, "members")
+    keys = [group, "tile_a", "tile_b"]
+    met = side_a.toDF(*keys, "members_a").join(side_b.toDF(*keys, "members_b").hint("merge"), keys)
+    return met.select("members_a", "members_b", (F.col("tile_a") == F.col("tile_b")).alias("same_tile"))
+
+
+def across_groups(packed: DataFrame, group: str, matches: DataFrame) -> DataFrame:
+    """The same columns for all tiles of one group with all of the other, for two columns of matching groups."""
+    met = matches.toDF("group_a", "group_b")
+    sizes = packed.select(group, "last_tile").distinct()
+    for side in "ab":
+        met = met.join(sizes.toDF(f"group_{side}", f"last_{side}"), f"group_{side}")
+    for side in "ab":
+        keys = [f"group_{side}", f"tile_{side}"]
+        members = packed.select(group, "tile", "members").toDF(*keys, f"members_{side}")
+        met = met.withColumn(keys[1], _numbers(F.lit(0), F.col(f"last_{side}"))).join(members.hint("merge"), keys)
+    return met.select("members_a", "members_b", F.lit(False).alias("same_tile"))
 
 
 def expand(tile_pairs: DataFrame) -> DataFrame:
@@ -35,3 +60,7 @@ def expand(tile_pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select(
         *others, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
+
+
+def _numbers(first: Column, last: Column) -> Column:
+    return F.explode_outer(F.sequence(first.cast("long"), last))

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from rollbook.entities import PERIOD_COLUMNS, REPORT_KEYS
 from rollbook.functions.marks import attendance_pct, period
 from rollbook.operators.layers import ods_attendance
-from rollbook.operators.skew import per_key
+from rollbook.operators.skew import SALT, HotKeys, salted_join
+from rollbook.session import concurrently
 
 _TALLY_KEYS = ("enrollment_id", *PERIOD_COLUMNS)
+# Each row of an enrollment meets all its weeks, so far fewer rows than usual make it hot.
+_MANY_VERSIONS = 400
 
 
 def with_default_periods(marks: DataFrame) -> DataFrame:
@@ -43,20 +46,23 @@ def sum_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def course_counts(
-    tallies: DataFrame, enrollments: DataFrame, courses: DataFrame, scope: Sequence[str] = ()
+    tallies: DataFrame,
+    enrollments: DataFrame,
+    courses: DataFrame,
+    scope: Sequence[str] = (),
+    much_marked: HotKeys = HotKeys("enrollment_id"),
+    much_listed: HotKeys | None = None,
 ) -> DataFrame:
     """The tallies summed per semester, week and course name, given ODS enrollments and courses.
 
     Marks of unknown enrollments or courses drop out, and courses of one name merge. ``scope`` names
-    columns within which ids are valid, such as the site.
+    columns within which ids are valid, such as the site. The tallies must be summed or come from marks
+    that ``much_marked`` has spread. The enrollments with many rows, ``much_listed``, are looked for if not given.
     """
     counts = _counts(tallies, scope)
-    versions = enrollments.groupBy(*scope, "enrollment_id", "course_id").agg(F.count("*").alias("versions"))
-    per_course = (
-        tallies.join(versions, [*scope, "enrollment_id"])
-        .groupBy(*scope, "course_id", *PERIOD_COLUMNS)
-        .agg(*(F.sum(F.col(name) * F.col("versions")).alias(name) for name in counts))
-    )
+    matched = with_courses(tallies, enrollments, scope, much_marked, much_listed or find_much_listed(enrollments))
+    totals = (F.sum(F.col(name) * F.col("versions")).alias(name) for name in counts)
+    per_course = matched.groupBy(*scope, "course_id", *PERIOD_COLUMNS).agg(*totals)
     return (
         per_course.join(named_courses(courses).select(*scope, "course_id", "course_name"), [*scope, "course_id"])
         .groupBy(*scope, *REPORT_KEYS)
@@ -64,16 +70,37 @@ def course_counts(
     )
 
 
+def with_courses(
+    tallies: DataFrame, enrollments: DataFrame, scope: Sequence[str], much_marked: HotKeys, much_listed: HotKeys
+) -> DataFrame:
+    """Each tally with every ``course_id`` of its enrollment and that course's number of ``versions`` there."""
+    key = [*scope, "enrollment_id"]
+    versions = enrollments.groupBy(*key, "course_id").agg(F.count("*").alias("versions"))
+    if much_listed.rows:
+        # An enrollment may be hot on both sides. Summing makes its tallies few enough to be the copied side.
+        return salted_join(versions, sum_tallies(tallies, scope), key, much_listed)
+    return salted_join(tallies, versions, key, much_marked)
+
+
+def find_much_listed(enrollments: DataFrame) -> HotKeys:
+    """The enrollments, such as a guest card's, that are listed for very many students or courses."""
+    return HotKeys.find(enrollments, "enrollment_id", _MANY_VERSIONS)
+
+
+def hot_enrollments(attendance: DataFrame, enrollments: DataFrame) -> list[HotKeys]:
+    """The much marked and the much listed enrollments, for `course_counts`."""
+    searches = [lambda: HotKeys.find(attendance, "enrollment_id"), lambda: find_much_listed(enrollments)]
+    return concurrently(attendance.sparkSession, lambda search: search(), searches)
+
+
 def weekly_counts(attendance: DataFrame, enrollments: DataFrame, courses: DataFrame, **also_count: Column) -> DataFrame:
     """``marks`` and ``present_marks`` per semester, week and course name, straight from raw tables.
 
-    One shuffle of the marks serves both their deduplication and the join. Only hot enrollments are
-    summed before it: all others have about one mark a week anyway.
+    The marks are read in full once, and one shuffle of them serves both their deduplication and the join.
     """
-    tallies = per_key(
-        attendance, "enrollment_id", lambda raw: mark_tallies(ods_attendance(raw), **also_count), sum_tallies
-    )
-    return course_counts(tallies, enrollments.distinct(), courses.distinct())
+    much_marked, much_listed = hot_enrollments(attendance, enrollments)
+    tallies = mark_tallies(ods_attendance(much_marked.spread(attendance)), [SALT], **also_count)
+    return course_counts(tallies, enrollments.distinct(), courses.distinct(), (), much_marked, much_listed)
 
 
 def as_report(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -82,4 +109,4 @@ def as_report(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def _counts(tallies: DataFrame, scope: Sequence[str]) -> list[str]:
-    return [name for name in tallies.columns if name not in (*scope, *_TALLY_KEYS)]
+    return [name for name in tallies.columns if name not in (*scope, *_TALLY_KEYS, SALT)]

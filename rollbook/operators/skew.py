@@ -18,7 +18,7 @@ from rollbook.session import shuffle_partitions
 HOT_ROWS = 20_000
 # A key with more rows than this is too much for a task.
 _ROWS_PER_TASK = 2_000_000
-# Every key beyond this many holds under 0.1% of the rows and is left to Spark's adaptive skew handling.
+# Keys beyond this many are not told apart: all are treated like the smallest that is tracked.
 _TRACKED_KEYS = 1_000
 # How many of its rows a key of the smallest hot size is expected to show in the estimate.
 _SIGHTINGS = 20
@@ -26,7 +26,7 @@ _SIGHTINGS = 20
 _SALTS_PER_PARTITION = 64
 # A lookup row is copied once for this many rows of its key.
 _ROWS_PER_SALT = 64
-_SALT = "skew_salt"
+SALT = "skew_salt"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -39,9 +39,9 @@ class HotKeys:
     rows: Mapping[Hashable, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, frame: DataFrame, column: str) -> HotKeys:
-        """Estimate which values have at least `HOT_ROWS` rows, in one scan of that column."""
-        fraction = _SIGHTINGS / HOT_ROWS
+    def find(cls, frame: DataFrame, column: str, hot_rows: int = HOT_ROWS) -> HotKeys:
+        """Estimate which values have at least ``hot_rows`` rows, in one scan of that column."""
+        fraction = _SIGHTINGS / hot_rows
         counts = frame.select(column).dropna().sample(fraction, seed=0).groupBy(column).count()
         hottest = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count")).take(_TRACKED_KEYS)
         return cls(column, {value: int(sightings / fraction) for value, sightings in hottest})
@@ -50,11 +50,18 @@ class HotKeys:
         key = F.col(self.column)
         return key.isNull() | key.isin(*self.rows)
 
+    def untracked_rows(self) -> int:
+        """The most rows that a key can have without being listed because the list was full; else 0."""
+        return min(self.rows.values()) if len(self.rows) >= _TRACKED_KEYS else 0
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add `SALT` and partition by the column and it, which serves both a `distinct` and a `salted_join`."""
+        return _salted(rows, self).repartition(self.column, SALT)
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that are safe to partition by the column, so partitioned, and the rest as they are."""
         # A list full of huge keys may have left others out, and then no row is known to be safe.
-        overflows = len(self.rows) >= _TRACKED_KEYS and min(self.rows.values()) > _ROWS_PER_TASK
-        unsafe = F.lit(True) if overflows else self.matches()
+        unsafe = F.lit(True) if self.untracked_rows() > _ROWS_PER_TASK else self.matches()
         return rows.where(~unsafe).repartition(self.column), rows.where(unsafe)
 
 
@@ -77,9 +84,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotK
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
-    if not hot.rows and how in ("inner", "left_semi"):
-        return rows.join(lookup, list(on), how)
-    return _salted(rows, hot).join(_copied(lookup, hot), [*on, _SALT], how).drop(_SALT)
+    if SALT not in rows.columns:
+        if not hot.rows and how in ("inner", "left_semi"):
+            return rows.join(lookup, list(on), how)
+        rows = _salted(rows, hot)
+    return rows.join(_copied(lookup, hot), [*on, SALT], how).drop(SALT)
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -94,11 +103,11 @@ def repeated_join(rows: DataFrame, on: Sequence[str], hot: HotKeys) -> Iterator[
     ``rows`` are partitioned and sorted once and cached, so that each join shuffles only its lookup.
     They should come from a stored table, from which a lost executor's share is then rebuilt.
     """
-    keys = [*on, _SALT]
+    keys = [*on, SALT]
     partitions = min(shuffle_partitions(rows.sparkSession), 1 + rows.count() // HOT_ROWS)
     prepared = _salted(rows, hot).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
-        yield lambda lookup: prepared.join(_copied(lookup, hot), keys).drop(_SALT)
+        yield lambda lookup: prepared.join(_copied(lookup, hot), keys).drop(SALT)
     finally:
         prepared.unpersist()
 
@@ -111,22 +120,22 @@ def with_group_totals(
     Each total is a function and its argument, as in ``size=(F.sum, F.lit(1))``. The function must
     also merge its own partial results, as sum, min and max do. Group columns must not be null.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.hash("*"), F.lit(_most_salts(rows))))
-    partial = salted.groupBy(*group, _SALT).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
+    salted = rows.withColumn(SALT, F.pmod(F.hash("*"), F.lit(_most_salts(rows))))
+    partial = salted.groupBy(*group, SALT).agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
     whole_group = Window.partitionBy(*group)
     merged = partial.withColumns({name: merge(name).over(whole_group) for name, (merge, _) in totals.items()})
-    return salted.join(merged, [*group, _SALT]).drop(_SALT)
+    return salted.join(merged, [*group, SALT]).drop(SALT)
 
 
 def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
     # A null key matches nothing, so its rows can go anywhere and need no copies.
     salt = F.when(F.col(hot.column).isNull(), F.hash("*")).otherwise(F.pmod(F.hash("*"), _salts(rows, hot)))
-    return rows.withColumn(_SALT, salt)
+    return rows.withColumn(SALT, salt)
 
 
 def _copied(lookup: DataFrame, hot: HotKeys) -> DataFrame:
     every_salt = F.sequence(F.lit(0), _salts(lookup, hot) - 1)
-    return lookup.where(F.col(hot.column).isNotNull()).withColumn(_SALT, F.explode(every_salt))
+    return lookup.where(F.col(hot.column).isNotNull()).withColumn(SALT, F.explode(every_salt))
 
 
 def _salts(rows: DataFrame, hot: HotKeys) -> Column:
@@ -135,7 +144,8 @@ def _salts(rows: DataFrame, hot: HotKeys) -> Column:
         return F.lit(1)
     most = _most_salts(rows)
     numbers = F.lit([min(most, 1 + count // _ROWS_PER_SALT) for count in hot.rows.values()])
-    return F.when(hot.matches(), F.map_from_arrays(F.lit(list(hot.rows)), numbers)[F.col(hot.column)]).otherwise(1)
+    tracked = F.map_from_arrays(F.lit(list(hot.rows)), numbers)[F.col(hot.column)]
+    return F.when(hot.matches(), tracked).otherwise(min(most, 1 + hot.untracked_rows() // _ROWS_PER_TASK))
 
 
 def _most_salts(rows: DataFrame) -> int:

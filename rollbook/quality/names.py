@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import normalized_name
@@ -43,15 +43,9 @@ def matching_students(students: DataFrame, tile_size: int = pairs.TILE_SIZE) ->
     """
     named = _named_students(students)
     holders = materialize(pairs.tiles(named, "name", "student_id", tile_size))
-    side_a, side_b = (holders.toDF(f"name_{side}", f"tile_{side}", f"members_{side}") for side in "ab")
-    equal = side_a.join(side_b, (F.col("name_a") == F.col("name_b")) & (F.col("tile_a") <= F.col("tile_b")))
-    close_names = one_edit_apart(holders.select("name")).toDF("name_a", "name_b")
-    close = close_names.join(side_a, "name_a").join(side_b, "name_b")
-
-    def tile_pairs(matched: DataFrame, distance: int, same_tile: Column) -> DataFrame:
-        return matched.select("members_a", "members_b", same_tile.alias("same_tile"), F.lit(distance).alias("distance"))
-
-    matches = tile_pairs(equal, 0, F.col("tile_a") == F.col("tile_b")).union(tile_pairs(close, 1, F.lit(False)))
+    equal = pairs.within_groups(holders, "name")
+    close = pairs.across_groups(holders, "name", one_edit_apart(holders.select("name")))
+    matches = equal.withColumn("distance", F.lit(0)).union(close.withColumn("distance", F.lit(1)))
     return (
         pairs.expand(matches)
         .groupBy(F.col("a").alias("student_id_a"), F.col("b").alias("student_id_b"))

@@ -14,11 +14,12 @@ from rollbook.analytics.contacts import trace_contacts
 from rollbook.analytics.courses import overlaps
 from rollbook.analytics.facts import attendance_facts
 from rollbook.analytics.trace import grouped_presence
+from rollbook.operators import pairs
 from rollbook.operators.components import connected_components
-from rollbook.operators.report import weekly_counts
+from rollbook.operators.report import hot_enrollments, mark_tallies, weekly_counts, with_courses
 from rollbook.operators.sequences import number_rows
 from rollbook.operators.similarity import one_edit_apart
-from rollbook.operators.skew import HotKeys, per_key, repeated_join, salted_join, with_group_totals
+from rollbook.operators.skew import SALT, HotKeys, per_key, repeated_join, salted_join, with_group_totals
 from rollbook.quality import sql as quality_sql
 from rollbook.quality.names import matching_students
 from rollbook.session import settings_applied
@@ -87,7 +88,7 @@ def test_rows_of_a_large_group_are_numbered_across_tasks(skewed):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("hot", [["E0", "EG", "C0", "S0", "A1"], [f"E{n}" for n in range(1, 1001)]])
 def test_results_do_not_depend_on_which_keys_count_as_hot(spark, awkward_dir, monkeypatch, hot):
-    monkeypatch.setattr(HotKeys, "find", lambda _, column: HotKeys(column, dict.fromkeys(hot, 10**9)))
+    monkeypatch.setattr(HotKeys, "find", lambda _, column, *limit: HotKeys(column, dict.fromkeys(hot, 10**9)))
     assert_same_rows(grouped_presence(spark, awkward_dir), run_sql(analytics_sql.GROUPED_PRESENCE, awkward_dir))
     assert_same_rows(attendance_facts(spark, awkward_dir), run_sql(analytics_sql.ATTENDANCE_FACTS, awkward_dir))
 
@@ -108,6 +109,32 @@ def test_keys_repeated_on_both_sides_multiply_counts_but_not_work(spark, table):
     assert rows_of(counts) == [(1, 1, "Botany", 200_000**2, 200_000**2 // 2)]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("courses", [1, 10_000])
+def test_guest_card_is_balanced_in_the_report_however_many_courses_list_it(spark, courses):
+    guest = F.lit("guest").alias("enrollment_id")
+    marks = spark.range(40_000).select("id", guest).selectExpr("*", "1 semester_id", "id % 5 week_id", "true is_present")
+    listed = spark.range(courses).select(guest, F.col("id").alias("course_id"))
+    much_marked, much_listed = hot_enrollments(marks, listed)
+    tallies = mark_tallies(much_marked.spread(marks), [SALT])
+    assert largest_share(with_courses(tallies, listed, (), much_marked, much_listed)) < 0.2
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_keys_that_did_not_fit_on_the_list_of_hot_ones_are_still_spread(spark, skewed):
+    full = HotKeys("key", dict.fromkeys(range(-1_000, 0), 10**9))
+    assert largest_share(salted_join(skewed, spark.range(1).toDF("key"), ["key"], full)) < 0.2
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_tiles_of_one_group_are_paired_by_all_tasks(spark, table):
+    packed = pairs.tiles(spark.range(4_000).selectExpr("id % 2 AS name", "id"), "name", "id", tile_size=50)
+    within = pairs.within_groups(packed, "name")
+    across = pairs.across_groups(packed, "name", table("a long, b long", [(0, 1)]))
+    assert (within.count(), across.count()) == (40 * 41, 40 * 40)
+    assert largest_share(within) < 0.16 and largest_share(across) < 0.3
+
+
 @pytest.mark.parametrize("last_links", [0, 50])
 def test_components_of_a_long_chain_a_star_and_a_pair(table, last_links):
     chain = random.Random(0).sample(range(300), 300)

@@ -39,7 +39,8 @@ def test_no_cross_join_python_or_single_task(plan_of, name):
 
 def test_report_shuffles_ordinary_marks_once_for_deduplication_and_join(plan_of):
     plan = plan_of("grouped_presence")
-    from_join_to_scan = plan[plan.index("SortMergeJoin [enrollment_id") : plan.index(scans(plan, "attendance")[0])]
+    (marks_scan,) = scans(plan, "attendance")
+    from_join_to_scan = plan[plan.index("SortMergeJoin [enrollment_id") : plan.index(marks_scan)]
     assert from_join_to_scan.count("Exchange") == 1
     assert all("IsNotNull(course_name)" in scan for scan in scans(plan, "courses"))
 
