@@ -1,4 +1,4 @@
-"""Logistic regression that reads its examples once."""
+"""Logistic regression whose result is a column expression."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Features are clipped to this distance from 0 and, for training, snapped to multiples of the step.
-_FEATURE_LIMIT = 4.0
-_FEATURE_STEP = 0.5
 # Sums taken in another order differ in their last bits; this keeps that out of the predictions.
 _COEFFICIENT_DIGITS = 5
 
@@ -25,22 +22,19 @@ def log_odds(hits: Column, trials: Column, prior_rate: float, prior_trials: floa
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column:
     """Learn ``outcome``, a share from 0 to 1, and return the expression that predicts it from the features.
 
-    The examples are summed into the cells of a fixed grid, so the optimizer's passes run over weighted
-    cells, whose number does not grow with the data. A null feature counts as 0.
+    All examples are used with their features as they are. A null feature counts as 0.
     """
-    limit = F.lit(_FEATURE_LIMIT)
-    values = [F.least(F.greatest(F.zeroifnull(name), -limit), limit) for name in features]
-    snapped = [(F.rint(value / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name, value in zip(features, values)]
+    values = [F.zeroifnull(name).cast("double") for name in features]
     # One undecided example keeps the fit defined where there are no examples, or only of one outcome.
     undecided = examples.sparkSession.range(1, numPartitions=1).select(*(F.lit(0.0) for _ in features), F.lit(0.5))
-    cells = (
-        examples.select(*snapped, outcome.cast("double").alias("outcome"))
+    weights = F.posexplode(F.array(1 - F.col("outcome"), F.col("outcome"))).alias("label", "weight")
+    weighted = (
+        examples.select(*values, outcome.cast("double"))
         .union(undecided)
-        .groupBy(*features)
-        .agg(F.array(F.sum(1 - F.col("outcome")), F.sum("outcome")).alias("weights"))
-        .select(array_to_vector(F.array(*features)).alias("features"), F.posexplode("weights").alias("label", "weight"))
+        .toDF(*features, "outcome")
+        .select(array_to_vector(F.array(*features)).alias("features"), weights)
         .where(F.col("weight") > 0)
     )
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(cells)
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50).fit(weighted)
     terms = (round(float(weight), _COEFFICIENT_DIGITS) * value for weight, value in zip(model.coefficients, values))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _COEFFICIENT_DIGITS)))))

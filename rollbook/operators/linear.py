@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize_measured
+from rollbook.sources.scratch import materialize_measured, release
 
 
 def conjugate_gradients(
@@ -24,6 +24,7 @@ def conjugate_gradients(
     vector, residual, zero = F.col("vector"), F.col("residual"), F.lit(0.0)
     state = system.withColumns({"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero})
     step = previous_norm = None
+    stored: list[DataFrame] = []
     for _ in range(max_steps):
         state, found = materialize_measured(
             multiply(state.withColumn("vector", residual / F.col("diagonal"))),
@@ -31,6 +32,8 @@ def conjugate_gradients(
             curvature=F.sum(F.col("product") * vector),
             worst=F.zeroifnull(F.max(F.abs(vector))),
         )
+        release(*stored)
+        stored = [state]
         if found["worst"] <= tolerance:
             return state.select(*system.columns, "solution")
         norm = found["norm"]

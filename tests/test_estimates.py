@@ -11,6 +11,7 @@ from rollbook.analytics.enrollments import PERCENTILES, approx_attendance_quanti
 from rollbook.analytics.students import approx_distinct_attendees, distinct_attendees
 from rollbook.models.adjusted import adjusted_course_attendance
 from rollbook.models.imputation import presence_imputation
+from rollbook.models.logistic import fit_probability
 from rollbook.models.patterns import attendance_pattern_clusters, pattern_clusters
 from rollbook.models.risk import absence_risk_model, absence_risks
 from rollbook.quality.keys import approx_hot_keys, frequent_values
@@ -149,3 +150,9 @@ def test_clusters_are_tight_and_equal_patterns_share_one(spark, folder):
 def test_fewer_patterns_than_clusters(table):
     marks = table("attendance", [("a", "e1", 1, 1, 1), ("b", "e2", 1, 5, None), ("c", "e3", 1, 1, 0)])
     assert sorted(rows_of(pattern_clusters(marks))) == [("e1", 1, 1.0, 1), ("e2", 1, 1.0, 1), ("e3", 1, 0.0, 2)]
+
+
+def test_logistic_fit_sees_small_differences_between_large_features(spark):
+    examples = spark.range(400).selectExpr("10 + id % 2 / 10 AS feature", "id % 2 AS outcome")
+    chance = fit_probability(examples, ["feature"], examples["outcome"])
+    assert sorted(rows_of(examples.select("outcome", chance > 0.5).distinct())) == [(0, False), (1, True)]
