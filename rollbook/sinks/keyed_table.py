@@ -19,6 +19,7 @@ class KeyedTable:
     A merge writes only its changes, never touches earlier files, and counts only once its commit
     marker exists. So a merge that stops is invisible, and one that is repeated is applied once.
     Every ``compact_every`` merges the whole table is written anew, which bounds the cost of reading.
+    That also starts a new generation of markers, so finding the live ones does not get slower with time.
     There must be one writer at a time.
     """
 
@@ -31,11 +32,11 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """One more than the number of the last committed merge; 0 before the first."""
-        commits = self._commits()
+        commits = self._live_commits()
         return int(commits[-1].partition(".")[0]) + 1 if commits else 0
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self._live_commits())
 
     def read(self) -> DataFrame:
         live = self._live_commits()
@@ -77,20 +78,33 @@ class KeyedTable:
     def obsolete_folders(self) -> list[str]:
         """Folders that a compaction has replaced, for the storage's retention policy to expire."""
         live = self._live_commits()
-        return self._folders([name for name in self._commits() if name not in live])
+        markers = (self._storage.names_in(self._markers(number)) for number in range(self._generation()[0] + 1))
+        return self._folders([name for names in markers for name in names if name not in live])
 
     def _commit(self, rows: DataFrame, version: int, kind: str, delete_when: Column | None = None) -> None:
         name = _commit_name(version, kind)
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         stamped = rows.withColumns({_DELETED: deleted, _VERSION: F.lit(version).cast("long")})
         stamped.write.mode("overwrite").parquet(f"{self.location}/{name}")
-        self._storage.create_marker(f"{self.location}/_commits/{name}")
-
-    def _commits(self) -> list[str]:
-        return self._storage.names_in(f"{self.location}/_commits")
+        generation = self._generation()[0] + (kind == "whole")
+        self._storage.create_marker(f"{self._markers(generation)}/{name}")
+
+    def _markers(self, generation: int) -> str:
+        return f"{self.location}/_commits" + (f"_{generation}" if generation else "")
+
+    def _generation(self) -> tuple[int, list[str]]:
+        """The number and the markers of the last generation, found by doubling and halving instead of listing."""
+        last, step = 0, 1
+        while self._storage.exists(self._markers(last + step)):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * self._storage.exists(self._markers(last + step))
+        markers = self._storage.names_in(self._markers(last))
+        # A compaction may have stopped between making the folder and its first marker.
+        return (last, markers) if markers or not last else (last - 1, self._storage.names_in(self._markers(last - 1)))
 
     def _live_commits(self) -> list[str]:
-        commits = self._commits()
+        _, commits = self._generation()
         last_whole = max((name for name in commits if name.endswith(".whole")), default="")
         return [name for name in commits if name >= last_whole]
 

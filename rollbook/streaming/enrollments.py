@@ -2,50 +2,38 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.entities import ATTENDANCE
 from rollbook.sinks.warehouse import Warehouse
-from rollbook.sources.storage import Storage
-from rollbook.streaming.runner import append_to, checkpoint_folder, combine_copies, for_each_batch, merge_batch
+from rollbook.streaming.runner import append_to, combine_copies, for_each_batch, merge_batch
 
 ENROLLMENT_SCHEMA = "enrollment_id string, student_id string, course_id string"
 SNAPSHOT_SCHEMA = f"{ENROLLMENT_SCHEMA}, snapshot_at timestamp"
 
 MATCHED_MARKS = "matched_marks"
 LATEST_ENROLLMENTS = "latest_enrollments"
-
-
-@dataclass(frozen=True)
-class Lanes:
-    """Over how many state keys an enrollment's marks are spread; its own rows are kept under each of them.
-
-    A stream cannot see a hot enrollment coming, so all get a few lanes. Those ``known`` to be hot get more.
-    """
-
-    default: int = 4
-    known: Mapping[str, int] = field(default_factory=dict)
-
-    def count(self) -> Column:
-        known = F.create_map(*(F.lit(item) for entry in self.known.items() for item in entry)).cast("map<string,int>")
-        return F.coalesce(F.try_element_at(known, "enrollment_id"), F.lit(self.default))
+# The state keys that an enrollment's marks are spread over.
+LANES = 4096
 
 
 def match_marks(
-    marks: DataFrame, enrollments: DataFrame, warehouse: Warehouse, interval: str | None = None, lanes: Lanes = Lanes()
+    marks: DataFrame, enrollments: DataFrame, warehouse: Warehouse, interval: str | None = None, lanes: int = LANES
 ) -> StreamingQuery:
-    """Append each distinct mark with each distinct row of its enrollment to `MATCHED_MARKS`, whichever came first."""
-    _insist_on_same_lanes(warehouse, lanes)
-    lane_count = lanes.count()
-    spread = combine_copies(marks).distinct().withColumn("lane", F.pmod(F.hash(*ATTENDANCE.columns), lane_count))
-    copied = combine_copies(enrollments).distinct().withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    """Append each distinct mark with each distinct row of its enrollment to `MATCHED_MARKS`, whichever came first.
+
+    A stream cannot see a hot enrollment coming, so every mark takes one of many ``lanes``, and an enrollment's
+    rows are copied to just the lanes that its marks have opened. No enrollment then gets more copies than it
+    has marks, and none has many marks under one state key. The number of lanes may change at a restart.
+    """
+    lane = F.pmod(F.hash(*ATTENDANCE.columns), F.lit(lanes)).alias("lane")
+    spread = combine_copies(marks).distinct().select("*", lane)
+    opened = combine_copies(marks.select("enrollment_id", lane)).distinct()
+    copied = opened.join(combine_copies(enrollments).distinct(), "enrollment_id")
     matches = spread.join(copied, ["enrollment_id", "lane"]).select(*ATTENDANCE.columns, "student_id", "course_id")
     return append_to(matches, warehouse, MATCHED_MARKS, interval)
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.entities import ATTENDANCE, REPORT_KEYS
-from rollbook.functions.marks import attendance_pct, present
+from rollbook.functions.marks import attendance_pct, present, present_by_type
 from rollbook.operators.frames import filled
-from rollbook.operators.layers import ods_attendance
-from rollbook.operators.report import course_counts, mark_tallies, sum_tallies
+from rollbook.operators.report import course_counts, find_much_listed, mark_tallies, sum_tallies
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.sources.scratch import materialize, scratch_scope
-from rollbook.streaming.runner import append_to, combine_copies, for_each_batch, merge_batch
+from rollbook.streaming.runner import append_batch, first_sightings, for_each_batch, merge_batch
 
 MARK_SCHEMA = "attendance_id string, enrollment_id string, semester_id bigint, week_id bigint, is_present bigint"
 
@@ -26,7 +27,13 @@ _TERM = ["enrollment_id", "semester_id"]
 
 def feed_ods(marks: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each distinct mark to `LIVE_ODS` once, however much later a copy of it arrives."""
-    return append_to(ods_attendance(combine_copies(marks)).select(*ATTENDANCE.columns), warehouse, LIVE_ODS, interval)
+    append = partial(append_batch, warehouse.location(LIVE_ODS))
+    return for_each_batch(_new_marks(marks), append, warehouse, LIVE_ODS, interval)
+
+
+def live_ods(warehouse: Warehouse) -> DataFrame:
+    """The table that `feed_ods` keeps."""
+    return warehouse.read(LIVE_ODS).select(*ATTENDANCE.columns)
 
 
 def live_report(warehouse: Warehouse) -> KeyedTable:
@@ -44,19 +51,20 @@ def maintain_report(
     sums first shows Spark their size, so a small batch is broadcast and the large tables are only scanned.
     """
     table = live_report(warehouse)
+    courses, much_listed = materialize(courses.distinct()), find_much_listed(enrollments)
 
     def add_marks(new_marks: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             tallies = materialize(sum_tallies(mark_tallies(new_marks)))
             marked = enrollments.join(tallies, "enrollment_id", "left_semi")
-            counts = course_counts(tallies, marked.distinct(), courses.distinct())
+            counts = course_counts(tallies, marked.distinct(), courses, much_listed=much_listed)
             if table.exists():
                 counts = materialize(counts)
                 before = table.read().join(counts, list(REPORT_KEYS), "left_semi").select(*counts.columns)
                 counts = before.union(counts).groupBy(*REPORT_KEYS).sum("marks", "present_marks").toDF(*counts.columns)
             merge_batch(table, counts.select("*", attendance_pct()), batch_id)
 
-    return for_each_batch(ods_attendance(combine_copies(marks)), add_marks, warehouse, LIVE_REPORT, interval)
+    return for_each_batch(_new_marks(marks), add_marks, warehouse, LIVE_REPORT, interval)
 
 
 def absence_alerts(warehouse: Warehouse) -> KeyedTable:
@@ -95,3 +103,8 @@ def maintain_alerts(
         merge_batch(absence_alerts(warehouse), changed, batch_id, delete_when=F.col("weeks_absent") < min_weeks)
 
     return for_each_batch(updates, store, warehouse, ALERTS, interval)
+
+
+def _new_marks(marks: DataFrame) -> DataFrame:
+    """Copies are judged on raw values, before the flag becomes a boolean."""
+    return first_sightings(marks).withColumn("is_present", present_by_type(marks.schema["is_present"].dataType))

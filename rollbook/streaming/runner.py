@@ -11,11 +11,13 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollbook.session import settings_applied
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
+from rollbook.sources.storage import Storage
 
 # No input is ever dropped as late, so state is never evicted. RocksDB keeps it on disk rather than
 # on the heap, and with a changelog each batch uploads only the state that it changed.
@@ -34,10 +36,22 @@ def read_feed(spark: SparkSession, folder: str, schema: str, batch_bytes: int =
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the batch that first brings it. For use with `for_each_batch`.
+
+    Unlike a stream's `distinct`, an aggregate merges copies before the shuffle, so a flood of them stays off
+    any single task. It also emits a row again whenever a copy arrives; the batches' times tell those apart.
+    """
+    time = F.col("batch_time")
+    groups = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    return groups.agg((F.min(time) == F.max(time)).alias("is_new")).where("is_new").drop("is_new")
+
+
 def combine_copies(rows: DataFrame) -> DataFrame:
     """Merge equal rows that one task reads together, ahead of a stream's `distinct`.
 
     On a stream, `distinct` has no map-side step, so a flood of copies of one row would all go to one task.
+    This is for joins of two streams, which Spark does not let `first_sightings` or any other aggregate precede.
     """
 
     # A nested function travels to the executors by value, so they need not have this package installed.
@@ -73,6 +87,16 @@ def for_each_batch(
     return start(updates.writeStream.outputMode("update").foreachBatch(handle), warehouse, name, interval)
 
 
+def append_batch(location: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch to a Parquet table as the partition ``batch``, whole or not at all, and only once."""
+    storage, partition = Storage(rows.sparkSession, location), f"{location}/batch={batch_id}"
+    with storage.temporary_folder(location, "_batch") as staging:
+        # A repeated batch is written too, since Spark commits its state only when its rows are consumed.
+        rows.write.parquet(f"{staging}/rows")
+        if not storage.exists(partition):
+            storage.rename(f"{staging}/rows", partition)
+
+
 def merge_batch(table: KeyedTable, changes: DataFrame, batch_id: int, delete_when: Column | None = None) -> None:
     """Merge a batch under its number, so that the one batch that a restart may repeat is applied once."""
     if batch_id < table.next_version() - 1:

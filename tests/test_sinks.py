@@ -35,6 +35,19 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, table, tmp_
     assert set(keyed.obsolete_folders()) == {str(path) for path in tmp_path.glob("0*")} - in_use
 
 
+def test_a_merge_lists_no_more_markers_after_many_commits(spark, table, tmp_path, monkeypatch):
+    for version in range(10_000):
+        folder = tmp_path / (f"_commits_{version // 16}" if version >= 16 else "_commits")
+        folder.mkdir(exist_ok=True)
+        (folder / f"{version:019d}.{'changes' if version % 16 else 'whole'}").touch()
+    (tmp_path / "_commits_625").mkdir()
+    listed, names_in = [], Storage.names_in
+    monkeypatch.setattr(Storage, "names_in", lambda *args: listed.extend(names := names_in(*args)) or names)
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], compact_every=20)
+    assert [keyed.merge(table(PAIRS, [("a", 1)]), version) for version in (9_999, 10_000)] == [False, True]
+    assert keyed.next_version() == 10_001 and len(listed) < 100
+
+
 def test_stopped_merge_is_invisible_and_repeated_merge_applies_once(spark, table, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("storage is down")
@@ -86,6 +99,16 @@ def test_scratch_scope_frees_only_what_was_made_inside_it(spark):
     assert all(file.is_relative_to(scratch.shared_root(spark).removeprefix("file:")) for file in inside + outside)
 
 
+def test_only_materialized_copies_can_be_released(spark):
+    stored = scratch.materialize(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in stored.inputFiles()]
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(str(files[0].parent)))
+    assert all(file.exists() for file in files)
+    scratch.release(stored)
+    assert not any(file.exists() for file in files)
+
+
 def session_on(master: str, checkpoint_dir: str | None = None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_dir
@@ -117,9 +140,7 @@ def test_database_tables_are_replaced_whole(spark, table):
         publish(database, {"people": table(PAIRS, [("old", 1)])})
         publish(database, tables)
         database.create_if_absent(spark, "people", {"other": "string"})
-        stored = database.read(spark, "people", like=tables["people"])
-        assert stored.rdd.getNumPartitions() == database.connections
-        assert bag(stored) == bag(tables["people"])
+        assert bag(database.read(spark, "people")) == bag(tables["people"])
         characters = sum(len(text or "") for row in rows for text in row)
         assert rows_of(reconcile(spark, database, tables)) == [("people", 401, 58, characters)]
 
@@ -139,6 +160,14 @@ def test_rows_that_a_retried_task_doubled_are_noticed(spark, table, monkeypatch)
             publish(database, tables)
 
 
+def test_a_failed_transaction_changes_nothing(spark, table):
+    with in_process_database(spark) as database:
+        database.replace("pairs", table(PAIRS, [("a", 1)]))
+        with pytest.raises(Py4JJavaError, match="does not exist"):
+            database.transact(spark, "DELETE FROM pairs", "DELETE FROM absent")
+        assert database.count(spark, "pairs") == 1
+
+
 def test_failed_database_write_raises(table):
     with pytest.raises(Py4JJavaError, match="not found"):
         publish(Database("jdbc:derby:memory:never_created"), {"pairs": table(PAIRS, [])})

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
-from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -14,12 +13,13 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
+from rollbook.sources.storage import Storage
 from rollbook.streaming import arrivals, enrollments, marks
 from rollbook.streaming.runner import combine_copies, merge_batch, read_feed
 from rollbook.streaming.trigger import load_on_arrival
 from tests.awkward import START
 from tests.drop_folder import BATCH, RENAMED_BATCH, DropFolder
-from tests.support import arrow_table, bag, rows_of
+from tests.support import arrow_table, bag, rows_of, shuffle_sizes
 
 
 @pytest.fixture
@@ -47,16 +47,16 @@ def feeder(spark, tmp_path, warehouse):
 
 
 @contextmanager
-def dying_after_a_merge() -> Iterator[None]:
+def dying_after(owner: type, method: str) -> Iterator[None]:
     """Stop a job between storing a batch and telling its checkpoint, so that the restart repeats the batch."""
-    merge = KeyedTable.merge
+    store = getattr(owner, method)
 
-    def merge_and_die(*args, **kwargs):
-        merge(*args, **kwargs)
+    def store_and_die(*args, **kwargs):
+        store(*args, **kwargs)
         raise OSError("the job dies")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="the job dies"):
-        patch.setattr(KeyedTable, "merge", merge_and_die)
+        patch.setattr(owner, method, store_and_die)
         yield
 
 
@@ -67,8 +67,10 @@ def at(minutes: float):
 def test_ods_drops_copies_from_any_earlier_batch(feeder, warehouse):
     feed = feeder(marks.feed_ods, marks.MARK_SCHEMA)
     feed([("a", None, None, 1, 1), ("a", None, None, 1, 1), ("b", "e", 1, 1, 0)])
-    feed([("a", None, None, 1, 1), ("a", None, None, 1, 2)])
-    assert bag(warehouse.read(marks.LIVE_ODS)) == {("a", None, None, 1, True): 2, ("b", "e", 1, 1, False): 1}
+    with dying_after(Storage, "rename"):
+        feed([("a", None, None, 1, 1), ("a", None, None, 1, 2)])
+    feed([("a", None, None, 1, 2)])
+    assert bag(marks.live_ods(warehouse)) == {("a", None, None, 1, True): 2, ("b", "e", 1, 1, False): 1}
 
 
 def test_live_report_counts_late_marks_and_a_repeated_batch_once(feeder, table, warehouse):
@@ -76,7 +78,7 @@ def test_live_report_counts_late_marks_and_a_repeated_batch_once(feeder, table,
     feed = feeder(lambda stream, tables: marks.maintain_report(stream, *fixed, tables), marks.MARK_SCHEMA)
     feed([("a", "e", 1, 1, 1), ("b", "e", 1, 2, None), ("c", "unknown", 1, 1, 0)])
     assert sorted(rows_of(marks.live_report(warehouse).read())) == [(1, week, "Botany", 1, 1, 100.0) for week in (1, 2)]
-    with dying_after_a_merge():
+    with dying_after(KeyedTable, "merge"):
         feed([("a", "e", 1, 1, 1), ("d", "e", 1, 1, 0)])
     feed([("d", "e", 1, 1, 0), ("f", "e", 1, 1, 0)])
     assert sorted(rows_of(marks.live_report(warehouse).read())) == [
@@ -97,14 +99,27 @@ def test_alert_is_raised_shortened_and_withdrawn(feeder, warehouse):
 
 def test_marks_wait_for_their_enrollment(feeder, warehouse):
     schemas = marks.MARK_SCHEMA, enrollments.ENROLLMENT_SCHEMA
-    feed = feeder(partial(enrollments.match_marks, lanes=enrollments.Lanes(known={"e": 9})), *schemas)
+    lanes = iter([9, 4096])
+    feed = feeder(lambda *inputs: enrollments.match_marks(*inputs, lanes=next(lanes)), *schemas)
     early, late = [(f"a{n}", "e", 1, None, None) for n in range(20)], [("b", "e", 1, 2, 2)]
     feed([*early, ("x", None, 1, 1, 1), ("y", "never", 1, 1, 1)], [("e", None, "c1")])
     feed(early + late, [("e", None, "c1"), ("e", "s", "c2")])
     expected = [mark + version for mark in early + late for version in [(None, "c1"), ("s", "c2")]]
     assert bag(warehouse.read(enrollments.MATCHED_MARKS)) == dict.fromkeys(expected, 1)
-    with pytest.raises(ValueError, match="lanes must stay"):
-        feeder(enrollments.match_marks, *schemas)()
+
+
+def test_an_unannounced_hot_enrollment_is_matched_by_all_tasks(feeder, warehouse):
+    feed = feeder(enrollments.match_marks, marks.MARK_SCHEMA, enrollments.ENROLLMENT_SCHEMA)
+    feed([(f"a{number}", "guest", 1, 1, 1) for number in range(3_000)], [("guest", None, "c")])
+    per_task = bag(warehouse.read(enrollments.MATCHED_MARKS).select("_metadata.file_name"))
+    assert per_task.total() == 3_000 and max(per_task.values()) < 1_650
+
+
+def test_flood_of_copies_reaches_the_state_once_per_task(spark, feeder):
+    feed = feeder(marks.feed_ods, marks.MARK_SCHEMA)
+    with shuffle_sizes(spark) as shuffled:
+        feed([("a", "e", 1, 1, 1)] * 50_000)
+    assert 0 < sum(shuffled) < 5
 
 
 def test_flood_of_copies_is_combined_before_the_shuffle(spark):
@@ -139,7 +154,7 @@ def test_late_file_unites_two_sessions(feeder, warehouse):
     others = [("/b/students_1.csv", at(0), 1), ("/b/students_2.csv", at(30.001), 1)]
     feed([("/a/students_1.csv", at(0), 1), ("/a/courses_1.csv", at(0), 2), ("/a/attendance_1.csv", at(60), 4), *others])
     assert sessions.read().count() == 4
-    with dying_after_a_merge():
+    with dying_after(KeyedTable, "merge"):
         feed([("/a/enrollments_1.csv", at(30), 8)])
     feed()
     assert sorted(rows_of(sessions.read())) == [
