@@ -113,7 +113,8 @@ def test_keys_repeated_on_both_sides_multiply_counts_but_not_work(spark, table):
 @pytest.mark.parametrize("courses", [1, 10_000])
 def test_guest_card_is_balanced_in_the_report_however_many_courses_list_it(spark, courses):
     guest = F.lit("guest").alias("enrollment_id")
-    marks = spark.range(40_000).select("id", guest).selectExpr("*", "1 semester_id", "id % 5 week_id", "true is_present")
+    marks = spark.range(40_000).select("id", guest)
+    marks = marks.selectExpr("*", "1 semester_id", "id % 5 week_id", "true is_present")
     listed = spark.range(courses).select(guest, F.col("id").alias("course_id"))
     much_marked, much_listed = hot_enrollments(marks, listed)
     tallies = mark_tallies(much_marked.spread(marks), [SALT])

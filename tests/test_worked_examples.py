@@ -49,7 +49,11 @@ def test_worst_courses_need_10_marks_and_ties_go_by_size_then_name(table):
 def test_moving_rate_goes_by_week_numbers_and_the_previous_figure_by_rows(table):
     counts = [(1, 0, "Art", 2, 2), (1, 2, "Art", 6, 0), (1, 5, "Art", 2, 1)]
     assert bag(trends(table(COUNTS, counts))) == Counter(
-        [(1, 0, "Art", 100.0, None, 1.0, 1.0), (1, 2, "Art", 0.0, 100.0, 0.25, 0.25), (1, 5, "Art", 50.0, 0.0, 0.5, 0.3)]
+        [
+            (1, 0, "Art", 100.0, None, 1.0, 1.0),
+            (1, 2, "Art", 0.0, 100.0, 0.25, 0.25),
+            (1, 5, "Art", 50.0, 0.0, 0.5, 0.3),
+        ]
     )
 
 
@@ -67,16 +71,17 @@ def test_a_class_meets_when_exactly_half_of_it_is_marked(table):
 
 
 def test_copies_are_not_repeated_marks_and_a_blank_flag_contradicts_an_absence(table):
-    marks = [("a", "e", 1, 1, 1)] * 2 + [("b", "e", 1, 2, 1), ("b", "e", 1, 2, 2), ("c", "e", 1, 3, 0), ("d", "e", 1, 3, None)]
+    marks = [("a", "e", 1, 1, 1)] * 2 + [("b", "e", 1, 2, 1), ("b", "e", 1, 2, 2)]
+    marks += [("c", "e", 1, 3, 0), ("d", "e", 1, 3, None)]
     assert bag(repeated_weeks(table("attendance", marks))) == Counter(
         [("e", 1, 2, 2, 1, 0, False), ("e", 1, 3, 2, 2, 1, True)]
     )
 
 
 def test_every_mark_is_accounted_for_and_blank_flags_bound_the_rate(table):
-    enrollments = table("enrollments", [("twice", "s", "c"), ("twice", "t", "c"), ("lost", "s", "?"), ("anon", "s", "n")])
+    enrollments = table("enrollments", [("two", "s", "c"), ("two", "t", "c"), ("lost", "s", "?"), ("anon", "s", "n")])
     courses = table("courses", [("c", "Art"), ("n", None)])
-    flags = [("twice", 1), ("twice", 1), ("twice", 0), ("twice", None), ("twice", 2), ("lost", 1), ("anon", 1), (None, 1)]
+    flags = [("two", 1), ("two", 1), ("two", 0), ("two", None), ("two", 2), ("lost", 1), ("anon", 1), (None, 1)]
     marks = table("attendance", [("m", enrollment, 1, None, flag) for enrollment, flag in flags])
     assert bag(account_for_marks(marks, enrollments, courses)) == Counter([(1, 0, 8, 1, 1, 1, 1, 4, 8)])
     assert bag(blank_flag_rates(marks, enrollments, courses)) == Counter([(1, 0, "Art", 8, 2, 6 / 8, 4 / 6, 4 / 8)])
@@ -119,7 +124,8 @@ def test_a_redelivery_may_differ_in_blank_lines_but_not_in_order_or_folder(table
         "/s/courses_2.csv": ["h", "2", "1"],
         "/t/courses_3.csv": ["h", "1", "2"],
     }
-    assert bag(repeated_deliveries(*files_with(table, contents))) == Counter([("/s/courses_1.csv", "/s/courses_9.csv", 3)])
+    repeated = repeated_deliveries(*files_with(table, contents))
+    assert bag(repeated) == Counter([("/s/courses_1.csv", "/s/courses_9.csv", 3)])
 
 
 def test_each_file_has_the_first_state_that_applies(table):
