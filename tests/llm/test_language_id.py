@@ -73,7 +73,8 @@ def test_odd_rows_each_get_a_prediction(spark, models):
 
 def test_the_whole_text_decides_and_its_label_does_not(spark, models):
     rows = [(1, "the children play " * 300 + "die kinder spielen " * 900, "en"), (2, "ДЕТИ ИГРАЮТ!!", "de")]
-    assert sorted(row[:2] for row in rows_of(identify_languages(documents(spark, rows), models))) == [(1, "de"), (2, "ru")]
+    predicted = identify_languages(documents(spark, rows), models).drop("score")
+    assert sorted(rows_of(predicted)) == [(1, "de"), (2, "ru")]
 
 
 def test_filter_passes_wanted_rows_on_unchanged(spark, models):

@@ -16,8 +16,8 @@ from tests.support import bag, data_dir
 
 FRAGMENTS = (
     "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "it's", "'LL", "'", "e\u0301", "\u0301", "Σ", "İ",
-    "é", "à", "42", "½", "?!", "word", "中", "\U0001f393", " ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2009", "\x85",
-    "\x1f", "\u200b", "\u3000",
+    "é", "à", "42", "½", "?!", "word", "中", "\U0001f393", " ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2009",
+    "\x85", "\x1f", "\u200b", "\u3000",
 )
 
 

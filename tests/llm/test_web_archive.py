@@ -10,7 +10,6 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from rollbook.llm import queries
 from rollbook.llm.warc import read_warc_files, write_warc_files
@@ -61,7 +60,8 @@ def test_written_files_are_well_formed_and_small_payloads_are_not_revisited(spar
         version, *lines = header.decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
         length = int(fields["Content-Length"])
-        assert (version, fields["WARC-Date"], rest[length : length + 4]) == ("WARC/1.1", "2030-01-02T03:04:05Z", b"\r\n\r\n")
+        assert (version, fields["WARC-Date"]) == ("WARC/1.1", "2030-01-02T03:04:05Z")
+        assert rest[length : length + 4] == b"\r\n\r\n"
         records[fields.get("Page-ID")] = {**fields, "body": rest[:length].partition(b"\r\n\r\n")[2].decode()}
         rest = rest[length + 4 :]
     assert {key for key, fields in records.items() if fields["WARC-Type"] != "response"} == {"-2", None}
@@ -94,7 +94,7 @@ def test_foreign_records_come_back_byte_for_byte_with_each_payload_stored_once(s
 
 def test_a_payload_that_does_not_match_its_address_is_noticed(spark, table, tmp_path):
     archive = WebArchive(spark, str(tmp_path))
-    archive.payloads.add(spark.range(1).select(F.sha2(F.lit("true"), 256).alias("digest"), F.lit(b"x").alias("payload")))
+    archive.payloads.add(table("digest string, payload binary", [(hashlib.sha256(b"true").hexdigest(), b"false")]))
     archive.add_pages(table(PAGES, [(1, "http://a.test/", "true")]), CAPTURED_AT)
     with pytest.raises(Exception, match="payload damaged or missing"):
         archive.records().collect()
