@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import portions
+from rollbook.sources.tables import read_table
 
 IDENTITY = ("doc_id", "text_hash")
 IDENTITY_SCHEMA = "doc_id long, text_hash long"
@@ -20,6 +21,13 @@ SPACES = r"\x20\x09-\x0D"
 CHUNK_BYTES = 8 << 20
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, for costly work on each text. One too small to occupy all cores is dealt out to them."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = len(docs.inputFiles()) < cores and docs.rdd.getNumPartitions() <= cores
+    return docs.repartition(cores) if is_small else docs
+
+
 def identity() -> list[Column]:
     """The `IDENTITY` columns, which tell documents apart even where ids are null or used twice."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]

@@ -101,7 +101,7 @@ def link_fingerprints(distinct: DataFrame, count: int, max_distance: int, tile_s
                 a, b = spanning_links(fingerprints, cell_sizes[part], max_distance)
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return materialize(cells.select("members").mapInArrow(compare, "a long, b long"))
+    return cells.select("members").mapInArrow(compare, "a long, b long")
 
 
 def _bucket_masks(count: int, max_distance: int, tile_size: int) -> list[int]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.decontamination import find_leaks
+from rollbook.llm.documents import read_documents
 from rollbook.llm.exact_duplicates import DigestIndex, digest_documents
 from rollbook.llm.language_id import fit_languages, identify_languages
 from rollbook.llm.language_model import fit_ngram_model, score_documents
@@ -38,20 +39,20 @@ _LONG_TEXT = 2_000
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one context window."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), TOKENIZER_FILE)
+    counts = count_tokens(read_documents(spark, data_dir), TOKENIZER_FILE)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is held out of training, to measure the accuracy on."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=4)
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=4)
     predictions = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return predictions.select("doc_id", held_out, "lang_pred", "score")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near copies that it belongs to."""
-    found = find_near_duplicates(read_table(spark, data_dir, "documents"), **SIMHASH)
+    found = find_near_duplicates(read_documents(spark, data_dir), **SIMHASH)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -108,7 +109,7 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_folder: str | Non
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, which ones, and how closely it matches the closest."""
-    found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
@@ -119,7 +120,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a bigram model. A seventh is held out of training."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=7)
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=7)
     model = fit_ngram_model(docs.where(~held_out))
     train_tokens = F.lit(model.smoothing.train_tokens).cast("long").alias("train_tokens")
     scores = score_documents(docs, model)

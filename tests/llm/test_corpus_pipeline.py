@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from rollbook.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, sample_rows
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, sample_rows, words_of
 from tests.support import arrow_table, bag, data_dir, rows_of
 
 
@@ -28,7 +28,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert {1, 2, 3, 9} <= set(raw - identified) <= {row[0] for row in ODD_ROWS}
     assert (identified[6], unique[6], unique[100], unique[900]) == (2, 1, 1, 0)
     assert set(unique - clean) == leaking & set(unique) != set()
-    assert set(mixed.values()) == {1, 2}
+    clean_sizes, mixed_sizes = ([len(words_of(row[1])) for row in table.elements()] for table in rows[3:5])
+    assert max(rows[4].values()) == 2
+    assert 0 <= 1.5 * sum(clean_sizes) - sum(mixed_sizes) < max(clean_sizes)
     assert rows[-1] == rows[-2]
     places = rows_of(tables[-1].select("slot", "shard"))
     assert sorted(places) == [divmod(number, 16) for number in range(mixed.total())]

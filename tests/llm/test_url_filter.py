@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from rollbook.llm.__main__ import main
 from rollbook.llm.queries import URL_RULES
 from rollbook.llm.url_filter import ALLOW, BLOCK, Rule, host_links, host_reputation, judge_urls
-from tests.llm.corpus import with_clashing_columns
-from tests.support import bag, rows_of
+from tests.llm.corpus import sample_rows, with_clashing_columns
+from tests.support import bag, data_dir, rows_of
 
 PAGES = "page_id long, url string, html string"
 RULED = [
@@ -70,3 +71,10 @@ def test_distrust_flows_back_along_links_and_trust_forward(table):
 
 def test_empty_table_and_no_rules(table):
     assert rows_of(judge_urls(table(PAGES, []), [])) == []
+
+
+def test_sample_table_from_the_command_line(spark, tmp_path):
+    main(["url_verdicts", "--data-dir", data_dir("sf0.001"), "--output", str(tmp_path / "verdicts")])
+    verdicts = dict(rows_of(spark.read.parquet(str(tmp_path / "verdicts")).select("page_id", "verdict")))
+    assert sorted(zip(verdicts)) == sorted(sample_rows("pages", "page_id"))
+    assert set(verdicts.values()) == {ALLOW, BLOCK}
