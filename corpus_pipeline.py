@@ -6,14 +6,19 @@ table stays empty, and texts of any length are taken whole.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.decontamination import drop_contaminated
+from rollbook.llm.documents import read_documents
 from rollbook.llm.language_id import fit_languages, keep_languages
 from rollbook.llm.mixing import plan_mix
 from rollbook.llm.near_duplicates import drop_near_duplicates
 from rollbook.llm.queries import MIX, SHARDS, SIMHASH
-from rollbook.llm.sharding import shard_documents
+from rollbook.llm.sharding import shard_documents, write_shards
+from rollbook.session import build_session
 from rollbook.sources.scratch import materialize, release
 from rollbook.sources.tables import read_table
 
@@ -57,10 +62,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet in the shared checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     stored: list[DataFrame] = []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
         release(*stored)
         stored = [docs]
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="the new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
