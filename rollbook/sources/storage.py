@@ -12,6 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Row, SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
+# The folders that this run has made. Nothing outside them can be removed.
+_own_folders: set[str] = set()
 
 
 def escape_glob(path: str) -> str:
@@ -110,6 +112,7 @@ class Storage:
         """Make a folder with an unused name, optionally one that goes when the application ends."""
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)
+        _own_folders.add(folder)
         if until_exit:
             self._fs.deleteOnExit(self._path(folder))
         return folder
@@ -124,5 +127,8 @@ class Storage:
             self.remove_own(folder)
 
     def remove_own(self, folder: str) -> None:
-        """Remove a folder that the caller made itself in this run, under a name that it generated."""
+        """Remove a folder that `new_folder` made in this run, or one directly inside such a folder."""
+        if _own_folders.isdisjoint([folder, folder.rpartition("/")[0]]):
+            raise ValueError(f"{folder} was not made by this run")
         self._fs.delete(self._path(folder), True)
+        _own_folders.discard(folder)

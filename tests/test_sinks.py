@@ -99,7 +99,9 @@ def test_scratch_scope_frees_only_what_was_made_inside_it(spark):
     assert all(file.is_relative_to(scratch.shared_root(spark).removeprefix("file:")) for file in inside + outside)
 
 
-def test_only_materialized_copies_can_be_released(spark):
+def test_only_materialized_copies_can_be_released(spark, tmp_path):
+    with pytest.raises(ValueError, match="not made by this run"):
+        Storage(spark, str(tmp_path)).remove_own(str(tmp_path))
     stored = scratch.materialize(spark.range(3))
     files = [Path(file.removeprefix("file://")) for file in stored.inputFiles()]
     with pytest.raises(KeyError):
