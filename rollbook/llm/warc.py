@@ -37,7 +37,7 @@ def page_head(page: Column, original: Column, sha1: Column, size: Column, captur
     is_revisit = original.isNotNull()
     date = F.lit(captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     http = _headers("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size})
-    reference = {
+    revisited = {
         "WARC-Profile": F.lit(_REVISIT_PROFILE),
         "WARC-Refers-To": _record_id(original, sha1, date),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
@@ -51,7 +51,7 @@ def page_head(page: Column, original: Column, sha1: Column, size: Column, captur
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(sha1)),
         "Page-ID": page["page_id"],
-        **{name: F.when(is_revisit, value) for name, value in reference.items()},
+        **{name: F.when(is_revisit, value) for name, value in revisited.items()},
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(size),
     }
