@@ -4,39 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.file_names import folder_of
-from rollbook.session import settings_applied
+from rollbook.session import concurrently, settings_applied
 from rollbook.sources.storage import Storage, escape_glob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # The lookup is always recursive, or Spark would take a subfolder like "year=2026" for a partition.
 _OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+# The names that are hidden or do not end in ".csv"; only those need to be checked for being folders.
+_NO_PLAIN_CSV = "{[_.]*,?,??,???,*[!.]???,*[!c]??,*[!s]?,*[!v]}"
 _settings_lock = Lock()
 
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
     """The non-empty CSV files in a folder. Subfolders, whatever their names, are entered only if ``recursive``."""
     if recursive:
-        patterns = [escape_glob(root) for root in with_hidden_folders(spark, folder)]
+        paths = with_hidden_folders(spark, folder)
     else:
-        pattern = f"{escape_glob(folder)}/*.csv"
-        patterns = [pattern] if Storage(spark, folder).any_match(pattern) else []
+        paths = [f"{folder}/{name}" for name in Storage(spark, folder).names_in(folder, "*.csv")]
     with listing_in_few_tasks(spark):
-        files = spark.read.load(patterns, "binaryFile", _FILE_SCHEMA, **_OPTIONS)
+        files = spark.read.load([escape_glob(path) for path in paths], "binaryFile", _FILE_SCHEMA, **_OPTIONS)
     return _as_listing(files, folder, recursive)
 
 
 def with_hidden_folders(spark: SparkSession, path: str) -> list[str]:
     """A path and the folders beneath it that Spark reads only if told to, as their names start with _ or a dot."""
-    storage, level, roots = Storage(spark, path), escape_glob(path), [path]
-    while storage.any_match(f"{level}/*/*"):
-        roots += storage.matching_folders(f"{level}/[_.]*")
-        level += "/*"
+    storage = Storage(spark, path)
+
+    def subfolders(folder: str) -> list[str]:
+        entries = (f"{folder}/{name}" for name in storage.names_in(folder, _NO_PLAIN_CSV))
+        return list(filter(storage.is_folder, entries))
+
+    roots, level = [path], [path] if storage.is_folder(path) else []
+    while level:
+        level = list(chain.from_iterable(concurrently(spark, subfolders, level)))
+        roots += filter(_is_hidden, level)
     return roots
 
 
@@ -54,6 +62,10 @@ def watch_files(spark: SparkSession, folder: str, *, recursive: bool = False) ->
     return _as_listing(files, folder, recursive)
 
 
+def _is_hidden(path: str) -> bool:
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
 def _as_listing(files: DataFrame, folder: str, recursive: bool) -> DataFrame:
     if not recursive:
         files = files.where(folder_of() == Storage(files.sparkSession, folder).qualified(folder).rstrip("/"))

@@ -43,21 +43,18 @@ class Storage:
         uri = self._fs.makeQualified(self._path(path)).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
-    def any_match(self, pattern: str) -> bool:
-        return bool(self._fs.globStatus(self._path(pattern)))
-
-    def matching_folders(self, pattern: str) -> list[str]:
-        found = self._fs.globStatus(self._path(pattern)) or ()
-        return [status.getPath().toString() for status in found if status.isDirectory()]
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
 
     def parent(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).getParent().toString()
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
+    def names_in(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names in a folder that match a glob pattern; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        matches = self._fs.listStatus(self._path(folder), self._hadoop.fs.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in matches)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

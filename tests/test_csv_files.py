@@ -78,6 +78,7 @@ def test_ingest_equals_a_scan_character_by_character(spark, tmp_path, monkeypatc
         path.write_bytes(text.encode())
         expected += [(f"file:{path}", *record) for record in records_in(text)]
     (tmp_path / "landing/site/notes.csv").write_text("no snapshot\n")
+    (tmp_path / "landing/site/notes 10:30.txt").write_text("no snapshot either\n")
     stored = ingest_drop_folders(str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse")))
     assert sorted(rows_of(stored)) == sorted(expected)
 
@@ -112,6 +113,7 @@ def test_a_file_that_is_not_utf8_is_unreadable(spark, read, tmp_path):
 def test_flat_listing_does_not_enter_subfolders(spark, tmp_path):
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive/courses_0.csv").write_text("old")
+    (tmp_path / "notes 10:30.txt").write_text("a name that Hadoop's patterns cannot pass")
     assert rows_of(list_files(spark, str(tmp_path))) == []
     (tmp_path / "courses_1.csv").write_text("new")
     assert [Path(file).name for file in list_files(spark, str(tmp_path)).inputFiles()] == ["courses_1.csv"]
