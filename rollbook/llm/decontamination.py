@@ -46,6 +46,7 @@ def find_leaks(
 
     Texts are searched whole. A null or empty one has no leaks, and a repeated document is reported once.
     Items without words match nothing, repeated ones count once, and one shorter than a shingle must occur exactly.
+    Either table may be empty, and other columns play no part.
     """
     items = benchmark.select("item_id", whole_text()).distinct()
     items = items.withColumn("shingles", of_text(lambda texts: _shingle_lists(texts, shingle_words), "array<long>"))

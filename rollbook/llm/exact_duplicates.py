@@ -48,7 +48,8 @@ class DigestIndex:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Admit a batch and return its rows that stay, unchanged, with one row for a repeated document.
 
-        Null, empty and blank texts are all equal, so one of them stays.
+        Null, empty and blank texts are all equal, so one of them stays. Long texts are digested whole.
+        An empty table gives an empty result, and other columns play no part.
         """
         digests = digest_documents(docs)
         self.admit(digests)

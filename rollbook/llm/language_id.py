@@ -104,6 +104,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was
     learned. Of equally likely languages the first by code point wins. Nothing is shuffled.
+    An empty table gives an empty result, and other columns play no part.
     """
     return docs.select("doc_id", models.prediction().alias("prediction")).select("doc_id", "prediction.*")
 

@@ -100,6 +100,7 @@ def score_documents(
 
     A null text counts as empty, and a repeated document is reported once. A model fitted on nothing knows
     only the unknown word, so all its scores are 0.
+    An empty table gives an empty result, and other columns play no part.
     """
 
     def valued(counts: DataFrame) -> DataFrame:

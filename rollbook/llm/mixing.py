@@ -61,6 +61,7 @@ def plan_mix(docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_e
     Words stand between ASCII white space. Documents without words, null texts among them, are never taken,
     and long ones are taken whole or not at all. Null is a source of its own and comes last. A repeated
     document counts once, for the first of its sources. Equal finish times go by source.
+    An empty table gives an empty mix, and other columns play no part.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(given) < 0 or budget_share < 0 or max_epochs < 1:

@@ -55,6 +55,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     all that links reach. It is named after its smallest id, whose document is kept. Null ids come last, and
     the text's hash decides between equal ids. Null and empty texts have fingerprint 0 and are linked like any
     other. Texts are read whole, and the repeats of a document get equal rows.
+    An empty table gives an empty result, and other columns play no part.
     """
     rows = materialize(docs.select(*identity(), fingerprint(shingle_words).alias("fingerprint")))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)

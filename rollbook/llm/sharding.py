@@ -32,7 +32,7 @@ def assign_shards(
     null ends are ignored. A group too large for one shard spills into the others.
 
     Null texts count as empty, a text's length plays no part, and each repeat of a document gets a slot of its
-    own. Ties go by hashes, so a rerun agrees.
+    own. Ties go by hashes, so a rerun agrees. An empty table gives an empty result, and other columns play no part.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

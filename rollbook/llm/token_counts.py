@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent_terms: int = FRE
     word-level and byte-level BPE; other files raise a ValueError.
 
     A null or empty text has no bytes and no tokens, a text of any length is counted whole, and a repeated
-    document is reported once.
+    document is reported once. An empty table gives an empty result, and other columns play no part.
     """
     tokenizer = Tokenizer.from_file(vocabulary_path(tokenizer_file))
     tokenizer.no_truncation()

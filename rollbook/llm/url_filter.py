@@ -47,6 +47,7 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed. Links come from the whole
     ``html``, and null has none. Repeated rows and null ids are judged like any others.
+    An empty table gives an empty result, and other columns play no part.
     """
     urls = materialize(_with_rule(pages.select("page_id", *_host_and_path()), rules))
     links = materialize(host_links(pages))

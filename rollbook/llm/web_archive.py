@@ -34,7 +34,8 @@ class WebArchive:
 
         Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id, then URL,
         becomes the response and the others revisit it. A null html is an empty payload, a null URL is written
-        as ``about:blank``, a null id counts as the smallest, and repeated rows make one record.
+        as ``about:blank``, a null id counts as the smallest, and repeated rows make one record. A page of any
+        length is stored whole, an empty table adds nothing, and other columns play no part.
         """
         page = F.struct(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"))
         bodies = pages.select(page.alias("page"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
