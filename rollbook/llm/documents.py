@@ -68,14 +68,16 @@ def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
     Further columns of ``picks`` are appended and replace any of the same name. Of a document's repeated
     rows one stands for all: the first by the values of its other columns.
     """
-    keyed = docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
+    # Keys of exactly the same type let one shuffle of the texts serve both the window and the join.
+    key_type = f"struct<{IDENTITY_SCHEMA}>"
+    keyed = docs.select(F.struct(*identity()).cast(key_type).alias("key"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
     single = keyed.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
     added = [name for name in picks.columns if name not in IDENTITY]
     row = F.col("row")
     for name in added:
         row = row.withField(name, F.col(name))
-    joined = single.join(picks.select(F.struct(*IDENTITY).alias("key"), *added), "key")
+    joined = single.join(picks.select(F.struct(*IDENTITY).cast(key_type).alias("key"), *added), "key")
     return joined.select(row.alias("row")).select("row.*")
 
 
