@@ -28,6 +28,8 @@ _BITS_PER_ENTRY = 12
 _BITS_SET = 5
 # The most keys that a task holds at once.
 _KEYS_PER_SEGMENT = 1 << 21
+# The filter is broadcast in parcels of about this size, so that it is never gathered in one piece.
+_PARCEL_BYTES = 8 << 20
 _LEVELS = 63
 # The middle of the counts at each level.
 ESTIMATED_COUNTS = np.array([0, *((3 * 2.0 ** (level - 1) - 1) / 2 for level in range(1, _LEVELS + 1))])
@@ -67,21 +69,28 @@ class FrequencyFilter:
 
     def broadcast(self) -> Callable[[np.ndarray], np.ndarray]:
         """Send all ``n_bytes`` to the workers, and return a function by which tasks look up the levels of keys."""
-        # A segment without keys is the empty word at the start.
-        words = np.zeros(1 + self.n_bytes // 8, np.uint64)
-        starts, sizes = np.zeros(self.segments, np.uint64), np.ones(self.segments, np.uint64)
-        end = 1
+        context = self.table.sparkSession.sparkContext
+        # Each segment's parcel, first word and number of words. One without keys is in no parcel.
+        places = np.full((3, self.segments), np.iinfo(np.uint64).max)
+        parcels, held = [], bytearray()
         for segment, bits in self.table.toLocalIterator():
-            own = np.frombuffer(bits, np.uint64)
-            starts[segment], sizes[segment] = end, len(own)
-            words[end : end + len(own)] = own
-            end += len(own)
-        sent = self.table.sparkSession.sparkContext.broadcast((words, starts, sizes))
+            if len(held) >= _PARCEL_BYTES:
+                parcels.append(context.broadcast(held))
+                held = bytearray()
+            places[:, segment] = len(parcels), len(held) // 8, len(bits) // 8
+            held += bits
+        parcels.append(context.broadcast(held))
+        layout = context.broadcast(places)
 
         def levels(keys: np.ndarray) -> np.ndarray:
-            words, starts, sizes = sent.value
-            segment = _segment_of(keys, len(starts))
-            return _levels(words, keys, starts[segment], sizes[segment])
+            parcel_of, starts, sizes = layout.value
+            segments = _segment_of(keys, len(starts))
+            wanted, found = parcel_of[segments], np.zeros(len(keys), np.int8)
+            for number, parcel in enumerate(parcels):
+                own = np.flatnonzero(wanted == number)
+                words = np.frombuffer(parcel.value, np.uint64)
+                found[own] = _levels(words, keys[own], starts[segments[own]], sizes[segments[own]])
+            return found
 
         return levels
 

@@ -74,12 +74,12 @@ def sum_over_terms(
 def _frequencies(docs: DataFrame, tokenize: Tokenize, frequent: pa.Table, values: list[str]) -> DataFrame:
     """For each document a ``summary`` of its frequent terms, and a row per rare ``term`` with its ``frequency``."""
     # Place 0 stands for every rare term.
-    places = {term: place for place, term in enumerate(frequent["term"].to_numpy(), start=1)}
     columns = {name: np.concatenate([[0.0], frequent[name].to_numpy()]) for name in values}
-    shared = docs.sparkSession.sparkContext.broadcast((places, columns))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["term"].combine_chunks(), columns))
 
     def join_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, columns = shared.value
+        listed, columns = shared.value
+        places = {term: place for place, term in enumerate(listed.to_numpy(zero_copy_only=False), start=1)}
         for chunk in chunks(batches):
             terms = tokenize(chunk["text"])
             pairs, frequency = np.unique(terms.text_numbers() << 32 | terms.ids, return_counts=True)
