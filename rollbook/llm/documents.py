@@ -17,7 +17,7 @@ IDENTITY = ("doc_id", "text_hash")
 IDENTITY_SCHEMA = "doc_id long, text_hash long"
 # ASCII white space, for use inside a character class.
 SPACES = r"\x20\x09-\x0D"
-# A task works on this much text at a time, which bounds its memory. A longer text is taken whole, on its own.
+# A task works on this much text at a time, which bounds its memory. No text is ever cut for it.
 CHUNK_BYTES = 8 << 20
 
 
@@ -53,11 +53,11 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in _chunk_slices(batch["text"]))
 
 
-def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int | None = None) -> Column:
     """A column that ``compute`` derives from the whole text, a chunk of documents at a time."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in _chunk_slices(texts)])
+        return pa.concat_arrays([compute(texts[part]) for part in _chunk_slices(texts, chunk_bytes)])
 
     return F.arrow_udf(in_chunks, result_type)(whole_text())
 
@@ -81,5 +81,5 @@ def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def _chunk_slices(texts: pa.Array, chunk_bytes: int | None = None) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).to_numpy(), chunk_bytes or CHUNK_BYTES)

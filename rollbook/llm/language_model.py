@@ -25,6 +25,8 @@ from rollbook.sources.scratch import materialize, materialize_measured
 
 # Every Python worker holds a copy of a broadcast filter.
 MAX_BROADCAST_BYTES = 256 << 20
+# Probing takes some 40 bytes of memory for each byte of text, on top of that copy.
+_SCORED_BYTES = 1 << 20
 # No word holds a space, so none can be mistaken for this.
 _END = " "
 
@@ -129,7 +131,7 @@ def _scores_by_broadcast(docs: DataFrame, ngrams: FrequencyFilter, smoothing: Sm
         levels = levels_of(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
         return smoothing.log_probabilities(levels.reshape(keys.shape), lengths)
 
-    return docs.select(*identity(), of_text(score, "double").alias("score"))
+    return docs.select(*identity(), of_text(score, "double", _SCORED_BYTES).alias("score"))
 
 
 def _scores_by_join(docs: DataFrame, ngrams: FrequencyFilter, smoothing: Smoothing) -> DataFrame:

@@ -54,7 +54,8 @@ def assert_close(rows: list[tuple], expected: list[tuple], score_tolerance: floa
         assert row == (*wanted[:3], pytest.approx(wanted[3], rel=1e-10), pytest.approx(wanted[4], rel=score_tolerance))
 
 
-def test_filter_never_reads_too_low_and_seldom_too_high(spark):
+def test_filter_never_reads_too_low_and_seldom_too_high(spark, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.frequency_filter._PARCEL_BYTES", 5_000)
     counts = np.array([1, 2, 3, 4, 100, 0, 0, 0] * 1_000)
     docs = documents(spark, [(key, f"{key} " * count) for key, count in enumerate(counts.tolist())])
     stored = FrequencyFilter.count(
@@ -70,6 +71,7 @@ def test_without_false_positives_both_ways_of_probing_equal_plain_counting(spark
     monkeypatch.setattr("rollbook.llm.frequency_filter._BITS_PER_ENTRY", 1_024)
     monkeypatch.setattr("rollbook.llm.frequency_filter._KEYS_PER_SEGMENT", 100)
     monkeypatch.setattr("rollbook.llm.documents.CHUNK_BYTES", 300)
+    monkeypatch.setattr("rollbook.llm.language_model._SCORED_BYTES", 300)
     training = ODD_ROWS[:-2] + [(20 + number, "The cat sat on the mat . " * number) for number in range(9)]
     scored = ODD_ROWS + [(20, "the cat sat on the mat ."), (21, ". mat the on sat cat the")]
     model, docs = fit_ngram_model(documents(spark, training), order=3), documents(spark, scored)
