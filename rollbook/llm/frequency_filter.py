@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import scrambled
 from rollbook.llm.documents import chunks, whole_text
 from rollbook.session import shuffle_partitions
-from rollbook.sources.scratch import materialize_counted, materialize_measured
+from rollbook.sources.scratch import materialize_measured
 
 # Together these make about one probe in a hundred falsely positive.
 _BITS_PER_ENTRY = 12
@@ -51,10 +52,9 @@ class FrequencyFilter:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
                 keys, counts = np.unique(keys_of(chunk["text"]), return_counts=True)
-                segment = _segment_of(keys, segments)
-                bounds = np.flatnonzero(np.diff(segment, prepend=-1, append=-1))
+                segment, bounds = _segment_runs(keys, segments)
                 keys, counts = (pa.ListArray.from_arrays(bounds, values.view(np.int64)) for values in (keys, counts))
-                yield pa.record_batch({"segment": segment[bounds[:-1]], "keys": keys, "counts": counts})
+                yield pa.record_batch({"segment": segment, "keys": keys, "counts": counts})
 
         def fill(rows: pa.Table) -> pa.Table:
             keys, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("keys", "counts"))
@@ -94,22 +94,39 @@ class FrequencyFilter:
 
         return levels
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The ``level`` of each distinct ``key``, by sending the keys to their segments. This suits any size."""
-        keys, count = materialize_counted(keys.select("key").distinct())
-        lanes = max(1, math.ceil(count / self.segments / _KEYS_PER_SEGMENT))
-        segment = F.shiftright(F.shiftrightunsigned("key", 32) * self.segments, 32)
-        asked = keys.withColumns({"segment": segment, "lane": F.pmod("key", F.lit(lanes)).cast("int")})
-        copies = self.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    def look_up(
+        self, blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], n_blocks: int, total_keys: int
+    ) -> DataFrame:
+        """Probe a filter of any size, by sending its segments the keys that ``keys_of`` finds in each ``block``.
+
+        A block asks for each distinct key once, in one row per segment, so frequent keys make no segment hot.
+        Its ``levels`` are byte strings that, put end to end, have a byte for each such key in ascending order.
+        """
+        segments = self.segments
+        lanes = max(1, math.ceil(max(total_keys / segments, n_blocks) / _KEYS_PER_SEGMENT))
+
+        def ask(block: pa.Table) -> pa.Table:
+            keys = np.sort(pc.unique(keys_of(block)).to_numpy())
+            segment, bounds = _segment_runs(keys, segments)
+            asker = pa.repeat(block["block"][0], len(segment))
+            packed = pa.ListArray.from_arrays(bounds, keys.view(np.int64))
+            return pa.table({"block": asker, "segment": segment, "keys": packed})
 
         def probe(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            keys = asked["key"].to_numpy().view(np.uint64)
+            keys = pc.list_flatten(asked["keys"]).to_numpy().view(np.uint64)
             words = np.frombuffer(stored["bits"][0].as_py() if stored.num_rows else bytes(8), np.uint64)
-            levels = _levels(words, keys, np.zeros_like(keys), np.full_like(keys, len(words)))
-            return pa.table({"key": asked["key"], "level": levels})
+            levels = _levels(words, keys, np.zeros_like(keys), np.full_like(keys, len(words))).tobytes()
+            bounds = accumulate(pc.list_value_length(asked["keys"]).to_pylist(), initial=0)
+            answers = pa.array([levels[start:end] for start, end in pairwise(bounds)], pa.binary())
+            return asked.select(["block", "segment"]).append_column("levels", answers)
 
+        asked = blocks.groupBy("block").applyInArrow(ask, "block long, segment long, keys array<long>")
+        asked = asked.withColumn("lane", F.pmod("block", F.lit(lanes)).cast("int"))
+        copies = self.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         together = asked.groupBy("segment", "lane").cogroup(copies.groupBy("segment", "lane"))
-        return together.applyInArrow(probe, "key long, level byte")
+        answers = together.applyInArrow(probe, "block long, segment long, levels binary")
+        in_order = F.sort_array(F.collect_list(F.struct("segment", "levels")))["levels"]
+        return answers.groupBy("block").agg(in_order.alias("levels"))
 
 
 def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
@@ -117,6 +134,13 @@ def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> 32) * segments >> 32).view(np.int64)
 
 
+def _segment_runs(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments that sorted keys fall into, and the bounds of each one's run of keys."""
+    segment = _segment_of(keys, segments)
+    bounds = np.flatnonzero(np.diff(segment, prepend=-1, append=-1))
+    return segment[bounds[:-1]], bounds
+
+
 def _entries(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word within its segment, and the bits in it, that stand for each key at a level."""
     hashes = scrambled(keys + level)

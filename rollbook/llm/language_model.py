@@ -11,22 +11,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import ranges, scrambled, starts_of
-from rollbook.llm.documents import IDENTITY, identity, of_text
+from rollbook.llm.documents import IDENTITY, IDENTITY_SCHEMA, identity, of_text, whole_text
 from rollbook.llm.frequency_filter import ESTIMATED_COUNTS, FrequencyFilter
 from rollbook.llm.term_sums import FREQUENT_TERMS, most_frequent, sum_over_terms, term_counts
 from rollbook.llm.terms import Terms, spaced_words
 from rollbook.operators.frames import union_all
-from rollbook.operators.skew import balanced_join
-from rollbook.sources.scratch import materialize, materialize_measured
+from rollbook.sources.scratch import materialize_measured
 
 # Every Python worker holds a copy of a broadcast filter.
 MAX_BROADCAST_BYTES = 256 << 20
 # Probing takes some 40 bytes of memory for each byte of text, on top of that copy.
 _SCORED_BYTES = 1 << 20
+# Without a copy there is room for more text at a time, and the more there is, the fewer n-grams are asked for twice.
+BLOCK_BYTES = 2 << 20
 # No word holds a space, so none can be mistaken for this.
 _END = " "
 
@@ -110,14 +112,18 @@ def score_documents(
 
     frequent = valued(most_frequent(model.token_counts, frequent_terms))
     sums = sum_over_terms(docs, _tokens, frequent, lambda _: valued(model.token_counts))
+    if model.ngrams.n_bytes <= max_broadcast_bytes:
+        scores = _scores_by_broadcast(docs, model.ngrams, model.smoothing)
+    else:
+        sums, total = materialize_measured(sums, n_bytes=F.sum("n_bytes"), n_tokens=F.sum("n_terms"))
+        scores = _scores_by_join(docs, model.ngrams, model.smoothing, total["n_bytes"] or 0, total["n_tokens"] or 0)
     base = sums.select(
         *IDENTITY,
         F.col("n_terms").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"),
         (F.col("log_count") - F.col("n_terms") * math.log10(model.smoothing.unigram_total)).alias("base_score"),
     )
-    probed = _scores_by_broadcast if model.ngrams.n_bytes <= max_broadcast_bytes else _scores_by_join
-    both = union_all([base, probed(docs, model.ngrams, model.smoothing)])
+    both = union_all([base, scores])
     figures = [F.max(name).alias(name) for name in both.columns if name not in IDENTITY]
     return both.groupBy(*IDENTITY).agg(*figures).drop("text_hash")
 
@@ -134,20 +140,33 @@ def _scores_by_broadcast(docs: DataFrame, ngrams: FrequencyFilter, smoothing: Sm
     return docs.select(*identity(), of_text(score, "double", _SCORED_BYTES).alias("score"))
 
 
-def _scores_by_join(docs: DataFrame, ngrams: FrequencyFilter, smoothing: Smoothing) -> DataFrame:
-    def key_lists(texts: pa.Array) -> pa.Array:
-        keys, lengths = _ngram_keys(texts, smoothing.order)
-        return pa.ListArray.from_arrays(np.cumsum([0, *lengths]) * smoothing.order, keys.ravel().view(np.int64))
-
-    def score(level_lists: pa.Array) -> pa.Array:
-        levels = level_lists.flatten().to_numpy().reshape(-1, smoothing.order)
-        return smoothing.log_probabilities(levels, level_lists.value_lengths().to_numpy() // smoothing.order)
-
-    keys = F.posexplode_outer(of_text(key_lists, "array<long>")).alias("place", "key")
-    probes = materialize(docs.select(*identity(), keys))
-    answers = balanced_join(probes, ngrams.look_up(probes), "key").groupBy(*IDENTITY)
-    in_order = answers.agg(F.sort_array(F.collect_set(F.struct("place", "level")))["level"].alias("levels"))
-    return in_order.select(*IDENTITY, F.arrow_udf(score, "double")("levels").alias("score"))
+def _scores_by_join(
+    docs: DataFrame, ngrams: FrequencyFilter, smoothing: Smoothing, n_bytes: int, n_tokens: int
+) -> DataFrame:
+    """Deal the distinct documents, of this total size, into blocks that each probe the filter as one."""
+
+    def members_of(block: pa.Table) -> pa.Table:
+        return pa.Table.from_struct_array(pc.list_flatten(block["members"]))
+
+    def keys_of(block: pa.Table) -> np.ndarray:
+        keys, _ = _ngram_keys(members_of(block)["text"].combine_chunks(), smoothing.order)
+        return keys.ravel()
+
+    def score(block: pa.Table, answer: pa.Table) -> pa.Table:
+        members = members_of(block)
+        keys, lengths = _ngram_keys(members["text"].combine_chunks(), smoothing.order)
+        _, rank = np.unique(keys, return_inverse=True)
+        levels = np.frombuffer(b"".join(answer["levels"][0].as_py()), np.int8)[rank.reshape(keys.shape)]
+        return members.select(IDENTITY).append_column("score", smoothing.log_probabilities(levels, lengths))
+
+    # A document's block follows from its content, so a task that runs again asks for the same keys.
+    n_blocks = 1 + (n_bytes + n_tokens) // BLOCK_BYTES
+    block = F.pmod(F.xxhash64(*IDENTITY), F.lit(n_blocks)).alias("block")
+    members = F.collect_set(F.struct(*IDENTITY, "text")).alias("members")
+    blocks = docs.select(*identity(), whole_text()).groupBy(block).agg(members)
+    answers = ngrams.look_up(blocks, keys_of, n_blocks, smoothing.order * n_tokens)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(score, f"{IDENTITY_SCHEMA}, score double")
 
 
 def _tokens(texts: pa.Array) -> Terms:

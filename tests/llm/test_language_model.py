@@ -7,6 +7,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollbook.llm import queries
@@ -72,6 +73,7 @@ def test_without_false_positives_both_ways_of_probing_equal_plain_counting(spark
     monkeypatch.setattr("rollbook.llm.frequency_filter._KEYS_PER_SEGMENT", 100)
     monkeypatch.setattr("rollbook.llm.documents.CHUNK_BYTES", 300)
     monkeypatch.setattr("rollbook.llm.language_model._SCORED_BYTES", 300)
+    monkeypatch.setattr("rollbook.llm.language_model.BLOCK_BYTES", 20_000)
     training = ODD_ROWS[:-2] + [(20 + number, "The cat sat on the mat . " * number) for number in range(9)]
     scored = ODD_ROWS + [(20, "the cat sat on the mat ."), (21, ". mat the on sat cat the")]
     model, docs = fit_ngram_model(documents(spark, training), order=3), documents(spark, scored)
@@ -91,9 +93,23 @@ def test_sample_table(spark):
     assert_close(rows_of(result.drop_columns(["held_out", "train_tokens"])), counted_scores(training, rows, 2), 0.05)
 
 
-def test_empty_tables(spark):
+def test_a_block_asks_once_for_each_key_and_gets_what_the_broadcast_filter_says(spark, table):
+    def keys_in(texts: pa.Array) -> np.ndarray:
+        return scrambled(np.array(" ".join(texts.to_pylist()).split(), np.uint64))
+
+    texts = ["7 " * 5_000, " ".join(map(str, range(300))), "7 8 9 1000"]
+    stored = FrequencyFilter.count(documents(spark, enumerate(texts[:2])), keys_in, 5_300)
+    blocks = table("block long, text string", list(enumerate(texts)))
+    answers = dict(rows_of(stored.look_up(blocks, lambda block: keys_in(block["text"]), len(texts), 5_304)))
+    levels_of = stored.broadcast()
+    for number, text in enumerate(texts):
+        assert b"".join(answers[number]) == levels_of(np.unique(keys_in(pa.array([text])))).tobytes()
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, -1])
+def test_empty_tables(spark, max_broadcast_bytes):
     nothing = documents(spark, [])
     model = fit_ngram_model(nothing)
-    assert rows_of(score_documents(nothing, model)) == []
+    assert rows_of(score_documents(nothing, model, max_broadcast_bytes)) == []
     unseen = documents(spark, [(1, " ".join(invented_words(0, 3)))])
-    assert rows_of(score_documents(unseen, model)) == [(1, 4, 0, 0.0, 0.0)]
+    assert rows_of(score_documents(unseen, model, max_broadcast_bytes)) == [(1, 4, 0, 0.0, 0.0)]
