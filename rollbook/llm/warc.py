@@ -24,6 +24,8 @@ from rollbook.sources.storage import Storage
 LINE_END = "\r\n"
 # This ends a block of headers, and also a record.
 BLANK_LINE = LINE_END * 2
+# A gzip member ends with the highest byte of its content's length, which is zero below 16 MiB.
+_MEMBER_END = "\0"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 _HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
@@ -88,14 +90,26 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc_files(records: DataFrame, folder: str, compressed: bool = True) -> None:
-    """Write each ``record`` into a new folder, one file per task. A compressed file is a single gzip member."""
+    """Write each ``record`` into a new folder, one file per task.
+
+    Each compressed record is a gzip member of its own, so that an index can point readers at its offset.
+    """
+    stored = F.arrow_udf(_gzip_members, "binary")("record") if compressed else F.col("record")
+    ending, suffix = (_MEMBER_END, ".warc.gz") if compressed else (BLANK_LINE, ".warc")
     # Spark's text writer passes bytes through unchanged, and adds the end of each record as its line separator.
-    unended = F.col("record").substr(F.lit(1), F.length("record") - len(BLANK_LINE)).cast("string")
-    records.select(unended).write.text(folder, compression="gzip" if compressed else "none", lineSep=BLANK_LINE)
+    unended = F.col("stored").substr(F.lit(1), F.length("stored") - len(ending)).cast("string")
+    records.select(stored.alias("stored")).select(unended).write.text(folder, compression="none", lineSep=ending)
     storage = Storage(records.sparkSession, folder)
     for name in storage.names_in(folder):
         if name.startswith("part-"):
-            storage.rename(f"{folder}/{name}", f"{folder}/{name.replace('.txt', '.warc')}")
+            storage.rename(f"{folder}/{name}", f"{folder}/{name.replace('.txt', suffix)}")
+
+
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record compressed, and followed by an empty member if it is too long to end in `_MEMBER_END` itself."""
+    end, empty = _MEMBER_END.encode(), gzip.compress(b"", mtime=0)
+    members = (gzip.compress(record.as_py(), compresslevel=6, mtime=0) for record in records)
+    return pa.array((member if member.endswith(end) else member + empty for member in members), pa.binary())
 
 
 def _split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -92,6 +93,20 @@ def test_foreign_records_come_back_byte_for_byte_with_each_payload_stored_once(s
     assert sorted(head + payload + b"\r\n\r\n" for head, payload in rebuilt) == sorted(records)
 
 
+def test_each_compressed_record_can_be_read_from_its_own_offset(spark, table, tmp_path):
+    records = [warc_record(b"resource", b"text/plain", block) for block in (b"", bytes(1 << 24), bytes(range(256)))]
+    write_warc_files(table("record binary", [(record,) for record in records]).coalesce(1), str(tmp_path / "files"))
+    (path,) = tmp_path.glob("files/*.warc.gz")
+    rest, members = path.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    assert members == [*records[:2], b"", records[2]]
+    assert [head + payload + b"\r\n\r\n" for head, payload in rows_of(read_warc_files(spark, str(path)))] == records
+
+
 def test_a_payload_that_does_not_match_its_address_is_noticed(spark, table, tmp_path):
     archive = WebArchive(spark, str(tmp_path))
     archive.payloads.add(table("digest string, payload binary", [(hashlib.sha256(b"true").hexdigest(), b"false")]))
