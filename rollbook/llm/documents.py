@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import portions
+from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sources.tables import read_table
 
 IDENTITY = ("doc_id", "text_hash")
@@ -62,11 +63,12 @@ def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_byt
     return F.arrow_udf(in_chunks, result_type)(whole_text())
 
 
-def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
+def fetch(docs: DataFrame, picks: DataFrame, *, skewed: bool = False) -> DataFrame:
     """For each row of ``picks``, the row of ``docs`` with its `IDENTITY`.
 
     Further columns of ``picks`` are appended and replace any of the same name. Of a document's repeated
-    rows one stands for all: the first by the values of its other columns.
+    rows one stands for all: the first by the values of its other columns. Picks that may be ``skewed``
+    towards a few documents are read twice, to spread those documents over all tasks.
     """
     # Keys of exactly the same type let one shuffle of the texts serve both the window and the join.
     key_type = f"struct<{IDENTITY_SCHEMA}>"
@@ -77,9 +79,19 @@ def fetch(docs: DataFrame, picks: DataFrame) -> DataFrame:
     row = F.col("row")
     for name in added:
         row = row.withField(name, F.col(name))
-    joined = single.join(picks.select(F.struct(*IDENTITY).cast(key_type).alias("key"), *added), "key")
+    wanted = picks.select(F.struct(*IDENTITY).cast(key_type).alias("key"), *added)
+    joined = _spread_join(wanted, single) if skewed else single.join(wanted, "key")
     return joined.select(row.alias("row")).select("row.*")
 
 
+def _spread_join(wanted: DataFrame, single: DataFrame) -> DataFrame:
+    """Join on ``key``. The texts take a second shuffle only if some document is wanted very often."""
+    hashed_wanted, hashed_single = (side.withColumn("key_hash", F.xxhash64("key")) for side in (wanted, single))
+    hot = HotKeys.find(hashed_wanted, "key_hash")
+    if not hot.rows:
+        return single.join(wanted, "key")
+    return salted_join(hashed_wanted, hashed_single, ["key", "key_hash"], hot)
+
+
 def _chunk_slices(texts: pa.Array, chunk_bytes: int | None = None) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy(), chunk_bytes or CHUNK_BYTES)

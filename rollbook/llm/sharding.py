@@ -51,7 +51,7 @@ def assign_shards(
 
 def shard_documents(docs: DataFrame, shards: int, links: DataFrame | None = None) -> DataFrame:
     """Every row of ``docs`` with its ``shard`` and ``slot`` from `assign_shards`, replacing columns of those names."""
-    return fetch(docs, assign_shards(docs, shards, links).select(*IDENTITY, "shard", "slot"))
+    return fetch(docs, assign_shards(docs, shards, links).select(*IDENTITY, "shard", "slot"), skewed=True)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

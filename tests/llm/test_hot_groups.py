@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import queries
+from rollbook.llm.documents import fetch, identity
 from rollbook.session import settings_applied
 from tests.support import bag
 
@@ -67,6 +68,13 @@ def test_shards(spark, folder):
     assert max(placed[shard, True] for shard in range(16)) == ROWS / 16
 
 
+def test_fetching_a_document_that_a_third_of_all_rows_repeat(spark, folder):
+    stored = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = stored.selectExpr("if(text = 'common', NULL, doc_id) AS doc_id", "text", "doc_id AS slot")
+    fetched = fetch(docs, docs.select(*identity(), "slot"), skewed=True)
+    assert evenly_made(fetched, "slot", "text = 'common'") == Counter((slot, slot % 3 == 1) for slot in range(ROWS))
+
+
 def test_a_blocked_host_that_all_others_link_to_taints_none(spark, folder):
     found = evenly_made(queries.url_verdicts(spark, folder), "verdict", "distrust")
     assert found == {("allow", 0.85 / (ROWS - HOT + 1)): ROWS}
