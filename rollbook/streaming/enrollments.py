@@ -58,14 +58,3 @@ def current_enrollments(warehouse: Warehouse) -> DataFrame:
     """
     rows = warehouse.keyed(LATEST_ENROLLMENTS, ["enrollment_id"]).read()
     return rows.withColumn("is_active", F.col("last_seen_at") == rows.agg(F.max("last_seen_at")).scalar())
-
-
-def _insist_on_same_lanes(warehouse: Warehouse, lanes: Lanes) -> None:
-    """With other lanes, new marks would silently miss the enrollments that are already in the state."""
-    storage, folder = Storage(warehouse.spark, warehouse.root), checkpoint_folder(warehouse, f"{MATCHED_MARKS}_lanes")
-    layout = hashlib.sha256(repr((lanes.default, sorted(lanes.known.items()))).encode()).hexdigest()
-    earlier = storage.names_in(folder)
-    if not earlier:
-        storage.create_marker(f"{folder}/{layout}")
-    elif earlier != [layout]:
-        raise ValueError("the lanes must stay as they were when the stream first started")
