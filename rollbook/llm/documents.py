@@ -16,6 +16,7 @@ from rollbook.sources.tables import read_table
 
 IDENTITY = ("doc_id", "text_hash")
 IDENTITY_SCHEMA = "doc_id long, text_hash long"
+ROW_HASH = "row_hash"
 # ASCII white space, for use inside a character class.
 SPACES = r"\x20\x09-\x0D"
 # A task works on this much text at a time, which bounds its memory. No text is ever cut for it.
@@ -34,6 +35,13 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
+def row_hash() -> Column:
+    """`ROW_HASH`, which tells apart the rows of one document that differ in any column, or as null and empty text."""
+    values = F.struct("*").withField("text", F.col("text").isNull())
+    # JSON rounds timestamps and a cast confuses null with "null", so it takes both.
+    return F.xxhash64(F.to_json(values), values.cast("string")).alias(ROW_HASH)
+
+
 def whole_text() -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
@@ -67,19 +75,21 @@ def fetch(docs: DataFrame, picks: DataFrame, *, skewed: bool = False) -> DataFra
     """For each row of ``picks``, the row of ``docs`` with its `IDENTITY`.
 
     Further columns of ``picks`` are appended and replace any of the same name. Of a document's repeated
-    rows one stands for all: the first by the values of its other columns. Picks that may be ``skewed``
-    towards a few documents are read twice, to spread those documents over all tasks.
+    rows one stands for all: the first by the values of its other columns, unless the picks name theirs by
+    `ROW_HASH`. Picks that may be ``skewed`` towards a few documents are read twice, to spread those
+    documents over all tasks.
     """
+    key = dict(zip(IDENTITY, identity())) | ({ROW_HASH: row_hash()} if ROW_HASH in picks.columns else {})
     # Keys of exactly the same type let one shuffle of the texts serve both the window and the join.
-    key_type = f"struct<{IDENTITY_SCHEMA}>"
-    keyed = docs.select(F.struct(*identity()).cast(key_type).alias("key"), F.struct("*").alias("row"))
+    key_type = f"struct<{', '.join(f'{name} long' for name in key)}>"
+    keyed = docs.select(F.struct(*key.values()).cast(key_type).alias("key"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
     single = keyed.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
-    added = [name for name in picks.columns if name not in IDENTITY]
+    added = [name for name in picks.columns if name not in key]
     row = F.col("row")
     for name in added:
         row = row.withField(name, F.col(name))
-    wanted = picks.select(F.struct(*IDENTITY).cast(key_type).alias("key"), *added)
+    wanted = picks.select(F.struct(*key).cast(key_type).alias("key"), *added)
     joined = _spread_join(wanted, single) if skewed else single.join(wanted, "key")
     return joined.select(row.alias("row")).select("row.*")
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.llm.documents import IDENTITY, fetch, identity, whole_text
+from rollbook.llm.documents import IDENTITY, ROW_HASH, fetch, identity, row_hash, whole_text
 from rollbook.llm.ordering import entry_at, numbered
 from rollbook.operators.skew import HotKeys, balanced_join, salted_join
 from rollbook.session import shuffle_partitions
@@ -34,24 +34,17 @@ def assign_shards(
     Null texts count as empty, a text's length plays no part, and each repeat of a document gets a slot of its
     own. Ties go by hashes, so a rerun agrees. An empty table gives an empty result, and other columns play no part.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
     sizes = [F.octet_length(whole_text()).cast("long").alias("n_bytes"), F.crc32(whole_text()).alias("text_crc32")]
-    measured = materialize(docs.select(*identity(), *sizes))
-    nodes, count = numbered(measured, "node", "text_hash", "doc_id")
-    capacities = [len(range(shard, count, shards)) for shard in range(shards)]
-
-    edges = materialize(_edges(nodes, links))
-    labels = _propagate(edges, capacities, max_passes)
-    labelled = materialize(nodes.join(labels.select("node", "shard"), "node", "left"))
-    placed = _with_slots(labelled, _loads(labels, shards), capacities)
-    release(measured, edges, labels, labelled)
-    return placed.select(*measured.columns, "shard", "slot")
+    return _placed(docs.select(*identity(), *sizes), shards, links, max_passes)
 
 
 def shard_documents(docs: DataFrame, shards: int, links: DataFrame | None = None) -> DataFrame:
-    """Every row of ``docs`` with its ``shard`` and ``slot`` from `assign_shards`, replacing columns of those names."""
-    return fetch(docs, assign_shards(docs, shards, links).select(*IDENTITY, "shard", "slot"), skewed=True)
+    """Every row of ``docs`` with a ``shard`` and ``slot`` as from `assign_shards`, replacing columns of those names.
+
+    Rows that share an id and a text each keep their own values in the other columns.
+    """
+    placed = _placed(docs.select(*identity(), row_hash()), shards, links, MAX_PASSES)
+    return fetch(docs, placed.select(*IDENTITY, ROW_HASH, "shard", "slot"), skewed=True)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -60,6 +53,22 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.parquet(folder, partitionBy="shard")
 
 
+def _placed(rows: DataFrame, shards: int, links: DataFrame | None, max_passes: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to narrow rows with an `IDENTITY`. Their further columns only break ties."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    stored = materialize(rows)
+    nodes, count = numbered(stored, "node", "text_hash", *stored.drop("text_hash").columns)
+    capacities = [len(range(shard, count, shards)) for shard in range(shards)]
+
+    edges = materialize(_edges(nodes, links))
+    labels = _propagate(edges, capacities, max_passes)
+    labelled = materialize(nodes.join(labels.select("node", "shard"), "node", "left"))
+    placed = _with_slots(labelled, _loads(labels, shards), capacities)
+    release(stored, edges, labels, labelled)
+    return placed.select(*rows.columns, "shard", "slot")
+
+
 def _edges(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     """Each link in both directions, as ``node`` and ``neighbour``."""
     texts = nodes.groupBy("text_hash").agg(F.min("node").alias("b"), F.count("*").alias("rows"))

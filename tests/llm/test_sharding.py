@@ -6,6 +6,8 @@ import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+from pyspark.sql import functions as F
+
 from rollbook.llm import queries
 from rollbook.llm.sharding import assign_shards, shard_documents, write_shards
 from rollbook.session import settings_applied
@@ -59,5 +61,15 @@ def test_odd_rows_and_a_group_too_large_for_one_shard(spark, tmp_path):
     assert max(Counter(row.shard for row in rows if row.text == "a very common text").values()) >= 8
 
 
+def test_rows_that_share_id_and_text_keep_their_own_values(table):
+    rows = [(1, "a", "web", "x"), (1, "a", "books", "x"), (1, "a", "web", "y"), (1, "a", "web", "y")]
+    rows += [(None, None, "null", None), (None, None, None, None), (None, "", None, None)]
+    docs = table("doc_id long, text string, source string, row_hash string", rows)
+    docs = docs.withColumn("tags", F.create_map(F.lit("source"), "source"))
+    sharded = shard_documents(docs, 2)
+    assert bag(sharded.drop("tags", "shard", "slot")) == bag(docs.drop("tags"))
+    assert_balanced(sharded.collect(), 2)
+
+
 def test_more_shards_than_rows(spark):
     assert rows_of(assign_shards(documents(spark, [(1, None)]), 5).drop("text_hash")) == [(1, 0, 0, 0, 0)]
