@@ -30,13 +30,18 @@ _LETTER = r"\p{L}"
 _WORD_CHARACTERS = r"\p{L}\p{M}"
 # The share of probability that is spread evenly, so that no piece is impossible in any language.
 _SMOOTHING = 0.01
+# The model for all other languages finds every piece this many times as likely as one that a language never showed.
+_FOREIGN_ODDS = 4
 # The bytes times the languages of the words in one lattice.
 _LATTICE_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """``log_probabilities`` has a row per piece of the ``trie`` and a column for each of the ``languages``."""
+    """``log_probabilities`` has a row per piece of the ``trie`` and a column for each of the ``languages``.
+
+    A last column, with equal values, stands for all languages that were not learned.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
@@ -44,24 +49,31 @@ class LanguageModels:
     log_probabilities: Broadcast
 
     def prediction(self) -> Column:
-        """A struct of the likeliest language of ``text``, ``lang_pred``, and its posterior probability, ``score``."""
-        return of_text(self._predict, "lang_pred string, score double")
+        """A struct of the likeliest language of ``text``, ``lang_pred``, and its posterior probability, ``score``.
+
+        Both choose among the learned languages only. ``foreign`` says that none of them explains the text.
+        """
+        return of_text(self._predict, "lang_pred string, score double, foreign boolean")
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        foreign = np.zeros(len(texts), bool)
         if self.languages:
             lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-            joint = self._log_likelihoods(texts)[lettered] + self.log_priors
+            likelihoods = self._log_likelihoods(texts)[lettered]
+            foreign[lettered] = likelihoods.argmax(axis=1) == len(self.languages)
+            joint = likelihoods[:, :-1] + self.log_priors
             names[lettered] = np.array(self.languages, object)[joint.argmax(axis=1)]
             scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+        fields = {"lang_pred": pa.array(names, pa.string()), "score": scores, "foreign": foreign}
+        return pa.record_batch(fields).to_struct_array()
 
     def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         words = character_runs(texts, _WORD_CHARACTERS)
         pairs, frequency = np.unique(words.ids.astype(np.int64) << 32 | words.text_numbers(), return_counts=True)
         word_id, text_no = pairs >> 32, pairs & 0xFFFFFFFF
-        totals = np.zeros((len(self.languages), len(texts)))
-        for part, lattice in _lattices(words.vocabulary, self.trie, len(self.languages)):
+        totals = np.zeros((len(self.languages) + 1, len(texts)))
+        for part, lattice in _lattices(words.vocabulary, self.trie, len(totals)):
             uses = slice(*np.searchsorted(word_id, [part.start, part.stop]))
             for total, by_word in zip(totals, lattice.log_likelihoods(self.log_probabilities.value).T):
                 total += np.bincount(text_no[uses], frequency[uses] * by_word[word_id[uses] - part.start], len(texts))
@@ -96,7 +108,9 @@ def fit_languages(
         for _ in range(iterations):
             log_probabilities = _refitted(words, trie, log_probabilities)
         release(words)
-    return LanguageModels(list(sizes), np.log(list(sizes.values())), trie, context.broadcast(log_probabilities))
+    foreign = np.full(len(pieces), np.log(_FOREIGN_ODDS * _SMOOTHING / len(pieces)), np.float32)
+    shared = context.broadcast(np.column_stack([log_probabilities, foreign]))
+    return LanguageModels(list(sizes), np.log(list(sizes.values())), trie, shared)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -106,7 +120,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     learned. Of equally likely languages the first by code point wins. Nothing is shuffled.
     An empty table gives an empty result, and other columns play no part.
     """
-    return docs.select("doc_id", models.prediction().alias("prediction")).select("doc_id", "prediction.*")
+    predicted = docs.select("doc_id", models.prediction().alias("prediction"))
+    return predicted.select("doc_id", "prediction.lang_pred", "prediction.score")
 
 
 def keep_languages(
@@ -114,14 +129,15 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that are in one of the ``languages`` (default: any) with at least ``min_score``.
 
-    Texts without a letter go. If nothing was learned and no language is asked for, all other rows stay.
+    Texts without a letter go, and so do those made almost wholly of pieces that no learned language uses, as
+    in another script. If nothing was learned and no language is asked for, all rows with a letter stay.
     """
     if languages is None and not models.languages:
         return docs.where(whole_text().rlike(_LETTER))
     wanted = list(models.languages if languages is None else languages)
     judged = docs.select(F.struct("*").alias("row"), models.prediction().alias("prediction"))
     accepted = F.col("prediction.lang_pred").isin(wanted) & (F.col("prediction.score") >= min_score)
-    return judged.where(accepted).select("row.*")
+    return judged.where(accepted & ~F.col("prediction.foreign")).select("row.*")
 
 
 def _lattices(words: pa.Array, trie: Broadcast, languages: int) -> Iterator[tuple[slice, Lattice]]:

@@ -83,6 +83,14 @@ def test_filter_passes_wanted_rows_on_unchanged(spark, models):
     assert bag(keep_languages(docs, models, ["en"])) == bag(documents(spark, wanted))
 
 
+def test_filter_rejects_scripts_that_were_not_learned_even_if_one_language_is_certain(spark):
+    english = fit_languages(documents(spark, LESSONS[:1]), iterations=1)
+    wanted = [(1, "the dog in the garden"), (2, "the children call the river ποτάμι")]
+    docs = documents(spark, [*wanted, (3, "τα παιδιά παίζουν στον κήπο"), (4, LESSONS[2][1]), (5, "孩子们在花园里玩")])
+    assert bag(identify_languages(docs, english).drop("doc_id")) == {("en", 1.0): 5}
+    assert bag(keep_languages(docs, english)) == bag(documents(spark, wanted))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
     assert bag(identify_languages(twins, fit_languages(twins, iterations=1))) == {(1, "a", 0.5): 1, (2, "a", 0.5): 1}
