@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import quoted
 from rollbook.llm.arrays import portions
 from rollbook.operators.skew import HotKeys, salted_join
 from rollbook.sources.tables import read_table
@@ -35,9 +36,9 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
-def row_hash() -> Column:
+def row_hash(docs: DataFrame) -> Column:
     """`ROW_HASH`, which tells apart the rows of one document that differ in any column, or as null and empty text."""
-    values = F.struct("*").withField("text", F.col("text").isNull())
+    values = F.struct(F.col("text").isNull().alias("text"), *map(quoted, docs.drop("text").columns))
     # JSON rounds timestamps and a cast confuses null with "null", so it takes both.
     return F.xxhash64(F.to_json(values), values.cast("string")).alias(ROW_HASH)
 
@@ -79,13 +80,15 @@ def fetch(docs: DataFrame, picks: DataFrame, *, skewed: bool = False) -> DataFra
     `ROW_HASH`. Picks that may be ``skewed`` towards a few documents are read twice, to spread those
     documents over all tasks.
     """
-    key = dict(zip(IDENTITY, identity())) | ({ROW_HASH: row_hash()} if ROW_HASH in picks.columns else {})
+    key = dict(zip(IDENTITY, identity())) | ({ROW_HASH: row_hash(docs)} if ROW_HASH in picks.columns else {})
     # Keys of exactly the same type let one shuffle of the texts serve both the window and the join.
     key_type = f"struct<{', '.join(f'{name} long' for name in key)}>"
-    keyed = docs.select(F.struct(*key.values()).cast(key_type).alias("key"), F.struct("*").alias("row"))
+    added = [name for name in picks.columns if name not in key]
+    own = F.struct(*map(quoted, docs.drop(*added).columns))
+    # The key must come last: Spark doubles its constraints for each later alias of a column that the key uses.
+    keyed = docs.select(own.alias("row"), F.struct(*key.values()).cast(key_type).alias("key"))
     repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
     single = keyed.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
-    added = [name for name in picks.columns if name not in key]
     row = F.col("row")
     for name in added:
         row = row.withField(name, F.col(name))

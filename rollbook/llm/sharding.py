@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.llm.documents import IDENTITY, ROW_HASH, fetch, identity, row_hash, whole_text
+from rollbook.llm.documents import fetch, identity, row_hash, whole_text
 from rollbook.llm.ordering import entry_at, numbered
 from rollbook.operators.skew import HotKeys, balanced_join, salted_join
 from rollbook.session import shuffle_partitions
@@ -43,8 +43,8 @@ def shard_documents(docs: DataFrame, shards: int, links: DataFrame | None = None
 
     Rows that share an id and a text each keep their own values in the other columns.
     """
-    placed = _placed(docs.select(*identity(), row_hash()), shards, links, MAX_PASSES)
-    return fetch(docs, placed.select(*IDENTITY, ROW_HASH, "shard", "slot"), skewed=True)
+    placed = _placed(docs.select(*identity(), row_hash(docs)), shards, links, MAX_PASSES)
+    return fetch(docs, materialize(placed), skewed=True)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
