@@ -1,7 +1,8 @@
 """Finding the documents that contain a benchmark item, word for word or nearly so.
 
-Every window of a document with as many words as an item gets the SimHash of its words. `WindowIndex` finds
-all that lie within a Hamming radius of the item's, and an exact comparison of weighted shingles decides.
+`ShingleIndex` finds the windows of a document that share enough shingles with an item. An item shorter than a
+shingle is looked up by the SimHash of its words, in a `WindowIndex`; that would not do for the others, as an edit
+can move a fingerprint beyond any small radius. An exact comparison of weighted shingles decides.
 The benchmark is broadcast in parts of bounded size, so the corpus is scanned but never shuffled.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import scrambled, starts_of
+from rollbook.llm.arrays import starts_of
 from rollbook.llm.documents import IDENTITY, identity, of_text, whole_text
+from rollbook.llm.shingle_index import ShingleIndex, shingle_hashes
 from rollbook.llm.terms import character_runs
 from rollbook.llm.window_index import WindowIndex
 from rollbook.operators.frames import union_all
@@ -40,9 +43,10 @@ def find_leaks(
 ) -> DataFrame:
     """Each document's `IDENTITY` and ``leaks``: the ``item_id``, ``similarity`` and ``first_word`` of what it holds.
 
-    Words are runs of letters and digits in lower case. Every window within ``radius`` bits is checked. Its
+    Words are runs of letters and digits in lower case. A window has as many words as the item. Its
     similarity is the weighted share of the item's shingles that it has too, where a shingle that many items
     share weighs less. Of the windows with at least ``min_similarity``, the best is given, then the earliest.
+    No result depends on ``radius``, the bits within which items shorter than a shingle are looked up.
 
     Texts are searched whole. A null or empty one has no leaks, and a repeated document is reported once.
     Items without words match nothing, repeated ones count once, and one shorter than a shingle must occur exactly.
@@ -66,8 +70,16 @@ def find_leaks(
             return F.array().cast(result_type)
         words = _word_hashes(own["text"].combine_chunks())
         fields = (own["item_id"].combine_chunks(), words, holders, total["count"], shingle_words, min_similarity)
-        sent = docs.sparkSession.sparkContext.broadcast((fields, tuple(WindowIndex.of(words, radius))))
-        return of_text(lambda texts: _Items(*sent.value[0]).leaks(texts, WindowIndex(*sent.value[1])), result_type)
+        short = [item for item in words if len(item) < shingle_words]
+        by_fingerprint = WindowIndex.of(short, radius) if short else ()
+        by_shingle = ShingleIndex.of(words, shingle_words, _Items(*fields).rarity, min_similarity)
+        sent = docs.sparkSession.sparkContext.broadcast((fields, tuple(by_fingerprint), tuple(by_shingle)))
+
+        def search(texts: pa.Array) -> pa.Array:
+            part, windows, shingles = sent.value
+            return _Items(*part).leaks(texts, WindowIndex(*windows) if windows else None, ShingleIndex(*shingles))
+
+        return of_text(search, result_type)
 
     scans = [docs.select(*identity(), leaks_of(number).alias("leaks")) for number in range(parts)]
     release(items, shared)
@@ -91,18 +103,18 @@ class _Items(NamedTuple):
     shingle_words: int
     min_similarity: float
 
-    def leaks(self, texts: pa.Array, index: WindowIndex) -> pa.Array:
+    def leaks(self, texts: pa.Array, by_fingerprint: WindowIndex | None, by_shingle: ShingleIndex) -> pa.Array:
         terms = character_runs(texts, _WORD_CHARACTERS)
         words, text_starts = terms.hashes(), starts_of(terms.lengths)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for starts, items in index.near_windows(words):
+        for starts, items in _candidates(words, terms.lengths, by_fingerprint, by_shingle):
             owners = np.searchsorted(text_starts, starts, side="right") - 1
             for start, item, text_no in zip(starts.tolist(), items.tolist(), owners.tolist()):
                 size, first_word = len(self.words[item]), start - text_starts[text_no]
-                known, _ = best.get((text_no, item), (-1.0, 0))
-                if known < 1 and first_word + size <= terms.lengths[text_no]:
+                known, known_word = best.get((text_no, item), (-1.0, 0))
+                if (known < 1 or first_word < known_word) and first_word + size <= terms.lengths[text_no]:
                     similarity = self._similarity(item, words[start : start + size])
-                    if similarity >= self.min_similarity and similarity > known:
+                    if similarity >= self.min_similarity and (similarity, -first_word) > (known, -known_word):
                         best[text_no, item] = similarity, first_word
 
         found = np.array([(*key, *best[key]) for key in sorted(best)], "i8, i8, f8, i8")
@@ -111,13 +123,25 @@ class _Items(NamedTuple):
         bounds = np.searchsorted(text_nos, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
 
+    def rarity(self, shingle: int) -> float:
+        return math.log1p(self.benchmark_size / self.holders.get(shingle, 1))
+
     def _similarity(self, item: int, window: np.ndarray) -> float:
         wanted, present = (Counter(_shingles(words, self.shingle_words)) for words in (self.words[item], window))
         return self._weight(wanted & present) / self._weight(wanted)
 
     def _weight(self, shingles: Counter) -> float:
-        rarities = (math.log1p(self.benchmark_size / self.holders.get(shingle, 1)) for shingle in shingles.elements())
-        return math.fsum(rarities)
+        return math.fsum(map(self.rarity, shingles.elements()))
+
+
+def _candidates(
+    words: np.ndarray, lengths: np.ndarray, by_fingerprint: WindowIndex | None, by_shingle: ShingleIndex
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the first word and the item of the windows to verify."""
+    yield from by_shingle.best_windows(words, lengths)
+    if by_fingerprint:
+        short = np.flatnonzero(by_shingle.sizes < by_shingle.width)
+        yield from ((starts, short[items]) for starts, items in by_fingerprint.near_windows(words))
 
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
@@ -126,12 +150,7 @@ def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _shingles(words: np.ndarray, width: int) -> list[int]:
-    width = min(width, len(words))
-    count = len(words) - width + 1
-    hashes = words[:count]
-    for offset in range(1, width):
-        hashes = scrambled(hashes) + words[offset : offset + count]
-    return hashes.view(np.int64).tolist()
+    return shingle_hashes(words, width).tolist()
 
 
 def _shingle_lists(texts: pa.Array, width: int) -> pa.Array:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -21,6 +22,34 @@ def simhash(hashes: list[int]) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
+def shingles_of(words: list[str], width: int) -> Counter:
+    return Counter(zip(*(words[offset:] for offset in range(width))))
+
+
+def leaks_in_all_windows(texts: list[list[str]], items: list[list[str]], width: int = 5, least: float = 0.8) -> dict:
+    wanted = [shingles_of(item, min(width, len(item))) for item in items]
+    holders = Counter(shingle for own in wanted for shingle in own)
+
+    def weight(shingles: Counter) -> float:
+        return math.fsum(math.log1p(len(items) / holders[shingle]) for shingle in shingles.elements())
+
+    leaks = {}
+    for doc_id, text in enumerate(texts):
+        for number, (item, own) in enumerate(zip(items, wanted)):
+            windows = (text[start : start + len(item)] for start in range(len(text) - len(item) + 1))
+            shares = [weight(shingles_of(window, min(width, len(item))) & own) / weight(own) for window in windows]
+            if max(shares, default=0) >= least:
+                leaks[doc_id, str(number)] = max(shares), shares.index(max(shares))
+    return leaks
+
+
+def leaks_found(table, texts: list[list[str]], items: list[list[str]], **options: float) -> dict:
+    docs = table("doc_id long, text string", list(enumerate(map(" ".join, texts))))
+    benchmark = table(ITEMS, [(str(number), " ".join(item)) for number, item in enumerate(items)])
+    rows = find_leaks(docs, benchmark, **options).collect()
+    return {(row.doc_id, leak.item_id): (leak.similarity, leak.first_word) for row in rows for leak in row.leaks}
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 12])
 def test_index_finds_exactly_the_windows_within_the_radius(monkeypatch, radius):
     monkeypatch.setattr("rollbook.llm.window_index._WINDOWS_AT_ONCE", 97)
@@ -74,6 +103,35 @@ def test_planted_items_are_found_however_the_benchmark_is_divided(spark, table,
     }
 
 
+def test_defaults_find_every_edited_or_shortened_passage_that_is_similar_enough(table):
+    items = [invented_words(size, size) for size in (24, 36, 49, 64)]
+    passages = [
+        passage
+        for item in items
+        for count in range(1, 14)
+        for passage in (
+            item[count:],
+            item[:-count],
+            item[:10] + item[10 + count :],
+            item[:10] + invented_words(count, count) + item[10:],
+            item[:10] + invented_words(count, count) + item[10 + count :],
+        )
+    ]
+    texts = [invented_words(100 + n, 9) + passage + invented_words(900 + n, 9) for n, passage in enumerate(passages)]
+    expected = leaks_in_all_windows(texts, items)
+    assert 0 < len(expected) < len(texts)
+    assert leaks_found(table, texts, items) == expected
+
+
+@pytest.mark.parametrize(("width", "least"), [(5, 0.8), (3, 0.5), (2, 1.0)])
+def test_repeated_and_shared_shingles_count_as_in_a_search_of_all_windows(table, width, least):
+    rng = random.Random(width)
+    items = [rng.choices("ab", k=size) for size in (1, 4, 5, 6, 9, 14, 30)] + [["a"] * 12]
+    texts = [rng.choices("aaabbc"[: rng.randint(3, 6)], k=rng.randrange(90)) for _ in range(120)]
+    found = leaks_found(table, texts, items, radius=0, shingle_words=width, min_similarity=least)
+    assert found == leaks_in_all_windows(texts, items, width, least)
+
+
 def test_clean_odd_rows_all_stay(spark, table):
     item = invented_text(5, 20)
     leaking = [(7, item, None, None), (None, item, None, None), (None, item, None, None)]
