@@ -48,7 +48,8 @@ def find_leaks(
     share weighs less. Of the windows with at least ``min_similarity``, the best is given, then the earliest.
     No result depends on ``radius``, the bits within which items shorter than a shingle are looked up.
 
-    Texts are searched whole. A null or empty one has no leaks, and a repeated document is reported once.
+    Texts are searched whole, and one with fewer words than an item is compared with it as a single window.
+    A null or empty text has no leaks, and a repeated document is reported once.
     Items without words match nothing, repeated ones count once, and one shorter than a shingle must occur exactly.
     Either table may be empty, and other columns play no part.
     """
@@ -110,7 +111,7 @@ class _Items(NamedTuple):
         for starts, items in _candidates(words, terms.lengths, by_fingerprint, by_shingle):
             owners = np.searchsorted(text_starts, starts, side="right") - 1
             for start, item, text_no in zip(starts.tolist(), items.tolist(), owners.tolist()):
-                size, first_word = len(self.words[item]), start - text_starts[text_no]
+                size, first_word = min(len(self.words[item]), terms.lengths[text_no]), start - text_starts[text_no]
                 known, known_word = best.get((text_no, item), (-1.0, 0))
                 if (known < 1 or first_word < known_word) and first_word + size <= terms.lengths[text_no]:
                     similarity = self._similarity(item, words[start : start + size])

@@ -36,7 +36,7 @@ def leaks_in_all_windows(texts: list[list[str]], items: list[list[str]], width:
     leaks = {}
     for doc_id, text in enumerate(texts):
         for number, (item, own) in enumerate(zip(items, wanted)):
-            windows = (text[start : start + len(item)] for start in range(len(text) - len(item) + 1))
+            windows = (text[start : start + len(item)] for start in range(max(1, len(text) - len(item) + 1)))
             shares = [weight(shingles_of(window, min(width, len(item))) & own) / weight(own) for window in windows]
             if max(shares, default=0) >= least:
                 leaks[doc_id, str(number)] = max(shares), shares.index(max(shares))
@@ -132,6 +132,17 @@ def test_repeated_and_shared_shingles_count_as_in_a_search_of_all_windows(table,
     assert found == leaks_in_all_windows(texts, items, width, least)
 
 
+def test_text_shorter_than_the_item_is_one_window(spark, table):
+    item = invented_words(6, 50)
+    texts = [item[1:], item[:-1], item[:41], item[41:], item[:40], item[40:], [], item[:3], item[4:46]]
+    shingles_held = {0: 45, 1: 45, 2: 37, 8: 38}
+    expected = {(doc_id, "0"): (pytest.approx(held / 46), 0) for doc_id, held in shingles_held.items()}
+    assert leaks_found(table, texts, [item]) == expected
+    docs = documents(spark, enumerate(map(" ".join, texts))).coalesce(1).sortWithinPartitions("doc_id")
+    kept = drop_contaminated(docs, table(ITEMS, [("a", " ".join(item))]))
+    assert sorted(row.doc_id for row in kept.collect()) == [3, 4, 5, 6, 7]
+
+
 def test_clean_odd_rows_all_stay(spark, table):
     item = invented_text(5, 20)
     leaking = [(7, item, None, None), (None, item, None, None), (None, item, None, None)]
