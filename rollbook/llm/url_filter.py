@@ -6,6 +6,7 @@ against links from blocked ones, since a host chooses whom it links to but not w
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -72,13 +73,16 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_steps: int = 20
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_steps: int | None = None
 ) -> DataFrame:
     """Each ``host``'s ``trust`` and ``distrust``: personalised PageRank along and against the stored ``links``.
 
     Scores are in units of the seeds, so a host that nothing flows to keeps just its seed. Each step passes on
-    what arrived in the step before, until no host has more than ``tolerance`` to pass on, or ``max_steps``.
+    what arrived in the step before, until no host has more than ``tolerance`` to pass on, which the damping
+    guarantees. If a caller's ``max_steps`` ends the walk sooner, a warning tells the remainder.
     """
+    if max_steps is None and not (damping < 1 and tolerance > 0):
+        raise ValueError("without max_steps, the damping must be below 1 and the tolerance above 0")
 
     def node(score: str, host: str) -> Column:
         return F.struct(F.lit(score).alias("score"), F.col(host).alias("host"))
@@ -99,14 +103,16 @@ def host_reputation(
 
     nodes, waiting = absorb(nodes, arrivals)
     with repeated_join(edges, ["score", "host"], HotKeys.find(edges, "host")) as along_edges:
-        for _ in range(max_steps):
-            if waiting <= tolerance:
-                break
+        steps = 0
+        while waiting > tolerance and (max_steps is None or steps < max_steps):
             share = (damping * F.col("fresh") / F.col("degree")).alias("fresh")
             sent = along_edges(nodes.where(F.col("fresh") > 0).select("score", "host", share))
             earlier = nodes
             nodes, waiting = absorb(nodes, sent.select("score", F.col("next").alias("host"), "fresh"))
             release(earlier)
+            steps += 1
+    if waiting > tolerance:
+        warnings.warn(f"stopped after {steps} steps, while a host still had {waiting:.3g} to pass on", stacklevel=2)
     scores = (F.sum(F.when(F.col("score") == score, F.col("total")).otherwise(0)).alias(score) for score, _, _ in ways)
     return materialize(nodes.groupBy("host").agg(*scores))
 

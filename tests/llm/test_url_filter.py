@@ -60,6 +60,26 @@ def test_scores_equal_the_matrix_series(table):
     assert np.array([row[1:] for row in sorted(scores)]).T == pytest.approx(np.array(expected))
 
 
+@pytest.fixture
+def seeded_cycle(table):
+    links = table("source string, target string", [("a", "b"), ("b", "a")])
+    return links, table("host string, trust double, distrust double", [("a", 1.0, 0.0)])
+
+
+def test_a_closed_cycle_is_walked_until_the_tolerance_is_met(seeded_cycle):
+    # The 43rd is the first power of the damping below the tolerance.
+    expected = {host: sum(0.85**step for step in range(first, 44, 2)) for first, host in enumerate("ab")}
+    assert dict(rows_of(host_reputation(*seeded_cycle).select("host", "trust"))) == pytest.approx(expected)
+
+
+def test_a_walk_neither_ends_early_in_silence_nor_goes_on_forever(seeded_cycle):
+    with pytest.warns(UserWarning, match="0.85 to pass on"):
+        host_reputation(*seeded_cycle, max_steps=1)
+    for endless in ({"damping": 1}, {"tolerance": 0}):
+        with pytest.raises(ValueError, match="max_steps"):
+            host_reputation(*seeded_cycle, **endless)
+
+
 def test_distrust_flows_back_along_links_and_trust_forward(table):
     targets = {"good": "friend", "friend": "junk", "farm": "spam", "feeder": "farm", "spam": "victim", "victim": "x"}
     rows = [(1, f"http://{host}.test/", f'<a href="http://{target}.test/">') for host, target in targets.items()]
