@@ -60,7 +60,8 @@ def course_counts(
     that ``much_marked`` has spread. The enrollments with many rows, ``much_listed``, are looked for if not given.
     """
     counts = _counts(tallies, scope)
-    matched = with_courses(tallies, enrollments, scope, much_marked, much_listed or find_much_listed(enrollments))
+    much_listed = much_listed or find_much_listed(enrollments, scope)
+    matched = with_courses(tallies, enrollments, scope, much_marked, much_listed)
     totals = (F.sum(F.col(name) * F.col("versions")).alias(name) for name in counts)
     per_course = matched.groupBy(*scope, "course_id", *PERIOD_COLUMNS).agg(*totals)
     return (
@@ -82,9 +83,12 @@ def with_courses(
     return salted_join(tallies, versions, key, much_marked)
 
 
-def find_much_listed(enrollments: DataFrame) -> HotKeys:
-    """The enrollments, such as a guest card's, that are listed for very many students or courses."""
-    return HotKeys.find(enrollments, "enrollment_id", _MANY_VERSIONS)
+def find_much_listed(enrollments: DataFrame, scope: Sequence[str] = ()) -> HotKeys:
+    """The enrollments, such as a guest card's, that are listed for very many students or courses.
+
+    They are counted within their ``scope``: an id that every site uses once is no reason to copy any site's marks.
+    """
+    return HotKeys.find(enrollments, "enrollment_id", _MANY_VERSIONS, scope)
 
 
 def hot_enrollments(attendance: DataFrame, enrollments: DataFrame) -> list[HotKeys]:

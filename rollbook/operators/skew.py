@@ -33,21 +33,34 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a column, with their approximate numbers of ``rows``. Null always counts as one."""
+    """The most frequent values of a column, with their approximate numbers of ``rows``. Null always counts as one.
+
+    Values that are only valid ``within`` other columns, as ids are within a site, are counted there and kept as hashes.
+    """
 
     column: str
     rows: Mapping[Hashable, int] = field(default_factory=dict)
+    within: Sequence[str] = ()
 
     @classmethod
-    def find(cls, frame: DataFrame, column: str, hot_rows: int = HOT_ROWS) -> HotKeys:
+    def find(cls, frame: DataFrame, column: str, hot_rows: int = HOT_ROWS, within: Sequence[str] = ()) -> HotKeys:
         """Estimate which values have at least ``hot_rows`` rows, in one scan of that column."""
         fraction = _SIGHTINGS / hot_rows
-        counts = frame.select(column).dropna().sample(fraction, seed=0).groupBy(column).count()
+        keys = frame.select(cls(column, within=within).key().alias(column))
+        counts = keys.dropna().sample(fraction, seed=0).groupBy(column).count()
         hottest = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count")).take(_TRACKED_KEYS)
-        return cls(column, {value: int(sightings / fraction) for value, sightings in hottest})
+        return cls(column, {value: int(sightings / fraction) for value, sightings in hottest}, within)
+
+    def key(self) -> Column:
+        """Each row's value as ``rows`` would list it."""
+        value = F.col(self.column)
+        if not self.within:
+            return value
+        parts = (F.col(name).cast("string") for name in (*self.within, self.column))
+        return F.when(value.isNotNull(), F.xxhash64(*parts))
 
     def matches(self) -> Column:
-        key = F.col(self.column)
+        key = self.key()
         return key.isNull() | key.isin(*self.rows)
 
     def untracked_rows(self) -> int:
@@ -144,7 +157,7 @@ def _salts(rows: DataFrame, hot: HotKeys) -> Column:
         return F.lit(1)
     most = _most_salts(rows)
     numbers = F.lit([min(most, 1 + count // _ROWS_PER_SALT) for count in hot.rows.values()])
-    tracked = F.map_from_arrays(F.lit(list(hot.rows)), numbers)[F.col(hot.column)]
+    tracked = F.map_from_arrays(F.lit(list(hot.rows)), numbers)[hot.key()]
     return F.when(hot.matches(), tracked).otherwise(min(most, 1 + hot.untracked_rows() // _ROWS_PER_TASK))
 
 

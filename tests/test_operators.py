@@ -16,7 +16,7 @@ from rollbook.analytics.facts import attendance_facts
 from rollbook.analytics.trace import grouped_presence
 from rollbook.operators import pairs
 from rollbook.operators.components import connected_components
-from rollbook.operators.report import hot_enrollments, mark_tallies, weekly_counts, with_courses
+from rollbook.operators.report import course_counts, hot_enrollments, mark_tallies, weekly_counts, with_courses
 from rollbook.operators.sequences import number_rows
 from rollbook.operators.similarity import one_edit_apart
 from rollbook.operators.skew import SALT, HotKeys, per_key, repeated_join, salted_join, with_group_totals
@@ -24,7 +24,7 @@ from rollbook.quality import sql as quality_sql
 from rollbook.quality.names import matching_students
 from rollbook.session import settings_applied
 from rollbook.sources.tables import read_table
-from tests.support import assert_same_rows, bag, rows_of, run_sql
+from tests.support import assert_same_rows, bag, rows_of, run_sql, shuffle_sizes
 
 
 @pytest.fixture
@@ -176,3 +176,25 @@ def test_contacts_follow_sessions_from_a_given_student(table):
     index = table("semester_id long, student_id string", [(1, "s2")])
     result = trace_contacts(table("attendance", marks), enrollments, index)
     assert sorted(rows_of(result)) == [(1, f"s{n}", "s2", abs(n - 2)) for n in range(1, 8)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_id_that_every_site_uses_once_has_its_marks_shuffled_without_copies(spark):
+    sites = spark.range(5_000).selectExpr("id AS folder", "'e1' AS enrollment_id")
+    tallies = sites.selectExpr("*", "1L AS semester_id", "1L AS week_id", "2L AS marks")
+    listed = sites.withColumn("course_id", F.lit("c1"))
+    courses = listed.select("folder", "course_id", F.lit("Botany").alias("course_name"))
+    with shuffle_sizes(spark) as shuffled:
+        counts = bag(course_counts(tallies, listed, courses, ["folder"]))
+    assert counts == {(site, 1, 1, "Botany", 2): 1 for site in range(5_000)}
+    assert max(shuffled) <= 5_000
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_id_that_is_hot_at_one_site_is_spread_there(spark):
+    rows = spark.range(60_000).selectExpr("greatest(id - 50000, 0) AS site", "'guest' AS key", "id")
+    lookup = spark.range(10_000).selectExpr("int(id) AS site", "'guest' AS key")
+    hot = HotKeys.find(rows, "key", within=["site"])
+    joined = salted_join(rows, lookup, ["site", "key"], hot)
+    assert len(hot.rows) == 1 and bag(joined) == bag(rows)
+    assert largest_share(joined) < 0.2
