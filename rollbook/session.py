@@ -49,6 +49,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as "16m" or "4096b", in bytes."""
+    text = spark.conf.get(name).strip().lower().removesuffix("b")
+    return int(text) if text.isdigit() else int(text[:-1]) << 10 * (1 + "kmgtp".index(text[-1]))
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier values back after it."""

@@ -14,7 +14,9 @@ from rollbook.functions import csv_text
 from rollbook.operators.frames import union_all
 from rollbook.sources.csv_lines import JoinedLines, read_lines, without_return
 from rollbook.sources.listing import with_hidden_folders
+from rollbook.sources.mounted_files import lines_of_files, walk_files
 from rollbook.sources.scratch import materialize, materialize_measured, release
+from rollbook.sources.storage import Storage
 
 # Spark keeps the files of a scan in the application's memory, so a scan gets no more than this many.
 _FILES_PER_SCAN = 200_000
@@ -54,6 +56,9 @@ def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = TEX
 
 def lines_beneath(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of all beneath a folder, whatever its subfolders are called."""
+    storage = Storage(spark, path)
+    if (mounted := storage.mounted_path(path)) and storage.is_folder(path):
+        return lines_of_files(walk_files(spark, mounted))
     return read_lines(spark, with_hidden_folders(spark, path), pathGlobFilter="*.csv", recursiveFileLookup=True)
 
 

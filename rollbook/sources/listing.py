@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.file_names import folder_of
 from rollbook.session import concurrently, settings_applied
+from rollbook.sources.mounted_files import walk_files
 from rollbook.sources.storage import Storage, escape_glob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -24,10 +25,13 @@ _settings_lock = Lock()
 
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
     """The non-empty CSV files in a folder. Subfolders, whatever their names, are entered only if ``recursive``."""
+    storage = Storage(spark, folder)
+    if recursive and (mounted := storage.mounted_path(folder)) and storage.is_folder(folder):
+        return walk_files(spark, mounted).drop("location")
     if recursive:
         paths = with_hidden_folders(spark, folder)
     else:
-        paths = [f"{folder}/{name}" for name in Storage(spark, folder).names_in(folder, "*.csv")]
+        paths = [f"{folder}/{name}" for name in storage.names_in(folder, "*.csv")]
     with listing_in_few_tasks(spark):
         files = spark.read.load([escape_glob(path) for path in paths], "binaryFile", _FILE_SCHEMA, **_OPTIONS)
     return _as_listing(files, folder, recursive)
