@@ -5,6 +5,7 @@ Everything here only decides where rows are processed. Results never depend on i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,6 +19,10 @@ from rollbook.session import shuffle_partitions
 HOT_ROWS = 20_000
 # A key with more rows than this is too much for a task.
 _ROWS_PER_TASK = 2_000_000
+# The rows of a partition. Spark merges partitions by compressed size, which for marks means millions to hash or sort.
+ROWS_PER_PARTITION = 400_000
+# With more partitions Spark sorts each task's output in memory, so up to `_ROWS_PER_TASK` they grow instead.
+_UNSORTED_PARTITIONS = 200
 # Keys beyond this many are not told apart: all are treated like the smallest that is tracked.
 _TRACKED_KEYS = 1_000
 # How many of its rows a key of the smallest hot size is expected to show in the estimate.
@@ -36,11 +41,13 @@ class HotKeys:
     """The most frequent values of a column, with their approximate numbers of ``rows``. Null always counts as one.
 
     Values that are only valid ``within`` other columns, as ids are within a site, are counted there and kept as hashes.
+    ``total_rows`` is the approximate size of the whole table.
     """
 
     column: str
     rows: Mapping[Hashable, int] = field(default_factory=dict)
     within: Sequence[str] = ()
+    total_rows: int = 0
 
     @classmethod
     def find(cls, frame: DataFrame, column: str, hot_rows: int = HOT_ROWS, within: Sequence[str] = ()) -> HotKeys:
@@ -48,9 +55,11 @@ class HotKeys:
         fraction = _SIGHTINGS / hot_rows
         keys = frame.select(cls(column, within=within).key().alias(column))
         # PySpark ignores the seed unless the fraction is passed by name too.
-        counts = keys.dropna().sample(fraction=fraction, seed=0).groupBy(column).count()
-        hottest = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count")).take(_TRACKED_KEYS)
-        return cls(column, {value: int(sightings / fraction) for value, sightings in hottest}, within)
+        counts = keys.sample(fraction=fraction, seed=0).rollup(column).count()
+        # Two of the counts have no value: that of the nulls, and the total, which is the largest.
+        hottest = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count")).take(_TRACKED_KEYS + 2)
+        listed = [(value, int(sightings / fraction)) for value, sightings in hottest if value is not None]
+        return cls(column, dict(listed[:_TRACKED_KEYS]), within, int(hottest[0][1] / fraction) if hottest else 0)
 
     def key(self) -> Column:
         """Each row's value as ``rows`` would list it."""
@@ -76,7 +85,16 @@ class HotKeys:
         """The rows that are safe to partition by the column, so partitioned, and the rest as they are."""
         # A list full of huge keys may have left others out, and then no row is known to be safe.
         unsafe = F.lit(True) if self.untracked_rows() > _ROWS_PER_TASK else self.matches()
-        return rows.where(~unsafe).repartition(self.column), rows.where(unsafe)
+        return partitioned(rows.where(~unsafe), self.total_rows, self.column), rows.where(unsafe)
+
+
+def partitioned(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition about ``row_count`` rows by their keys, into tasks whose size is bounded whatever the table's."""
+    if row_count <= ROWS_PER_PARTITION:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(math.ceil(row_count / ROWS_PER_PARTITION), _UNSORTED_PARTITIONS)
+    return rows.repartition(max(cores, wanted, math.ceil(row_count / _ROWS_PER_TASK)), *keys)
 
 
 def per_key(rows: DataFrame, column: str, work: Step, condense: Step = lambda rows: rows) -> DataFrame:
@@ -86,8 +104,9 @@ def per_key(rows: DataFrame, column: str, work: Step, condense: Step = lambda ro
     Hot keys go through the steps' own shuffles, with map-side aggregation. They must come out as
     few rows; where ``work`` does not see to that, ``condense``, which only they pass, has to.
     """
-    ordinary, hot = HotKeys.find(rows, column).split(rows)
-    return work(ordinary).unionByName(condense(work(hot)).repartition(column))
+    found = HotKeys.find(rows, column)
+    ordinary, hot = found.split(rows)
+    return work(ordinary).unionByName(partitioned(condense(work(hot)), found.total_rows, column))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
