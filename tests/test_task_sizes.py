@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import skew
+from rollbook.quality.keys import repeated_keys
 from rollbook.quality.marks import repeated_weeks
 from tests.support import bag
 
@@ -30,3 +31,9 @@ def test_repeated_weeks_are_found_by_small_tasks(marks):
     weeks = repeated_weeks(marks)
     assert bag(weeks.drop("enrollment_id")) == {(1, 1, 2, 1, 1, True): 30_000}
     assert most_in_a_task(weeks) < 5_000
+
+
+def test_repeated_keys_are_found_by_small_tasks(marks):
+    keys = repeated_keys(marks, "attendance_id")
+    assert bag(keys.drop("key_value")) == {(2, 2, "is_present"): 30_000}
+    assert most_in_a_task(keys) < 5_000
