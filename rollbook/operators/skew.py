@@ -79,7 +79,7 @@ class HotKeys:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Add `SALT` and partition by the column and it, which serves both a `distinct` and a `salted_join`."""
-        return _salted(rows, self).repartition(self.column, SALT)
+        return partitioned(_salted(rows, self), self.total_rows, self.column, SALT)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that are safe to partition by the column, so partitioned, and the rest as they are."""

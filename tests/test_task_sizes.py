@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import skew
+from rollbook.operators.layers import ods_attendance
 from rollbook.quality.keys import repeated_keys
 from rollbook.quality.marks import repeated_weeks
 from tests.support import bag
@@ -37,3 +38,9 @@ def test_repeated_keys_are_found_by_small_tasks(marks):
     keys = repeated_keys(marks, "attendance_id")
     assert bag(keys.drop("key_value")) == {(2, 2, "is_present"): 30_000}
     assert most_in_a_task(keys) < 5_000
+
+
+def test_marks_of_the_report_are_deduplicated_by_small_tasks(marks):
+    spread = skew.HotKeys.find(marks, "enrollment_id").spread(marks)
+    assert bag(spread.drop(skew.SALT)) == bag(marks)
+    assert most_in_a_task(ods_attendance(spread)) < 10_000
