@@ -4,36 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType
 
 from rollbook.functions.text import quoted
-from rollbook.operators.frames import stack
+from rollbook.operators.frames import stack, union_all
+from rollbook.operators.layers import for_each_entity
+from rollbook.operators.skew import per_key
+from rollbook.session import concurrently
 from rollbook.sources.tables import read_batch
 
 
 def profile(table: DataFrame) -> DataFrame:
     """Per column: nulls, distinct values, extremes, greatest length and the most frequent value.
 
-    Integers are ordered by value and everything else as text. All columns share one scan and
-    one shuffle of value counts, from which every statistic follows.
+    Integers are ordered by value and everything else as text. Every statistic follows from the value counts
+    of its column. Frequent values are counted where they are read; the others, which may be as many as the
+    rows, are first dealt out to tasks of bounded size.
     """
 
-    def cell(column_no: int, field: StructField) -> Column:
-        value, is_integer = F.col(quoted(field.name)), isinstance(field.dataType, IntegralType)
-        number, text = (value, F.lit(None)) if is_integer else (F.lit(None), value)
-        return F.struct(
-            F.lit(column_no).alias("column_no"), number.cast("long").alias("number"), text.cast("string").alias("text")
-        )
+    def value_counts(column_no: int) -> DataFrame:
+        field = table.schema[column_no]
+        name, kind = ("number", "long") if isinstance(field.dataType, IntegralType) else ("text", "string")
+        values = table.select(F.col(quoted(field.name)).cast(kind).alias(name))
+        return per_key(values, name, lambda rows: rows.groupBy(name).count()).withColumn("column_no", F.lit(column_no))
 
     def shown(value: Column) -> Column:
         return F.coalesce(value["text"], value["number"].cast("string"))
 
-    cells = table.select(F.inline(F.array(*(cell(no, field) for no, field in enumerate(table.schema)))))
     # A count of zero for every column keeps the columns of an empty table in the result.
     zeros = table.sparkSession.range(len(table.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("column_no"), F.lit(0).alias("count")
+        F.col("id").cast("int").alias("column_no"),
+        F.lit(None).cast("long").alias("number"),
+        F.lit(None).cast("string").alias("text"),
+        F.lit(0).alias("count"),
     )
-    counts = cells.groupBy("column_no", "number", "text").count().unionByName(zeros, allowMissingColumns=True)
+    counts = union_all([zeros, *concurrently(table.sparkSession, value_counts, range(len(table.columns)))])
     filled = F.col("number").isNotNull() | F.col("text").isNotNull()
     value = F.when(filled, F.struct("number", "text"))
     top = F.min(F.when(filled, F.struct((-F.col("count")).alias("rarity"), "number", "text")))
@@ -56,4 +61,5 @@ def profile(table: DataFrame) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every column of the batch, over its raw rows."""
-    return stack({name: profile(table) for name, table in read_batch(spark, data_dir).items()}, "table_name")
+    batch = read_batch(spark, data_dir)
+    return stack(for_each_entity(spark, lambda entity: profile(batch[entity.name])), "table_name")

@@ -61,19 +61,28 @@ def bag(result: DataFrame | pa.Table) -> Counter:
 
 
 @contextmanager
-def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
-    """Gives a list that, after the ``with`` block, has the rows that each of its stages wrote to a shuffle."""
-    context, tag, sizes = spark.sparkContext, uuid.uuid4().hex, []
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that, after the ``with`` block, has Spark's figures for each of its stages."""
+    context, tag, figures = spark.sparkContext, uuid.uuid4().hex, []
     context.addJobTag(tag)
     try:
-        yield sizes
+        yield figures
     finally:
         context.removeJobTag(tag)
     status = context._jsc.sc()
     status.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    sizes += [status.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    figures += [status.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the ``with`` block, has the rows that each of its stages wrote to a shuffle."""
+    sizes = []
+    with stages_run(spark) as stages:
+        yield sizes
+    sizes += [stage.shuffleWriteRecords() for stage in stages]
 
 
 def records_in(text: str) -> list[tuple]:

@@ -9,7 +9,8 @@ from rollbook.operators import skew
 from rollbook.operators.layers import ods_attendance
 from rollbook.quality.keys import repeated_keys
 from rollbook.quality.marks import repeated_weeks
-from tests.support import bag
+from rollbook.quality.profile import profile
+from tests.support import bag, stages_run
 
 
 @pytest.fixture(autouse=True)
@@ -44,3 +45,11 @@ def test_marks_of_the_report_are_deduplicated_by_small_tasks(marks):
     spread = skew.HotKeys.find(marks, "enrollment_id").spread(marks)
     assert bag(spread.drop(skew.SALT)) == bag(marks)
     assert most_in_a_task(ods_attendance(spread)) < 10_000
+
+
+def test_values_are_counted_by_small_tasks(spark, marks):
+    with stages_run(spark) as stages:
+        columns = bag(profile(marks))
+    assert ("attendance_id", 60_000, 0, 30_000, "0", "9999", 5, "0", 2) in columns
+    assert ("is_present", 60_000, 0, 2, "0", "1", 1, "0", 30_000) in columns
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 10_000
