@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from rollbook.sources.tables import read_tables
 # The absence rate assumed of someone without a history. The fitted intercept corrects it.
 _PRIOR_RATE = 0.2
 _FEATURES = ("season", "own_history", "own_recent", "own_last", "student_history", "student_recent", "course_history")
+# Where the span of earlier weeks starts that a feature of a student or course sums up.
+_ALL_WEEKS, _LAST_WEEK = {"history": Window.unboundedPreceding}, {"recent": -1}
 
 
 def absence_risks(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -24,8 +28,16 @@ def absence_risks(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     The model is fitted on earlier semesters. Its features are the week number and the absences of the
     enrollment, its student and its course in strictly earlier weeks, so no week informs its own risk.
     """
-    cases, found = materialize_measured(_cases(attendance, enrollments), last_semester=F.max("semester_id"))
-    examples = _with_history(_with_history(cases, cases, "student", prior_trials=8), cases, "course", prior_trials=40)
+    terms, found = materialize_measured(
+        _terms(attendance, enrollments), last_semester=F.max("semester_id"), cases=F.sum(F.size("weeks"))
+    )
+    joined, features = terms, {"season": F.col("week_id") / 4}
+    for owner, prior_trials, starts in (("course", 40, _ALL_WEEKS), ("student", 8, _ALL_WEEKS | _LAST_WEEK)):
+        history = _history(terms, found["cases"], owner, prior_trials, starts)
+        hot = HotKeys.find(terms, f"{owner}_id", within=["semester_id"])
+        joined = salted_join(joined, history, [f"{owner}_id", "semester_id"], hot, "left")
+        features |= {f"{owner}_{name}": _this_week(owner)[name] for name in starts}
+    examples = joined.select("*", F.inline("weeks")).withColumns(features)
     is_past = F.col("semester_id") < F.lit(found["last_semester"])
     risk = fit_probability(examples.where(is_past), _FEATURES, F.col("was_absent"))
     return examples.where(~is_past).select("enrollment_id", *PERIOD_COLUMNS, "was_absent", risk.alias("risk"))
@@ -36,8 +48,11 @@ def absence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return absence_risks(*read_tables(spark, data_dir, "attendance", "enrollments"))
 
 
-def _cases(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """One row per enrollment and week, with its student, its course and the features of its own past."""
+def _terms(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """One row per enrollment and semester, with its student, its course and its ``weeks``.
+
+    Each week has the features of the enrollment's own past. Packed like this, the ids are shuffled once a semester.
+    """
     owner = F.max(F.struct("student_id", "course_id")).alias("owner")
     owners = enrollments.groupBy("enrollment_id").agg(owner).select("enrollment_id", "owner.*")
     in_time = Window.partitionBy("enrollment_id").orderBy(*PERIOD_COLUMNS)
@@ -49,36 +64,49 @@ def _cases(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     def weekly(marks: DataFrame) -> DataFrame:
         return marks.groupBy("enrollment_id", *PERIOD_COLUMNS).agg((~F.bool_or(present())).alias("was_absent"))
 
+    week = F.struct(
+        "week_id",
+        "was_absent",
+        absences_since(Window.unboundedPreceding, 4).alias("own_history"),
+        absences_since(-3, 2).alias("own_recent"),
+        absences_since(-1, 2).alias("own_last"),
+    )
     return (
         per_key(filled(attendance, "enrollment_id", *PERIOD_COLUMNS), "enrollment_id", weekly)
+        .withColumn("week", week)
+        .groupBy("enrollment_id", "semester_id")
+        .agg(F.sort_array(F.collect_list("week")).alias("weeks"))
         .join(owners, "enrollment_id", "left")
-        .withColumns(
-            {
-                "season": F.col("week_id") / 4,
-                "own_history": absences_since(Window.unboundedPreceding, 4),
-                "own_recent": absences_since(-3, 2),
-                "own_last": absences_since(-1, 2),
-            }
-        )
     )
 
 
-def _with_history(examples: DataFrame, cases: DataFrame, owner: str, prior_trials: float) -> DataFrame:
-    """Add the log odds of absence of each example's student or course, in all earlier weeks and in the last.
+def _history(
+    terms: DataFrame, cases: int | None, owner: str, prior_trials: float, starts: Mapping[str, int]
+) -> DataFrame:
+    """Per student or course and semester: a list, named ``owner``, of its weeks and their log odds of earlier absence.
 
     The window runs over weekly totals, so even the largest course brings it one row per week.
     """
     key = f"{owner}_id"
 
+    def weekly(rows: DataFrame) -> DataFrame:
+        weeks = rows.select(key, "semester_id", F.inline(F.arrays_zip("week_id", "was_absent")))
+        totals = F.count_if("was_absent").alias("absent"), F.count("*").alias("cases")
+        return weeks.groupBy(key, *PERIOD_COLUMNS).agg(*totals)
+
     def absences_since(start: int) -> Column:
         earlier = Window.partitionBy(key).orderBy(*PERIOD_COLUMNS).rowsBetween(start, -1)
         return log_odds(F.sum("absent").over(earlier), F.sum("cases").over(earlier), _PRIOR_RATE, prior_trials)
 
-    features = {f"{owner}_history": absences_since(Window.unboundedPreceding), f"{owner}_recent": absences_since(-1)}
-    history = materialize(
-        cases.groupBy(key, *PERIOD_COLUMNS)
-        .agg(F.count_if("was_absent").alias("absent"), F.count("*").alias("cases"))
-        .withColumns(features)
-        .drop("absent", "cases")
+    outcomes = filled(terms, key).select(key, "semester_id", "weeks.week_id", "weeks.was_absent")
+    features = (absences_since(start).alias(name) for name, start in starts.items())
+    return materialize(
+        per_key(outcomes, key, weekly, unpacked_rows=cases)
+        .withColumn("week", F.struct("week_id", *features))
+        .groupBy(key, "semester_id")
+        .agg(F.collect_list("week").alias(owner))
     )
-    return salted_join(examples, history, [key, *PERIOD_COLUMNS], HotKeys.find(cases, key), "left")
+
+
+def _this_week(history: str) -> Column:
+    return F.get(history, F.array_position(F.col(history)["week_id"], F.col("week_id")).cast("int") - 1)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,14 +97,18 @@ def partitioned(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     return rows.repartition(max(cores, wanted, math.ceil(row_count / _ROWS_PER_TASK)), *keys)
 
 
-def per_key(rows: DataFrame, column: str, work: Step, condense: Step = lambda rows: rows) -> DataFrame:
+def per_key(
+    rows: DataFrame, column: str, work: Step, condense: Step = lambda rows: rows, unpacked_rows: int | None = None
+) -> DataFrame:
     """Do ``work`` that looks at one key at a time, such as deduplicating and then grouping, in one shuffle.
 
     Ordinary rows are partitioned by the key once, which serves every step and a later join on it too.
     Hot keys go through the steps' own shuffles, with map-side aggregation. They must come out as
     few rows; where ``work`` does not see to that, ``condense``, which only they pass, has to.
+    If ``work`` unpacks the rows into many more, ``unpacked_rows`` is their number.
     """
     found = HotKeys.find(rows, column)
+    found = replace(found, total_rows=unpacked_rows or found.total_rows)
     ordinary, hot = found.split(rows)
     return work(ordinary).unionByName(partitioned(condense(work(hot)), found.total_rows, column))
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.models.risk import absence_risks
 from rollbook.operators import skew
 from rollbook.operators.layers import ods_attendance
 from rollbook.quality.keys import repeated_keys
 from rollbook.quality.marks import repeated_weeks
 from rollbook.quality.profile import profile
-from tests.support import bag, stages_run
+from rollbook.session import settings_applied
+from tests.support import bag, shuffle_sizes, stages_run
 
 
 @pytest.fixture(autouse=True)
@@ -53,3 +55,13 @@ def test_values_are_counted_by_small_tasks(spark, marks):
     assert ("attendance_id", 60_000, 0, 30_000, "0", "9999", 5, "0", 2) in columns
     assert ("is_present", 60_000, 0, 2, "0", "1", 1, "0", 30_000) in columns
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 10_000
+
+
+def test_risk_model_shuffles_single_weeks_only_once(spark):
+    periods = "id div 12 % 4 AS semester_id", "id % 12 AS week_id"
+    marks = spark.range(48_000).selectExpr("id div 12 AS enrollment_id", *periods, "id % 5 AS is_present")
+    listed = spark.range(4_000).selectExpr("id AS enrollment_id", "id div 8 AS student_id", "'c' AS course_id")
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffle_sizes(spark) as shuffled:
+        risks = bag(absence_risks(marks, listed).select(F.col("risk").between(0, 1)))
+    assert risks == {(True,): 12_000}
+    assert sum(shuffled) < 2 * 48_000
