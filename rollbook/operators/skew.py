@@ -41,13 +41,14 @@ class HotKeys:
     """The most frequent values of a column, with their approximate numbers of ``rows``. Null always counts as one.
 
     Values that are only valid ``within`` other columns, as ids are within a site, are counted there and kept as hashes.
-    ``total_rows`` is the approximate size of the whole table.
+    ``total_rows`` is the approximate size of the whole table, and ``most_salts`` limits how far a key is spread.
     """
 
     column: str
     rows: Mapping[Hashable, int] = field(default_factory=dict)
     within: Sequence[str] = ()
     total_rows: int = 0
+    most_salts: int | None = None
 
     @classmethod
     def find(cls, frame: DataFrame, column: str, hot_rows: int = HOT_ROWS, within: Sequence[str] = ()) -> HotKeys:
@@ -179,7 +180,7 @@ def _salts(rows: DataFrame, hot: HotKeys) -> Column:
     """The number of salts of each row's key."""
     if not hot.rows:
         return F.lit(1)
-    most = _most_salts(rows)
+    most = hot.most_salts or _most_salts(rows)
     numbers = F.lit([min(most, 1 + count // _ROWS_PER_SALT) for count in hot.rows.values()])
     tracked = F.map_from_arrays(F.lit(list(hot.rows)), numbers)[hot.key()]
     return F.when(hot.matches(), tracked).otherwise(min(most, 1 + hot.untracked_rows() // _ROWS_PER_TASK))

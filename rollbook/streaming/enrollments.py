@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.entities import ATTENDANCE
+from rollbook.operators.frames import filled, union_all
+from rollbook.operators.skew import ROWS_PER_PARTITION, HotKeys, salted_join
+from rollbook.session import concurrently
 from rollbook.sinks.warehouse import Warehouse
-from rollbook.streaming.runner import append_to, combine_copies, for_each_batch, merge_batch
+from rollbook.streaming.runner import append_files, checkpoint_folder, for_each_batch, merge_batch, remember_rows
 
 ENROLLMENT_SCHEMA = "enrollment_id string, student_id string, course_id string"
 SNAPSHOT_SCHEMA = f"{ENROLLMENT_SCHEMA}, snapshot_at timestamp"
 
 MATCHED_MARKS = "matched_marks"
 LATEST_ENROLLMENTS = "latest_enrollments"
-# The state keys that an enrollment's marks are spread over.
+# The most join keys that an enrollment's marks are spread over.
 LANES = 4096
 
 
@@ -26,16 +30,36 @@ def match_marks(
 ) -> StreamingQuery:
     """Append each distinct mark with each distinct row of its enrollment to `MATCHED_MARKS`, whichever came first.
 
-    A stream cannot see a hot enrollment coming, so every mark takes one of many ``lanes``, and an enrollment's
-    rows are copied to just the lanes that its marks have opened. No enrollment then gets more copies than it
-    has marks, and none has many marks under one state key. The number of lanes may change at a restart.
+    Nothing is ever too late, so every distinct row has to be kept. They are kept as Parquet tables and joined a
+    batch at a time, as a state store would take several lookups and writes for each mark. The marks of a hot
+    enrollment are spread over up to ``lanes`` join keys; that number may change at a restart.
     """
-    lane = F.pmod(F.hash(*ATTENDANCE.columns), F.lit(lanes)).alias("lane")
-    spread = combine_copies(marks).distinct().select("*", lane)
-    opened = combine_copies(marks.select("enrollment_id", lane)).distinct()
-    copied = opened.join(combine_copies(enrollments).distinct(), "enrollment_id")
-    matches = spread.join(copied, ["enrollment_id", "lane"]).select(*ATTENDANCE.columns, "student_id", "course_id")
-    return append_to(matches, warehouse, MATCHED_MARKS, interval)
+    state = f"{checkpoint_folder(warehouse, MATCHED_MARKS)}_rows"
+
+    def matches(some_marks: DataFrame, versions: DataFrame, is_large: bool) -> DataFrame:
+        hot = replace(HotKeys.find(some_marks, "enrollment_id"), most_salts=lanes)
+        # One side of a small batch's join can be broadcast, so the other is not shuffled in advance.
+        rows = hot.spread(some_marks) if is_large else some_marks
+        joined = salted_join(rows, versions, ["enrollment_id"], hot)
+        return joined.select(*ATTENDANCE.columns, "student_id", "course_id")
+
+    def match(arrivals: DataFrame, batch_id: int) -> None:
+        counts = arrivals.agg(*(F.count(side).alias(side) for side in arrivals.columns)).first()
+
+        def remember(side: str) -> tuple[DataFrame, DataFrame]:
+            rows = filled(arrivals, side).select(f"{side}.*")
+            return remember_rows(f"{state}/{side}", rows, counts[side], batch_id)
+
+        sides = concurrently(warehouse.spark, remember, ("mark", "version"))
+        (old_marks, new_marks), (old_versions, new_versions) = sides
+        found = matches(new_marks, old_versions.union(new_versions), counts["mark"] > ROWS_PER_PARTITION)
+        if batch_id and not new_versions.isEmpty():
+            found = found.union(matches(old_marks, new_versions, counts["version"] > ROWS_PER_PARTITION))
+        append_files(warehouse.location(MATCHED_MARKS), found, batch_id)
+
+    sides = {"mark": marks, "version": enrollments}
+    both = union_all(filled(rows, "enrollment_id").select(F.struct("*").alias(side)) for side, rows in sides.items())
+    return for_each_batch(both, match, warehouse, MATCHED_MARKS, interval)
 
 
 def upsert_enrollments(snapshots: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rollbook.session import settings_applied
+from rollbook.functions.text import quoted
+from rollbook.operators.skew import ROWS_PER_PARTITION
+from rollbook.session import settings_applied, shuffle_partitions
 from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.sources.storage import Storage
@@ -48,10 +50,9 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 
 def combine_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that one task reads together, ahead of a stream's `distinct`.
+    """Merge equal rows that one task reads together, ahead of a shuffle by all columns.
 
-    On a stream, `distinct` has no map-side step, so a flood of copies of one row would all go to one task.
-    This is for joins of two streams, which Spark does not let `first_sightings` or any other aggregate precede.
+    Such a shuffle has no map-side step, so a flood of copies of one row would all go to one task.
     """
 
     # A nested function travels to the executors by value, so they need not have this package installed.
@@ -75,11 +76,6 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
         return writer.start()
 
 
-def append_to(rows: DataFrame, warehouse: Warehouse, name: str, interval: str | None) -> StreamingQuery:
-    """Append a stream to a Parquet table. The file sink's own log hides the files of unfinished batches."""
-    return start(rows.writeStream.format("parquet").option("path", warehouse.location(name)), warehouse, name, interval)
-
-
 def for_each_batch(
     updates: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, interval: str | None
 ) -> StreamingQuery:
@@ -97,6 +93,49 @@ def append_batch(location: str, rows: DataFrame, batch_id: int) -> None:
             storage.rename(f"{staging}/rows", partition)
 
 
+def append_files(location: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch to a Parquet table that has no column for its number, and only once.
+
+    The batch is staged whole and its files are then moved in, so a restart moves just the ones that are left.
+    """
+    storage, staged = Storage(rows.sparkSession, location), f"{location}/_staged/batch={batch_id}"
+    if not storage.exists(staged):
+        append_batch(f"{location}/_staged", rows, batch_id)
+    for name in storage.names_in(staged, "part-*"):
+        storage.rename(f"{staged}/{name}", f"{location}/{name}")
+
+
+def remember_rows(location: str, rows: DataFrame, row_count: int, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Keep each distinct row of a stream once, and return those of earlier batches and those that this one adds.
+
+    A batch with a small ``row_count`` scans the earlier rows, but shuffles only those that it may repeat.
+    """
+    spark, columns = rows.sparkSession, [quoted(name) for name in rows.columns]
+    storage = Storage(spark, location)
+    lacks_last = batch_id > 0 and not storage.exists(f"{location}/batch={batch_id - 1}")
+    if lacks_last or storage.exists(f"{location}/batch={batch_id + 1}"):
+        raise RuntimeError(f"{location} does not fit the stream's checkpoint; they must be kept together")
+    storage.make_folder(location)
+    # Columns are stored by position, since a stream may have a ``batch`` of its own.
+    slots = [f"field_{index}" for index in range(len(columns))]
+    schema = rows.toDF(*slots).withColumn("batch", F.lit(batch_id).cast("long")).schema
+
+    def stored(batches: Column) -> DataFrame:
+        return spark.read.schema(schema).parquet(location).where(batches).select(*slots).toDF(*rows.columns)
+
+    earlier = known = stored(F.col("batch") < batch_id)
+    if row_count <= ROWS_PER_PARTITION:
+        hashes = F.broadcast(rows.select(F.xxhash64("*").alias("row_hash")).distinct())
+        known = earlier.join(hashes, F.xxhash64(*(earlier[name] for name in columns)) == hashes["row_hash"], "semi")
+    else:
+        row_count += earlier.count()
+    flagged = combine_copies(rows).select("*", F.lit(True)).union(known.select("*", F.lit(False)))
+    tasks = max(shuffle_partitions(spark), row_count // ROWS_PER_PARTITION)
+    groups = flagged.toDF(*slots, "is_new").repartition(tasks, *slots).groupBy(*slots)
+    append_batch(location, groups.agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new"), batch_id)
+    return earlier, stored(F.col("batch") == batch_id)
+
+
 def merge_batch(table: KeyedTable, changes: DataFrame, batch_id: int, delete_when: Column | None = None) -> None:
     """Merge a batch under its number, so that the one batch that a restart may repeat is applied once."""
     if batch_id < table.next_version() - 1:

@@ -108,6 +108,23 @@ def test_marks_wait_for_their_enrollment(feeder, warehouse):
     assert bag(warehouse.read(enrollments.MATCHED_MARKS)) == dict.fromkeys(expected, 1)
 
 
+def test_matching_keeps_no_mark_in_a_state_store_and_survives_a_stop(feeder, warehouse):
+    queries = []
+
+    def job(*inputs):
+        queries.append(enrollments.match_marks(*inputs))
+        return queries[-1]
+
+    feed = feeder(job, marks.MARK_SCHEMA, enrollments.ENROLLMENT_SCHEMA)
+    early, late = [(f"a{n}", "e", 1, None, 1) for n in range(9)], [("a0", "e", None, 1, 1)]
+    feed(early, [])
+    with dying_after(enrollments, "append_files"):
+        feed(early + late, [("e", "s", "c")])
+    feed()
+    assert bag(warehouse.read(enrollments.MATCHED_MARKS)) == {(*mark, "s", "c"): 1 for mark in early + late}
+    assert not queries[-1].lastProgress.stateOperators
+
+
 def test_an_unannounced_hot_enrollment_is_matched_by_all_tasks(feeder, warehouse):
     feed = feeder(enrollments.match_marks, marks.MARK_SCHEMA, enrollments.ENROLLMENT_SCHEMA)
     feed([(f"a{number}", "guest", 1, 1, 1) for number in range(3_000)], [("guest", None, "c")])
