@@ -16,13 +16,14 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import scrambled
 from rollbook.llm.documents import chunks, whole_text
 from rollbook.session import shuffle_partitions
-from rollbook.sources.scratch import materialize_measured
+from rollbook.sources.scratch import materialize_measured, new_workspace
+from rollbook.sources.storage import Storage
 
 # Together these make about one probe in a hundred falsely positive.
 _BITS_PER_ENTRY = 12
@@ -68,7 +69,39 @@ class FrequencyFilter:
         return cls(table, segments, size["n_bytes"] or 0)
 
     def broadcast(self) -> Callable[[np.ndarray], np.ndarray]:
-        """Send all ``n_bytes`` to the workers, and return a function by which tasks look up the levels of keys."""
+        """Give the workers all ``n_bytes``, and return a function by which tasks look up the levels of keys.
+
+        On a shared mount they all map one file. Elsewhere each worker has to hold a copy of its own.
+        """
+        spark = self.table.sparkSession
+        folder = new_workspace(spark, "filter", until_exit=True)
+        mounted = Storage(spark, folder).mounted_path(folder)
+        return self._mapped(f"{mounted}/bits") if mounted else self._copied()
+
+    def _mapped(self, path: str) -> Callable[[np.ndarray], np.ndarray]:
+        # A segment without keys is one empty word.
+        sizes = np.ones(self.segments, np.uint64)
+        for segment, n_bytes in self.table.select("segment", F.length("bits")).collect():
+            sizes[segment] = n_bytes // 8
+        starts = np.cumsum(sizes) - sizes
+
+        # A task that runs again writes the same bytes to the same place.
+        def write(row: Row) -> None:
+            with open(path, "r+b") as file:
+                file.seek(8 * int(starts[row.segment]))
+                file.write(row.bits)
+
+        with open(path, "xb") as whole:
+            whole.truncate(8 * int(sizes.sum()))
+        self.table.foreach(write)
+
+        def levels(keys: np.ndarray) -> np.ndarray:
+            segments = _segment_of(keys, len(starts))
+            return _levels(np.asarray(np.memmap(path, np.uint64, "r")), keys, starts[segments], sizes[segments])
+
+        return levels
+
+    def _copied(self) -> Callable[[np.ndarray], np.ndarray]:
         context = self.table.sparkSession.sparkContext
         # Each segment's parcel, first word and number of words. One without keys is in no parcel.
         places = np.full((3, self.segments), np.iinfo(np.uint64).max)

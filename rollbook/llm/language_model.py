@@ -23,7 +23,7 @@ from rollbook.llm.terms import Terms, spaced_words
 from rollbook.operators.frames import union_all
 from rollbook.sources.scratch import materialize_measured
 
-# Every Python worker holds a copy of a broadcast filter.
+# Without a shared mount, every Python worker holds a copy of a broadcast filter.
 MAX_BROADCAST_BYTES = 256 << 20
 # Probing takes some 40 bytes of memory for each byte of text, on top of that copy.
 _SCORED_BYTES = 1 << 20

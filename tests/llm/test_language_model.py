@@ -68,6 +68,20 @@ def test_filter_never_reads_too_low_and_seldom_too_high(spark, monkeypatch):
     assert stored.n_bytes < 1.6 * exact.sum()
 
 
+def test_workers_share_one_filter_on_a_mount_and_read_the_same_levels(spark, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.frequency_filter._PARCEL_BYTES", 16)
+    docs = documents(spark, [(key, f"{key} " * key) for key in range(1, 12)])
+    stored = FrequencyFilter.count(
+        docs, lambda texts: scrambled(np.array("".join(texts.to_pylist()).split(), np.uint64)), 66
+    )
+    keys = scrambled(np.arange(500, dtype=np.uint64))
+    with monkeypatch.context() as without_mount:
+        without_mount.setattr("rollbook.sources.storage.Storage.mounted_path", lambda *_: None)
+        copied = stored.broadcast()(keys)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("each worker gets a copy"))
+    assert copied[1:12].all() and (stored.broadcast()(keys) == copied).all()
+
+
 def test_without_false_positives_both_ways_of_probing_equal_plain_counting(spark, monkeypatch):
     monkeypatch.setattr("rollbook.llm.frequency_filter._BITS_PER_ENTRY", 1_024)
     monkeypatch.setattr("rollbook.llm.frequency_filter._KEYS_PER_SEGMENT", 100)
