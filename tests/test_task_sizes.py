@@ -5,13 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.entities import ENTITY_NAMES
 from rollbook.models.risk import absence_risks
 from rollbook.operators import skew
 from rollbook.operators.layers import ods_attendance
+from rollbook.plans.layers import store_ods
 from rollbook.quality.keys import repeated_keys
 from rollbook.quality.marks import repeated_weeks
 from rollbook.quality.profile import profile
 from rollbook.session import settings_applied
+from rollbook.sinks.warehouse import Warehouse
 from tests.support import bag, shuffle_sizes, stages_run
 
 
@@ -65,3 +68,13 @@ def test_risk_model_shuffles_single_weeks_only_once(spark):
         risks = bag(absence_risks(marks, listed).select(F.col("risk").between(0, 1)))
     assert risks == {(True,): 12_000}
     assert sum(shuffled) < 2 * 48_000
+
+
+def test_ods_marks_are_stored_by_small_tasks_despite_a_flood_of_copies(spark, table, marks, tmp_path):
+    flood = table("attendance", [("a", "guest", 1, 1, 1)] * 60_000 + [("b", None, 1, 1, 1)] * 2)
+    raw = {name: table(name, []) for name in ENTITY_NAMES} | {"attendance": marks.union(flood)}
+    with shuffle_sizes(spark) as shuffled:
+        stored = store_ods(Warehouse(spark, str(tmp_path)), raw)["attendance"]
+    per_task = bag(stored.select("_metadata.file_name"))
+    assert per_task.total() == 60_002 and max(per_task.values()) < 10_000
+    assert max(shuffled) == 60_000
