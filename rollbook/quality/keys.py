@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.entities import ATTENDANCE, COURSES, ENROLLMENTS, STUDENTS
 from rollbook.functions.text import folded_id, quoted
 from rollbook.operators.frames import stack
 from rollbook.operators.layers import for_each_entity
-from rollbook.operators.skew import per_key
+from rollbook.operators.skew import HotKeys, per_key
 from rollbook.sources.tables import read_batch
 
 # Each entity that refers to another, by a column named like that entity's key.
@@ -17,7 +17,10 @@ FOREIGN_KEYS = ((ATTENDANCE, ENROLLMENTS), (ENROLLMENTS, STUDENTS), (ENROLLMENTS
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """Each key with several rows: how many versions they form, and in which columns those differ."""
+    """Each key with several rows: how many versions they form, and in which columns those differ.
+
+    Most keys have one row. They are dropped first, so that a task only hashes and compares the rows of the others.
+    """
     others = sorted(name for name in table.columns if name != key)
 
     def differs(name: str) -> Column:
@@ -33,7 +36,12 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
             F.concat_ws(",", *map(differs, others)).alias("differing_columns"),
         )
 
-    return per_key(table, key, compare_rows).where(F.col("raw_rows") > 1).withColumnRenamed(key, "key_value")
+    ordinary, hot = HotKeys.find(table, key).split(table)
+    # Ids tend to begin alike, so they sort faster behind their hash.
+    key_rows = F.count("*").over(Window.partitionBy(F.xxhash64(key), key))
+    repeated = ordinary.withColumn("rows_of_key", key_rows).where(F.col("rows_of_key") > 1).drop("rows_of_key")
+    compared = compare_rows(repeated).unionByName(compare_rows(hot))
+    return compared.where(F.col("raw_rows") > 1).withColumnRenamed(key, "key_value")
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

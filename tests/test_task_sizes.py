@@ -46,6 +46,15 @@ def test_repeated_keys_are_found_by_small_tasks(marks):
     assert most_in_a_task(keys) < 5_000
 
 
+def test_keys_with_one_row_are_dropped_before_rows_are_hashed(spark, capsys):
+    rows = spark.range(3_001).selectExpr("string(id % 3000) AS student_id", "string(id) AS student_name")
+    keys = repeated_keys(rows, "student_id")
+    keys.explain()
+    plan = capsys.readouterr().out
+    assert bag(keys) == {("0", 2, 2, "student_name"): 1}
+    assert plan.index("HashAggregate") < plan.index("Filter (rows_of_key") < plan.index("Exchange")
+
+
 def test_marks_of_the_report_are_deduplicated_by_small_tasks(marks):
     spread = skew.HotKeys.find(marks, "enrollment_id").spread(marks)
     assert bag(spread.drop(skew.SALT)) == bag(marks)
