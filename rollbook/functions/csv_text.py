@@ -24,6 +24,8 @@ _FIELD = rf'(?>{_OPEN_FIELD}"|(?!")[^,\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _UNFINISHED_RECORD = rf'\A(?:(?>{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 _TEXT_AFTER_QUOTE = rf'\A(?:(?>{_OPEN_FIELD}"|(?!")[^,]*+),)*+{_OPEN_FIELD}"[^,]'
+_ANY_FIELD = rf'(?:{_OPEN_FIELD}"?+)?+[^,\n]*+'
+_NEXT_RECORD = rf"\n({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
 _NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
 _FITS_BIGINT, _FITS_DOUBLE, _FITS_BOOLEAN = 1, 2, 4
@@ -34,6 +36,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_records(text: Column) -> Column:
+    """Text cut at the line feeds outside quoted fields. A field that never closes takes all the rest."""
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_NEXT_RECORD), 1)
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields without their quotes; null if its quoting is broken or it is not valid UTF-8.
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from rollbook.entities import COLUMN_TYPES, TEXT_COLUMNS
 from rollbook.functions import csv_text
 from rollbook.operators.frames import union_all
-from rollbook.sources.csv_lines import JoinedLines, read_lines, without_return
+from rollbook.sources.csv_lines import JoinedLines, read_lines, whole_file_records, without_return
 from rollbook.sources.listing import with_hidden_folders
-from rollbook.sources.mounted_files import lines_of_files, walk_files
+from rollbook.sources.mounted_files import lines_of_files, split_size, splits_of_files, walk_files
 from rollbook.sources.scratch import materialize, materialize_measured, release
 from rollbook.sources.storage import Storage
 
@@ -56,8 +56,7 @@ def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = TEX
 
 def lines_beneath(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of all beneath a folder, whatever its subfolders are called."""
-    storage = Storage(spark, path)
-    if (mounted := storage.mounted_path(path)) and storage.is_folder(path):
+    if mounted := _mounted_folder(spark, path):
         return lines_of_files(walk_files(spark, mounted))
     return read_lines(spark, with_hidden_folders(spark, path), pathGlobFilter="*.csv", recursiveFileLookup=True)
 
@@ -67,7 +66,13 @@ def read_records(spark: SparkSession, path: str, verbatim: bool = False) -> Data
 
     Each line of a broken record is a row. Byte order marks and Windows line ends stay only if ``verbatim``.
     """
-    return JoinedLines(lines_beneath(spark, path), verbatim).numbered_records()
+    if not (mounted := _mounted_folder(spark, path)):
+        return JoinedLines(lines_beneath(spark, path), verbatim).numbered_records()
+    files, is_split = walk_files(spark, mounted), F.col("size_bytes") > split_size(spark)
+    records = whole_file_records(splits_of_files(files.where(~is_split)), verbatim)
+    if files.where(is_split).isEmpty():
+        return records
+    return records.union(JoinedLines(lines_of_files(files.where(is_split)), verbatim).numbered_records())
 
 
 def read_listed_records(files: DataFrame) -> DataFrame:
@@ -95,6 +100,12 @@ def column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
+def _mounted_folder(spark: SparkSession, path: str) -> str | None:
+    storage = Storage(spark, path)
+    mounted = storage.mounted_path(path)
+    return mounted if mounted and storage.is_folder(path) else None
+
+
 def _parsed(records: DataFrame, path: str, text_columns: Collection[str], in_file_order: bool = True) -> ParsedCsv:
     text = F.col("text")
     fields = F.when(~F.col("broken"), csv_text.split_fields(text)).alias("fields")

@@ -3,7 +3,7 @@
 Spark's ``multiLine`` mode gives a whole file to one task. Here files are read as splittable text. Whether a
 line ends inside quotes depends only on the line and on whether it began inside them, so pieces of a file are
 summarized where they lie, and only the summaries are chained. Lines are shuffled only in the pieces that a
-multi-line record touches, which are called tangled.
+multi-line record touches, which are called tangled. A file that fits in one split needs no shuffle at all.
 
 A record is broken if a quoted field never closes or is followed by anything but a comma or the line's end.
 Its lines are never joined: each stays a row of its own, so a cut-off quote neither loses nor piles up text.
@@ -24,6 +24,8 @@ from rollbook.sources.storage import escape_glob
 _LINES_PER_PIECE = 16_384
 _PIECE = ["uri", "split", "part"]
 _BYTE_ORDER_MARK = "\ufeff"
+# Regular expressions would replace bytes that are not UTF-8. In this encoding every byte is a character.
+_ANY_BYTES = "ISO-8859-1"
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
@@ -50,6 +52,48 @@ def without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), shortened).otherwise(text)
 
 
+def whole_file_records(files: DataFrame, verbatim: bool = False) -> DataFrame:
+    """What `JoinedLines.numbered_records` gives, for rows of a file's ``uri``, ``file_bytes`` and all its ``lines``."""
+
+    def ended(text: Column) -> Column:
+        return text if verbatim else without_return(text)
+
+    def row(index: Column, text: Column, broken: Column) -> Column:
+        return F.struct((index + 1).cast("long").alias("first_line"), text.alias("text"), broken.alias("broken"))
+
+    def by_line(record: Column) -> Column:
+        """For each of a record's lines, the text of the row that starts there, if any."""
+        lines = F.split(record, "\n")
+        broken = csv_text.ends_inside_quotes(record) | csv_text.has_text_after_quote(ended(record))
+        apart = F.transform(lines, lambda line: F.struct(line.alias("text"), F.lit(True).alias("broken")))
+        whole = F.array(F.struct(record.alias("text"), F.lit(False).alias("broken")))
+        absorbed = F.array_repeat(F.lit(None), F.size(lines) - 1)
+        return F.when(broken, apart).when(record.contains("\n"), F.concat(whole, absorbed)).otherwise(whole)
+
+    def as_read(start: Column, index: Column) -> Column:
+        return row(index, F.encode(start["text"], _ANY_BYTES).cast("string"), start["broken"])
+
+    text = F.array_join("lines", "\n")
+    records = csv_text.split_records(F.decode(text.cast("binary"), _ANY_BYTES))
+    joined = F.filter(F.transform(F.flatten(F.transform(records, by_line)), as_read), lambda at: at["text"].isNotNull())
+    plain = F.transform("lines", lambda line, index: row(index, line, csv_text.has_text_after_quote(ended(line))))
+    rows = F.when(F.exists("lines", csv_text.ends_inside_quotes), joined).otherwise(plain)
+    had_mark = F.octet_length(text) + 1 < F.col("file_bytes")
+    numbered = (
+        files.select(listed_path(), had_mark.alias("had_mark"), "lines")
+        .select("path", "had_mark", F.posexplode(rows).alias("index", "row"))
+        .select("path", "had_mark", (F.col("index") + 1).cast("long").alias("record_no"), "row.*")
+    )
+    return _published(numbered, verbatim, F.col("record_no"))
+
+
+def _published(rows: DataFrame, verbatim: bool, *numbers: Column) -> DataFrame:
+    text = F.col("text")
+    restored = F.when(F.col("had_mark") & (F.col("first_line") == 1), F.concat(F.lit(_BYTE_ORDER_MARK), text))
+    text = restored.otherwise(text) if verbatim else without_return(text)
+    return rows.select("path", *numbers, "first_line", text.alias("record_text"), "broken")
+
+
 class JoinedLines:
     """The records that `read_lines` holds. Byte order marks and Windows line ends stay only if ``verbatim``."""
 
@@ -81,11 +125,7 @@ class JoinedLines:
         )
 
     def _published(self, rows: DataFrame, *numbers: Column) -> DataFrame:
-        text = self._ended(F.col("text"))
-        if self._verbatim:
-            restored = F.concat(F.lit(_BYTE_ORDER_MARK), text)
-            text = F.when(F.col("had_mark") & (F.col("first_line") == 1), restored).otherwise(text)
-        return rows.select("path", *numbers, "first_line", text.alias("record_text"), "broken")
+        return _published(rows, self._verbatim, *numbers)
 
     def _ended(self, text: Column) -> Column:
         return text if self._verbatim else without_return(text)

@@ -67,10 +67,21 @@ def walk_files(spark: SparkSession, mounted_folder: str) -> DataFrame:
     )
 
 
+def split_size(spark: SparkSession) -> int:
+    """The bytes of a split. A file of at most this size is read whole by one task."""
+    return min(_SPLIT_BYTES, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+
+
 def lines_of_files(files: DataFrame) -> DataFrame:
-    """What `read_lines` gives, for the files of `walk_files`. A line belongs to the split in which it starts."""
+    """What `read_lines` gives, for the files of `walk_files`."""
+    lines = splits_of_files(files).withColumn("line", F.explode("lines"))
+    return lines.select("uri", "file_bytes", "split", F.monotonically_increasing_id().alias("line_no"), "line")
+
+
+def splits_of_files(files: DataFrame) -> DataFrame:
+    """Each ``split`` of the files of `walk_files`, with ``uri``, ``file_bytes`` and the ``lines`` that start in it."""
     spark = files.sparkSession
-    split_bytes = min(_SPLIT_BYTES, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    split_bytes = split_size(spark)
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def text_of(location: bytes, start: int, size: int) -> bytes:
@@ -98,12 +109,8 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))).alias("split")
     splits = files.select("location", "size_bytes", starts).repartition(tasks, "location", "split")
     uri = F.concat(F.lit("file:"), F.replace(F.col("location").cast("string"), F.lit("%"), F.lit("%25")))
-    return (
-        splits.mapInArrow(read_splits, "location binary, size_bytes long, split long, lines array<binary>")
-        .select(uri.alias("uri"), F.col("size_bytes").alias("file_bytes"), "split", "lines")
-        .withColumn("line", F.explode("lines"))
-        .withColumn("line_no", F.monotonically_increasing_id())
-        .select("uri", "file_bytes", "split", "line_no", F.col("line").cast("string"))
+    return splits.mapInArrow(read_splits, "location binary, size_bytes long, split long, lines array<binary>").select(
+        uri.alias("uri"), F.col("size_bytes").alias("file_bytes"), "split", F.col("lines").cast("array<string>")
     )
 
 

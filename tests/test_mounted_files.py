@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from rollbook.session import settings_applied
-from rollbook.sources.csv_files import lines_beneath
-from rollbook.sources.csv_lines import listed_path, read_lines
+from rollbook.sources.csv_files import lines_beneath, read_records
+from rollbook.sources.csv_lines import JoinedLines, listed_path, read_lines
 from rollbook.sources.listing import list_files
-from tests.support import bag, rows_of
+from tests.support import bag, records_in, rows_of, shuffle_sizes
 
 # Made up for the test; one file is deliberately not UTF-8.
 FILES = {
@@ -45,3 +47,24 @@ def test_the_application_keeps_no_entry_for_the_files(spark, zone):
     assert bag(listing) == bag(list_files(spark, str(zone / "a")))
     indexed = lines_beneath(spark, str(zone)).inputFiles() + listing.inputFiles()
     assert not [path for path in indexed if path.endswith(".csv")]
+
+
+def test_lines_of_small_files_are_not_shuffled(spark, tmp_path):
+    text = "id,name\n" + '1,"two\nlines"\n' * 500 + '2,"cut off\n3,x\n'
+    (tmp_path / "courses_1.csv").write_text(text)
+    with shuffle_sizes(spark) as shuffled:
+        assert sorted(rows_of(read_records(spark, str(tmp_path)).drop("path"))) == records_in(text)
+    assert sum(shuffled) < 100
+
+
+@pytest.mark.parametrize("verbatim", [False, True])
+def test_whole_and_split_files_give_the_same_records(spark, zone, verbatim):
+    # Made up for the test: all short texts of these bytes, most of them deliberately broken or not UTF-8.
+    for number, content in enumerate(product(b'",\n\r\xe9', repeat=3)):
+        (zone / f"bare_{number}.csv").write_bytes(bytes(content))
+        (zone / f"quoted_{number}.csv").write_bytes(b'\xef\xbb\xbf"' + bytes(content) + b'"\r\nx\n')
+    columns = "path", "record_no", "first_line", "binary(record_text)", "broken"
+    expected = bag(JoinedLines(lines_beneath(spark, str(zone)), verbatim).numbered_records().selectExpr(*columns))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("rollbook.sources.mounted_files._SPLIT_BYTES", 32)
+        assert bag(read_records(spark, str(zone), verbatim).selectExpr(*columns)) == expected
