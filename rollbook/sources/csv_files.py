@@ -15,7 +15,7 @@ from rollbook.operators.frames import union_all
 from rollbook.sources.csv_lines import JoinedLines, read_lines, whole_file_records, without_return
 from rollbook.sources.listing import with_hidden_folders
 from rollbook.sources.mounted_files import lines_of_files, split_size, splits_of_files, walk_files
-from rollbook.sources.scratch import materialize, materialize_measured, release
+from rollbook.sources.scratch import materialize, release
 from rollbook.sources.storage import Storage
 
 # Spark keeps the files of a scan in the application's memory, so a scan gets no more than this many.
@@ -107,17 +107,18 @@ def _mounted_folder(spark: SparkSession, path: str) -> str | None:
 
 
 def _parsed(records: DataFrame, path: str, text_columns: Collection[str], in_file_order: bool = True) -> ParsedCsv:
-    text = F.col("text")
-    fields = F.when(~F.col("broken"), csv_text.split_fields(text)).alias("fields")
-    split = records.toDF("place", "text", "broken").where(text != "").select("place", fields)
-    header = (split if in_file_order else split.orderBy("place")).first()
+    def split(keep_quotes: bool = False) -> DataFrame:
+        fields = F.when(~F.col("broken"), csv_text.split_fields(F.col("text"), keep_quotes)).alias("fields")
+        return records.toDF("place", "text", "broken").where(F.col("text") != "").select("place", fields)
+
+    header = (split() if in_file_order else split().orderBy("place")).first()
     if header is None or header.fields is None:
         raise UnreadableCsv(f"{path} has no readable header")
 
     slots = [f"field_{index}" for index in range(len(header.fields))]
-    values = split.where(F.col("place") != header.place).select(
+    values = split(keep_quotes=True).where(F.col("place") != header.place).select(
         csv_text.is_malformed(F.col("fields"), len(slots)).alias("malformed"),
-        *(csv_text.field_value(F.col("fields"), index).alias(slot) for index, slot in enumerate(slots)),
+        *(csv_text.field_value(F.col("fields"), index, kept_quotes=True).alias(slot) for index, slot in enumerate(slots)),
     )
     types = {
         slot: csv_text.narrowest_type(F.bit_and(csv_text.fitting_types(F.col(slot))))
@@ -125,7 +126,10 @@ def _parsed(records: DataFrame, path: str, text_columns: Collection[str], in_fil
         if name not in text_columns
     }
     counts = {f"filled_{slot}": F.count(slot) for slot in slots}
-    stored, found = materialize_measured(values, rows=F.count("*"), faults=F.count_if("malformed"), **types, **counts)
+    measures = {"rows": F.count("*"), "faults": F.count_if("malformed"), **types, **counts}
+    # Scanning the stored columns costs less than observing each row on its way there.
+    stored = materialize(values)
+    found = stored.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
     if found["faults"]:
         release(stored)
         raise UnreadableCsv(f"{path} has {found['faults']} records that are malformed or not UTF-8")

@@ -8,7 +8,9 @@ import pytest
 
 from rollbook import catalog
 from rollbook.session import settings_applied
-from tests.support import data_dir
+from rollbook.sources import csv_files
+from rollbook.sources.scratch import materialize
+from tests.support import bag, data_dir
 
 QUERIES = catalog.queries()
 
@@ -53,3 +55,18 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(plan_of):
 
 def test_worst_courses_are_cut_down_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("lowest_attended_courses"))
+
+
+def test_csv_fields_are_parsed_by_one_compiled_stage(spark, tmp_path, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain()
+        return materialize(frame)
+
+    for module in ("csv_files", "scratch"):
+        monkeypatch.setattr(f"rollbook.sources.{module}.materialize", explained)
+    (tmp_path / "marks.csv").write_text('"note",week_id\n"a,""b""","1"\n"NA",2\nc"d\n')
+    parsed = csv_files.parse_csv(spark, str(tmp_path / "marks.csv"))
+    assert bag(parsed.table) == {('a,"b"', 1): 1, (None, 2): 1, ('c"d', None): 1}
+    assert (parsed.rows, parsed.nulls) == (3, {"note": 1, "week_id": 1})
+    steps = re.findall(r"(\*\(1\) )?(?:Project|Filter|CollectMetrics) ", capsys.readouterr().out)
+    assert steps and all(steps)
