@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import islice
 
@@ -20,6 +21,8 @@ from rollbook.sources.storage import Storage
 
 # Spark keeps the files of a scan in the application's memory, so a scan gets no more than this many.
 _FILES_PER_SCAN = 200_000
+# If a field spans any of a file's first lines, parsing it line by line is not even tried.
+_FIRST_LINES = 2_000
 
 
 class UnreadableCsv(ValueError):
@@ -42,11 +45,11 @@ def parse_csv(spark: SparkSession, path: str, text_columns: Collection[str] = TE
     if the file is rewritten meanwhile. A file with one record per line is scanned once and not shuffled.
     """
     lines = read_lines(spark, [path])
-    try:
-        return _parsed(lines.select("line_no", without_return(F.col("line")), F.lit(False)), path, text_columns)
-    except UnreadableCsv:
-        records = JoinedLines(lines).records().select("first_line", "record_text", "broken")
-        return _parsed(records, path, text_columns, in_file_order=False)
+    if not any(is_open for (is_open,) in lines.select(csv_text.ends_inside_quotes(F.col("line"))).take(_FIRST_LINES)):
+        with suppress(UnreadableCsv):
+            return _parsed(lines.select("line_no", without_return(F.col("line")), F.lit(False)), path, text_columns)
+    records = JoinedLines(lines).records().select("first_line", "record_text", "broken")
+    return _parsed(records, path, text_columns, in_file_order=False)
 
 
 def read_csv(spark: SparkSession, path: str, text_columns: Collection[str] = TEXT_COLUMNS) -> DataFrame:
@@ -107,16 +110,17 @@ def _mounted_folder(spark: SparkSession, path: str) -> str | None:
 
 
 def _parsed(records: DataFrame, path: str, text_columns: Collection[str], in_file_order: bool = True) -> ParsedCsv:
-    def split(keep_quotes: bool = False) -> DataFrame:
+    def split(rows: DataFrame, keep_quotes: bool = False) -> DataFrame:
         fields = F.when(~F.col("broken"), csv_text.split_fields(F.col("text"), keep_quotes)).alias("fields")
-        return records.toDF("place", "text", "broken").where(F.col("text") != "").select("place", fields)
+        return rows.select("place", fields)
 
-    header = (split() if in_file_order else split().orderBy("place")).first()
+    texts = records.toDF("place", "text", "broken").where(F.col("text") != "")
+    header = split(texts if in_file_order else texts.orderBy("place")).first()
     if header is None or header.fields is None:
         raise UnreadableCsv(f"{path} has no readable header")
 
     slots = [f"field_{index}" for index in range(len(header.fields))]
-    values = split(keep_quotes=True).where(F.col("place") != header.place).select(
+    values = split(texts, keep_quotes=True).where(F.col("place") != header.place).select(
         csv_text.is_malformed(F.col("fields"), len(slots)).alias("malformed"),
         *(csv_text.field_value(F.col("fields"), index, kept_quotes=True).alias(slot) for index, slot in enumerate(slots)),
     )

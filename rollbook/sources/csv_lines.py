@@ -138,17 +138,21 @@ class JoinedLines:
         return self._lines_of(pieces.where(~F.col("tangled"))).withColumns({"text": F.col("line"), "broken": broken})
 
     def _tangled_records(self) -> DataFrame:
+        lines, is_part = materialize(self._tangled_lines()), F.col("continues") | F.col("goes_on")
         crosses = F.col("carried") | F.col("open")
-        fragments, found = materialize_measured(self._fragments(), crossing=F.count_if(crosses))
+        fragments, found = materialize_measured(_fragments(lines.where(is_part)), crossing=F.count_if(crosses))
         if found["crossing"]:
             fragments = fragments.where(~crosses).unionByName(materialize(_reunited(fragments.where(crosses))))
         texts = F.when(F.col("broken"), F.col("lines")).otherwise(F.array(F.array_join("lines", "\n")))
         absorbed = F.when(F.col("broken"), 0).otherwise(F.size("lines") - 1)
         rows = fragments.withColumn("absorbed", absorbed).select("*", F.posexplode_outer(texts).alias("offset", "text"))
-        return rows.withColumn("first_line", F.col("first_line") + F.col("offset"))
+        joined = rows.withColumn("first_line", F.col("first_line") + F.col("offset"))
+        whole = lines.where(~is_part).withColumns({"text": F.col("line"), "absorbed": F.lit(0)})
+        columns = [*_PIECE, "path", "had_mark", "first_line", "text", "broken", "absorbed"]
+        return joined.select(*columns).union(whole.select(*columns))
 
-    def _fragments(self) -> DataFrame:
-        """Each record's ``lines`` within a tangled piece; it may be ``carried`` in from the last, or stay ``open``."""
+    def _tangled_lines(self) -> DataFrame:
+        """The lines of tangled pieces, with whether each ``continues`` a record and whether that ``goes_on``."""
         line, continues = F.col("line"), F.col("continues")
         as_if_first = F.when(continues, F.concat(F.lit('"'), line)).otherwise(line)
         return (
@@ -156,17 +160,22 @@ class JoinedLines:
             .withColumn("goes_on", F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside")))
             .withColumn("continues", F.coalesce(F.lag("goes_on").over(_in_piece()), "begins_inside"))
             .withColumn("fragment", F.count_if(~continues).over(_in_piece()))
-            .groupBy(*_PIECE, "path", "had_mark", "fragment")
-            .agg(
-                F.min("first_line").alias("first_line"),
-                F.sort_array(F.collect_list(F.struct("first_line", "line")))["line"].alias("lines"),
-                F.bool_or(csv_text.has_text_after_quote(self._ended(as_if_first))).alias("broken"),
-                F.bool_and(continues).alias("carried"),
-                F.bool_and("goes_on").alias("open"),
-            )
+            .withColumn("broken", csv_text.has_text_after_quote(self._ended(as_if_first)))
+            .select(*_PIECE, "path", "had_mark", "fragment", "first_line", "line", "broken", "continues", "goes_on")
         )
 
 
+def _fragments(lines: DataFrame) -> DataFrame:
+    """Each record's ``lines`` within a tangled piece; it may be ``carried`` in from the last, or stay ``open``."""
+    return lines.groupBy(*_PIECE, "path", "had_mark", "fragment").agg(
+        F.min("first_line").alias("first_line"),
+        F.sort_array(F.collect_list(F.struct("first_line", "line")))["line"].alias("lines"),
+        F.bool_or("broken").alias("broken"),
+        F.bool_and("continues").alias("carried"),
+        F.bool_and("goes_on").alias("open"),
+    )
+
+
 def _in_file() -> WindowSpec:
     return Window.partitionBy("uri").orderBy("split", "part")
 

@@ -19,7 +19,7 @@ from rollbook.sinks.csv_export import export_report, list_exports, write_csv_fil
 from rollbook.sinks.warehouse import Warehouse
 from rollbook.sources.csv_files import UnreadableCsv, column_names, read_csv, read_records
 from rollbook.sources.listing import list_files
-from tests.support import bag, records_in, rows_of, shuffle_sizes
+from tests.support import bag, records_in, rows_of, shuffle_sizes, stages_run
 
 REPORT = "semester_id long, week_id long, course_name string, attendance_pct double"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "0"}
@@ -102,6 +102,15 @@ def test_one_field_with_a_line_break_does_not_shuffle_the_file(spark, tmp_path,
     assert 0 < sum(shuffled) < 2_500
 
 
+def test_an_early_line_break_in_a_field_saves_parsing_line_by_line(spark, read):
+    plain, spanning, written = "1,a\n" * 10_000, '2,"b\nc"\n', []
+    for name, records in (("early.csv", spanning + plain), ("late.csv", plain + spanning)):
+        with stages_run(spark) as stages:
+            assert bag(read("n,note\n" + records, name)) == {(1, "a"): 10_000, (2, "b\nc"): 1}
+        written.append(sum(stage.outputRecords() for stage in stages))
+    assert written[0] <= written[1] - 10_000
+
+
 def test_a_file_that_is_not_utf8_is_unreadable(spark, read, tmp_path):
     (tmp_path / "courses_1.csv").write_bytes("course_id,course_name\r\nc1,Café\r\nc2,Art\r\n".encode("latin-1"))
     with pytest.raises(UnreadableCsv, match="UTF-8"):

@@ -9,7 +9,8 @@ from rollbook.entities import ENTITY_NAMES
 from rollbook.models.risk import absence_risks
 from rollbook.operators import skew
 from rollbook.operators.layers import ods_attendance
-from rollbook.plans.layers import store_ods
+from rollbook.operators.report import as_report, weekly_counts
+from rollbook.plans.layers import store_ods, store_report
 from rollbook.quality.keys import repeated_keys
 from rollbook.quality.marks import repeated_weeks
 from rollbook.quality.profile import profile
@@ -87,3 +88,31 @@ def test_ods_marks_are_stored_by_small_tasks_despite_a_flood_of_copies(spark, ta
     per_task = bag(stored.select("_metadata.file_name"))
     assert per_task.total() == 60_002 and max(per_task.values()) < 10_000
     assert max(shuffled) == 60_000
+
+
+def test_stored_marks_are_not_shuffled_again_for_the_report(spark, table, tmp_path):
+    keys = "string(id) AS attendance_id", "string(greatest(id div 12, 999)) AS enrollment_id"
+    marks = spark.range(24_000).selectExpr(*keys, "1L AS semester_id", "1 + id % 12 AS week_id", "id % 2 AS is_present")
+    listed = table("enrollments", [(str(number), "s", "c") for number in range(999, 2_000)])
+    raw = {"students": table("students", []), "courses": table("courses", [("c", "Botany")])}
+    warehouse = Warehouse(spark, str(tmp_path))
+    ods = store_ods(warehouse, raw | {"enrollments": listed, "attendance": marks})
+    with shuffle_sizes(spark) as shuffled:
+        report = store_report(warehouse, ods)
+    assert bag(report) == {(1, week, "Botany", 0.0 if week % 2 else 100.0): 1 for week in range(1, 13)}
+    assert max(shuffled) < 2_400
+
+
+def test_report_of_stored_marks_keeps_all_weeks_apart(spark, table, tmp_path):
+    weeks = [None, -(2**63), -17, -16, -1, 0, 1, 15, 16, 17, 202_652, 2**63 - 1]
+    marks = [(f"a{no}", f"e{no % 3}", 1, week, no % 2) for index, week in enumerate(weeks) for no in range(index + 1)]
+    raw = {
+        "students": table("students", []),
+        "courses": table("courses", [("c1", "Botany"), ("c2", "Botany"), ("c2", "Optics"), ("c2", None)]),
+        "enrollments": table("enrollments", [("e0", "s1", "c1"), ("e0", "s2", "c1"), ("e1", "s1", "c2")]),
+        "attendance": table("attendance", marks * 2),
+    }
+    warehouse = Warehouse(spark, str(tmp_path))
+    report = bag(store_report(warehouse, store_ods(warehouse, raw)))
+    assert {week for _, week, _, _ in report} == set(weeks[1:])
+    assert report == bag(as_report(weekly_counts(raw["attendance"], raw["enrollments"], raw["courses"])))
