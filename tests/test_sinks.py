@@ -147,6 +147,19 @@ def test_database_tables_are_replaced_whole(spark, table):
         assert rows_of(reconcile(spark, database, tables)) == [("people", 401, 58, characters)]
 
 
+def test_grouped_totals_keep_texts_out_of_the_database_sort(spark, table, monkeypatch):
+    # Whether Derby's sort spills depends on the free heap, so the statement is checked along with its result.
+    statements, read = [], Database.read
+    monkeypatch.setattr(Database, "read", lambda *args: statements.append(args[-1]) or read(*args))
+    rows = [(1, "\U0001f393é"), (1, None), (1, ""), (2, None), (3, "é" * 40_000), (3, "x")]
+    with in_process_database(spark) as database:
+        database.replace("people", table("site long, name string", rows))
+        totals = database.totals(spark, "people", ["site", "name"], ["name"], by=["site"])
+        assert sorted(rows_of(totals)) == [(1, 3, 1, 2), (2, 1, 1, 0), (3, 2, 0, 40_001)]
+    (grouped,) = (statement for statement in statements if "GROUP BY" in statement)
+    assert 'COUNT("name")' not in grouped
+
+
 def test_rows_that_a_retried_task_doubled_are_noticed(spark, table, monkeypatch):
     replace, copies = Database.replace, iter([2, 1, 2, 2])
 
