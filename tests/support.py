@@ -71,9 +71,12 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
         context.removeJobTag(tag)
     status = context._jsc.sc()
     status.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    figures += [status.statusStore().lastStageAttempt(stage) for stage in stages]
+    tracker, jobs = context.statusTracker(), list(status.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Once its history is full, Spark first forgets skipped stages, which did no work.
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    assert len(stages) - len(known) <= sum(status.statusStore().job(job).numSkippedStages() for job in jobs)
+    figures += [status.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 @contextmanager
